@@ -237,3 +237,155 @@ def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFr
     """Per-minute vehicle totals per sensor and class from readings files."""
     archive = T.archive(spark, tables_dir)
     return live.minute_vehicle_totals(archive)
+
+
+# Incremental jobs, each run in a new folder under the shared checkpoint area -------------
+
+def _lake(spark: SparkSession, job: str) -> str:
+    from roadflow.session import scratch_dir
+
+    return scratch_dir(spark, job)
+
+
+def land_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land archived readings files, once per poll minute, into a landing table."""
+    return _land(spark, tables_dir, "readings")
+
+
+def land_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land archived description files, once per poll minute, into a landing table."""
+    return _land(spark, tables_dir, "descriptions")
+
+
+def _land(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    from roadflow.streaming import ingest as I
+    from roadflow.streaming.runner import run_to_end
+
+    tables = I.FeedTables(_lake(spark, f"land_{feed}"), feed)
+    run_to_end(I.land_feed(spark, T.stream_table(spark, tables_dir, "archive_files"), tables))
+    return I.landed(spark, tables).select("value", "source_file", "process_date", "load_date", "hour_key")
+
+
+def stage_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land and flatten archived readings into typed staging rows."""
+    return _stage(spark, tables_dir, "readings")
+
+
+def stage_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land and flatten archived descriptions into staging rows."""
+    return _stage(spark, tables_dir, "descriptions")
+
+
+def _stage(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    from roadflow.streaming import ingest as I
+
+    tables = I.FeedTables(_lake(spark, f"stage_{feed}"), feed)
+    I.land_and_stage(spark, T.stream_table(spark, tables_dir, "archive_files"), tables)
+    return I.staged(spark, tables).select(*I.STAGED_SCHEMA[feed].fieldNames())
+
+
+def merge_insert_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert-only merge of the staged readings into a new table keyed on the staging key."""
+    from roadflow.operators.merges import merge_insert_new, read_or_empty
+    from roadflow.schemas import READINGS_KEY, STAGED_READINGS
+
+    target = _lake(spark, "merge_insert_new_readings")
+    merge_insert_new(
+        spark, T.readings(spark, tables_dir), f"{target}/readings", READINGS_KEY,
+        partition_by="hour_key", order=["process_date"], quarantine_path=f"{target}/set_aside",
+    )
+    return read_or_empty(spark, f"{target}/readings", STAGED_READINGS).select(
+        *STAGED_READINGS.fieldNames()
+    )
+
+
+def upsert_current_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the description copies into a current-sensor table, newest copy winning."""
+    from roadflow.operators.merges import merge_upsert, read_or_empty
+    from roadflow.operators.aggregates import keys_present
+    from roadflow.schemas import DESCRIPTIONS_KEY, SENSOR_KEY, STAGED_DESCRIPTIONS
+
+    target = f"{_lake(spark, 'upsert_current_sensors')}/current_sensors"
+    copies = T.descriptions(spark, tables_dir).where(keys_present(DESCRIPTIONS_KEY))
+    merge_upsert(spark, copies, target, SENSOR_KEY, order=["load_date", "process_date"])
+    return read_or_empty(spark, target, STAGED_DESCRIPTIONS).select(*STAGED_DESCRIPTIONS.fieldNames())
+
+
+def refresh_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the incremental hourly-audience refresh over the staged tables."""
+    from roadflow.streaming import refresh as R
+
+    return R.refresh_hourly_audience(
+        spark,
+        T.stream_table(spark, tables_dir, "sensor_readings"),
+        T.stream_table(spark, tables_dir, "sensor_descriptions"),
+        T.readings(spark, tables_dir),
+        R.CuratedTables(_lake(spark, "refresh_hourly_audience")),
+    )
+
+
+def refresh_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the incremental traffic-profile refresh over the staged tables."""
+    from roadflow.streaming import refresh as R
+
+    return R.refresh_traffic_profile(
+        spark,
+        T.stream_table(spark, tables_dir, "sensor_readings"),
+        T.stream_table(spark, tables_dir, "sensor_descriptions"),
+        T.readings(spark, tables_dir),
+        R.CuratedTables(_lake(spark, "refresh_traffic_profile")),
+    )
+
+
+def collect_feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive each successful poll as gzipped JSON and log one audit row per poll."""
+    from roadflow.streaming.collect import collect_snapshots
+
+    root = _lake(spark, "collect_feed_snapshots")
+    return collect_snapshots(spark, T.polls(spark, tables_dir), f"{root}/archive", f"{root}/ingestion_log")
+
+
+def publish_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the curated profile and audience into serving tables; report their sizes."""
+    from roadflow.plans import serving
+
+    folder = f"{_lake(spark, 'publish_serving_tables')}/serving"
+    curated_tables = {
+        "traffic_status": traffic_profile(spark, tables_dir),
+        "advertising": hourly_audience(spark, tables_dir),
+    }
+    for name, df in curated_tables.items():
+        serving.publish_files(df, folder, name)
+    return serving.published_sizes(spark, folder, list(curated_tables))
+
+
+def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both live queries as one job over the archive stream; rows per output."""
+    from roadflow.streaming import jobs as live_jobs
+
+    archive = T.stream_table(spark, tables_dir, "archive_files")
+    outputs = live_jobs.LiveOutputs(_lake(spark, "run_live_queries"))
+    return live_jobs.run_live_queries(
+        spark, archive, archive, traffic_profile(spark, tables_dir), outputs
+    )
+
+
+def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of both live outputs that fit their serving schemas, and those dropped."""
+    from roadflow.plans import serving
+
+    status = live_sensor_status(spark, tables_dir)
+    deviation = live_traffic_deviation(spark, tables_dir)
+    return serving.output_fit_summary(
+        status, serving.SENSOR_STATUS_SINK, "sensor_status"
+    ).unionByName(
+        serving.output_fit_summary(deviation, serving.TRAFFIC_DEVIATION_SINK, "traffic_status")
+    )
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end refresh in a new lake folder: load the staged history, land and stage
+    the archive, refresh both curated tables and publish them; row count per table."""
+    from roadflow.streaming.pipeline import refresh_all as run
+
+    return run(spark, tables_dir, _lake(spark, "refresh_all"))

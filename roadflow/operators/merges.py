@@ -15,13 +15,26 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.operators.aggregates import keys_present
 
 
+def partitioned_writer(df: DataFrame, partition_by, mode: str):
+    """Writer for ``df`` partitioned by ``partition_by``.
+
+    The rebalance hint groups each partition's rows into few tasks, so a partition
+    gets few files, while adaptive execution still splits a partition too large
+    for one task.
+    """
+    cols = partition_columns(partition_by)
+    if cols:
+        return df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
+    return df.write.mode(mode)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table (a ``_SUCCESS`` marker or data files)."""
     jvm = spark.sparkContext._jvm
@@ -61,16 +74,46 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     return picked.select(*keys, "_last.*").select(*batch.columns)
 
 
-def _touched_partitions(batch: DataFrame, column: str) -> list:
+def partition_columns(partition_by) -> list[str]:
+    if partition_by is None:
+        return []
+    if isinstance(partition_by, str):
+        return [partition_by]
+    return list(partition_by)
+
+
+def touched_partitions(batch: DataFrame, partition_by) -> list[tuple]:
     """Distinct partition values of one batch; bounded by the time a batch spans."""
-    return [r[0] for r in batch.select(column).distinct().collect()]
+    cols = partition_columns(partition_by)
+    return [tuple(r) for r in batch.select(*cols).distinct().collect()]
+
+
+def in_partitions(partition_by, values: list[tuple]) -> Column:
+    """Filter selecting the listed partitions; null partition values match null.
+
+    The filter references partition columns only, so Spark prunes folders instead
+    of reading the whole table.
+    """
+    cols = partition_columns(partition_by)
+    if len(cols) == 1:
+        plain = [v[0] for v in values if v[0] is not None]
+        cond = F.col(cols[0]).isin(plain) if plain else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(cols[0]).isNull()
+        return cond
+    cond = F.lit(False)
+    for value in values:
+        match = F.lit(True)
+        for c, v in zip(cols, value):
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        cond = cond | match
+    return cond
 
 
 def _existing(spark, target_path, schema, partition_by, batch):
     target = read_target(spark, target_path, schema)
     if partition_by:
-        values = _touched_partitions(batch, partition_by)
-        target = target.where(F.col(partition_by).isin(values))
+        target = target.where(in_partitions(partition_by, touched_partitions(batch, partition_by)))
     return target
 
 
@@ -79,7 +122,7 @@ def merge_insert_new(
     batch: DataFrame,
     target_path: str,
     keys: Sequence[str],
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     order: Sequence[str] = (),
     quarantine_path: str | None = None,
 ) -> None:
@@ -94,10 +137,7 @@ def merge_insert_new(
     if table_exists(spark, target_path):
         existing = _existing(spark, target_path, schema, partition_by, fresh)
         fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target_path)
+    partitioned_writer(fresh, partition_by, "append").parquet(target_path)
 
 
 def merge_upsert(
@@ -105,7 +145,7 @@ def merge_upsert(
     batch: DataFrame,
     target_path: str,
     keys: Sequence[str],
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     order: Sequence[str] = (),
 ) -> None:
     """Upsert: rows of the batch replace target rows with the same key; others are
@@ -116,30 +156,36 @@ def merge_upsert(
     """
     fresh = last_per_key(batch.where(keys_present(keys)), keys, order)
     if not table_exists(spark, target_path):
-        writer = fresh.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target_path)
+        partitioned_writer(fresh, partition_by, "overwrite").parquet(target_path)
         return
     existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
     kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(fresh).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
+    writer = partitioned_writer(merged, partition_by, "overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target_path)
 
 
-def replace_partitions(df: DataFrame, target_path: str, partition_by: str) -> None:
-    """Overwrite exactly the partitions present in ``df``; others stay as they were."""
+def replace_partitions(df: DataFrame, target_path: str, partition_by) -> None:
+    """Overwrite exactly the partitions present in ``df``; others stay as they were.
+
+    ``df`` must not read ``target_path`` itself (checkpoint it first if it does).
+    """
     (
-        df.write.mode("overwrite")
+        partitioned_writer(df, partition_by, "overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
         .parquet(target_path)
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty DataFrame of ``schema`` when none was written."""
+    if table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path for ``file:`` or plain paths; None for remote stores."""
     if "://" in path and not path.startswith("file:"):

@@ -76,17 +76,22 @@ def write_snapshots(snapshots: DataFrame, archive_root: str) -> None:
 
     Spark cannot name single output files, so each snapshot's dated path is kept
     in its folder names; :func:`roadflow.sources.archive.read_archive_files` maps
-    the folders back to the dated path.
+    the folders back to the dated path.  Only the folders of these snapshots are
+    replaced, so a path stored again keeps one document.
     """
     (
-        snapshots.repartition("feed", "year", "month", "day", "hour", "stamp")
-        .write.mode("append")
-        .partitionBy("feed", "year", "month", "day", "hour", "stamp")
+        snapshots.hint("rebalance", *ARCHIVE_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*ARCHIVE_PARTITIONS)
         .option("compression", "gzip")
         .text(archive_root)
     )
 
 
+ARCHIVE_PARTITIONS = ("feed", "year", "month", "day", "hour", "stamp")
+
+
 def poll_failure_summary(polls: DataFrame) -> DataFrame:
     """Polls, failed polls and failed 5xx polls per feed and UTC hour."""
     outcome = with_outcome(polls)
