@@ -9,9 +9,11 @@ keep the progress) and stops.  Tables kept under the curated root:
   partitioned by ``hour_key``; a late description recovers these hours.
 * ``hourly_audience`` - the published audience, partitioned by ``hour_key``.
 * ``profile_hourly_sums`` - vehicle sums and counts per sensor, hour and
-  weekday-hour slot, partitioned by ``week_day``, ``hour`` and ``hour_key``.
-* ``profile_slots`` - the sums rolled up per sensor and slot, partitioned by slot.
-* ``traffic_profile`` - the published profile, partitioned by slot.
+  weekday-hour slot, partitioned by ``hour_key``.
+* ``profile_slots`` - the sums rolled up per sensor and slot, partitioned by
+  ``week_day``.
+* ``traffic_profile`` - the published profile, partitioned by ``week_day``
+  (a partition holds one row per sensor and hour of that weekday).
 
 New readings recompute the hours they touch from all staged rows of those hours
 (so an hour split over runs is summed whole, and a replayed batch rewrites the
@@ -41,6 +43,7 @@ from roadflow.streaming.runner import run_to_end, start
 
 KEY = list(SENSOR_KEY)
 SLOT = ["week_day", "hour"]
+WEEKDAY = ["week_day"]
 
 POSITIONS = T.StructType([
     T.StructField("sensor_id", T.StringType()),
@@ -59,19 +62,19 @@ HOURLY_PEOPLE = T.StructType([
 HOURLY_SUMS = T.StructType([
     T.StructField("sensor_id", T.StringType()),
     T.StructField("descriptive_id", T.StringType()),
-    T.StructField("vehicles", T.LongType()),
-    T.StructField("counted", T.LongType()),
     T.StructField("week_day", T.IntegerType()),
     T.StructField("hour", T.IntegerType()),
+    T.StructField("vehicles", T.LongType()),
+    T.StructField("counted", T.LongType()),
     T.StructField("hour_key", T.StringType()),
 ])
 SLOT_TOTALS = T.StructType([
     T.StructField("sensor_id", T.StringType()),
     T.StructField("descriptive_id", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
     T.StructField("vehicles", T.LongType()),
     T.StructField("counted", T.LongType()),
     T.StructField("week_day", T.IntegerType()),
-    T.StructField("hour", T.IntegerType()),
 ])
 AUDIENCE = T.StructType([
     T.StructField("sensor_id", T.StringType()),
@@ -88,9 +91,9 @@ PROFILE = T.StructType([
     T.StructField("date", T.TimestampType()),
     T.StructField("latitude", T.StringType()),
     T.StructField("longitude", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
     T.StructField("avg_vehicles", T.DoubleType()),
     T.StructField("week_day", T.IntegerType()),
-    T.StructField("hour", T.IntegerType()),
 ])
 
 
@@ -176,44 +179,44 @@ def audience_descriptions_batch(spark: SparkSession, batch: DataFrame, tables: C
 
 # Traffic profile ---------------------------------------------------------------------------
 
-def _rebuild_profile(spark: SparkSession, tables: CuratedTables, slots: list[tuple] | None) -> None:
-    """Profile rows of ``slots`` (all slots when None) from slot totals and positions."""
+def _rebuild_profile(spark: SparkSession, tables: CuratedTables, days: list[tuple] | None) -> None:
+    """Profile rows of the weekdays ``days`` (all when None) from slot totals and positions."""
     totals = read(spark, tables, "profile_slots", SLOT_TOTALS)
-    if slots is not None:
-        if not slots:
+    if days is not None:
+        if not days:
             return
-        totals = totals.where(in_partitions(SLOT, slots))
+        totals = totals.where(in_partitions(WEEKDAY, days))
     rows = totals.join(_positions(spark, tables, "profile"), KEY).select(
-        *KEY, "date", "latitude", "longitude",
-        (F.col("vehicles") / F.col("counted")).alias("avg_vehicles"), *SLOT,
+        *KEY, "date", "latitude", "longitude", "hour",
+        (F.col("vehicles") / F.col("counted")).alias("avg_vehicles"), "week_day",
     )
-    if slots is None and table_exists(spark, tables.path("traffic_profile")):
-        partitioned_writer(rows, SLOT, "overwrite").parquet(tables.path("traffic_profile"))
+    if days is None and table_exists(spark, tables.path("traffic_profile")):
+        partitioned_writer(rows, WEEKDAY, "overwrite").parquet(tables.path("traffic_profile"))
     else:
-        replace_partitions(rows, tables.path("traffic_profile"), SLOT)
+        replace_partitions(rows, tables.path("traffic_profile"), WEEKDAY)
 
 
 def profile_readings_batch(
     spark: SparkSession, batch: DataFrame, staged_readings: DataFrame, tables: CuratedTables
 ) -> None:
-    """Recompute hourly sums of the touched hours, re-roll the touched slots and
-    rewrite those slots of the profile."""
+    """Recompute hourly sums of the touched hours, re-roll the weekdays whose slots
+    they touch and rewrite those weekdays of the profile."""
     hours = touched_partitions(batch.where(keys_present(KEY) & F.col("load_date").isNotNull()), "hour_key")
     if not hours:
         return
     sums = profile_hourly_sums(staged_readings.where(in_partitions("hour_key", hours)))
     sums = sums.select(*HOURLY_SUMS.fieldNames()).checkpoint(eager=True)
-    replace_partitions(sums, tables.path("profile_hourly_sums"), [*SLOT, "hour_key"])
-    slots = touched_partitions(sums, SLOT)
+    replace_partitions(sums, tables.path("profile_hourly_sums"), "hour_key")
+    days = touched_partitions(sums, WEEKDAY)
     totals = (
         read(spark, tables, "profile_hourly_sums", HOURLY_SUMS)
-        .where(in_partitions(SLOT, slots))
+        .where(in_partitions(WEEKDAY, days))
         .groupBy(*KEY, *SLOT)
         .agg(F.sum("vehicles").alias("vehicles"), F.sum("counted").alias("counted"))
         .select(*SLOT_TOTALS.fieldNames())
     )
-    replace_partitions(totals, tables.path("profile_slots"), SLOT)
-    _rebuild_profile(spark, tables, slots)
+    replace_partitions(totals, tables.path("profile_slots"), WEEKDAY)
+    _rebuild_profile(spark, tables, days)
 
 
 def profile_descriptions_batch(spark: SparkSession, batch: DataFrame, tables: CuratedTables) -> None:
