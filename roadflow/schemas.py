@@ -121,12 +121,15 @@ _ROOT_ATTRIBUTES = ["@schemaVersion", "@xmlns:xsi", "@xsi:noNamespaceSchemaLocat
 
 CORRUPT = "_corrupt_record"
 
-READINGS_XML = _xml_struct(
-    _ROOT_ATTRIBUTES + ["tijd_publicatie", "tijd_laatste_config_wijziging", CORRUPT],
+# The corrupt-record field must come last: placed before the sensor array it made the
+# parser drop that array.
+_CORRUPT_FIELD = T.StructField(CORRUPT, T.StringType())
+READINGS_XML = T.StructType(_xml_struct(
+    _ROOT_ATTRIBUTES + ["tijd_publicatie", "tijd_laatste_config_wijziging"],
     {"meetpunt": T.ArrayType(_READINGS_SENSOR_XML)},
-)
-DESCRIPTIONS_XML = _xml_struct(
-    _ROOT_ATTRIBUTES + ["tijd_laatste_config_wijziging", CORRUPT],
+).fields + [_CORRUPT_FIELD])
+DESCRIPTIONS_XML = T.StructType(_xml_struct(
+    _ROOT_ATTRIBUTES + ["tijd_laatste_config_wijziging"],
     {"meetpunt": T.ArrayType(_DESCRIPTION_SENSOR_XML)},
-)
+).fields + [_CORRUPT_FIELD])
 XML_OF_ROOT = {"miv": READINGS_XML, "mivconfig": DESCRIPTIONS_XML}
