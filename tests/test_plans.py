@@ -23,7 +23,9 @@ BATCH_JOBS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The text ``df.explain("formatted")`` prints."""
+    utils = df.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
