@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,17 +23,39 @@ from pyspark.sql import types as T
 from roadflow.operators.aggregates import keys_present
 
 
-def partitioned_writer(df: DataFrame, partition_by, mode: str):
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder and read back from there.
+
+    The rows are kept (memory, then disk) while the checkpoint is written, so the
+    plan runs once; afterwards the result no longer depends on the tables it was
+    read from, which may then be overwritten.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+def partitioned_writer(df: DataFrame, partition_by, mode: str, compact: bool = False):
     """Writer for ``df`` partitioned by ``partition_by``.
 
-    The rebalance hint groups each partition's rows into few tasks, so a partition
-    gets few files, while adaptive execution still splits a partition too large
-    for one task.
+    By default the rebalance hint groups each partition's rows into few tasks, so a
+    partition gets few files, while adaptive execution still splits a partition too
+    large for one task.  With ``compact`` - for aggregated tables whose partitions
+    stay small at any scale - rows are hashed on the partition columns over the
+    session's shuffle width, so each partition is one file and many partitions are
+    written in parallel.
     """
     cols = partition_columns(partition_by)
-    if cols:
-        return df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols)
-    return df.write.mode(mode)
+    if not cols:
+        return df.write.mode(mode)
+    if compact:
+        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartition(width, *cols)
+    else:
+        spread = df.hint("rebalance", *cols)
+    return spread.write.mode(mode).partitionBy(*cols)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -160,20 +183,23 @@ def merge_upsert(
         return
     existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
     kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
+    merged = cut_lineage(kept.unionByName(fresh))
     writer = partitioned_writer(merged, partition_by, "overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target_path)
 
 
-def replace_partitions(df: DataFrame, target_path: str, partition_by) -> None:
+def replace_partitions(
+    df: DataFrame, target_path: str, partition_by, compact: bool = True
+) -> None:
     """Overwrite exactly the partitions present in ``df``; others stay as they were.
 
     ``df`` must not read ``target_path`` itself (checkpoint it first if it does).
+    ``compact`` suits aggregated rows (see :func:`partitioned_writer`).
     """
     (
-        partitioned_writer(df, partition_by, "overwrite")
+        partitioned_writer(df, partition_by, "overwrite", compact)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(target_path)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import documents as D
 from roadflow.functions.paths import archive_path
 from roadflow.functions.time import MICROS_PER_HOUR, utc_minute_key, utc_truncate
+from roadflow.operators.merges import partitioned_writer
 from roadflow.schemas import ROOT_OF_FEED
 
 
@@ -77,13 +78,12 @@ def write_snapshots(snapshots: DataFrame, archive_root: str) -> None:
     Spark cannot name single output files, so each snapshot's dated path is kept
     in its folder names; :func:`roadflow.sources.archive.read_archive_files` maps
     the folders back to the dated path.  Only the folders of these snapshots are
-    replaced, so a path stored again keeps one document.
+    replaced, so a path stored again keeps one document.  A folder holds one
+    document, so folders are hashed over many writer tasks.
     """
     (
-        snapshots.hint("rebalance", *ARCHIVE_PARTITIONS)
-        .write.mode("overwrite")
+        partitioned_writer(snapshots, ARCHIVE_PARTITIONS, "overwrite", compact=True)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*ARCHIVE_PARTITIONS)
         .option("compression", "gzip")
         .text(archive_root)
     )

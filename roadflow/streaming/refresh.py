@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from roadflow.operators.aggregates import keys_present, newest_per_key
 from roadflow.operators.merges import (
-    in_partitions, partitioned_writer, read_or_empty, replace_partitions, table_exists, touched_partitions,
+    cut_lineage, in_partitions, partitioned_writer, read_or_empty, replace_partitions, table_exists, touched_partitions,
 )
 from roadflow.plans.curated import (
     AUDIENCE_COLUMNS, PROFILE_COLUMNS, hourly_people, profile_hourly_sums,
@@ -121,7 +121,7 @@ def update_positions(
     old = read(spark, tables, f"{job}_positions", POSITIONS)
     rows = batch.where(keys_present(KEY)).select(*POSITIONS.fieldNames())
     merged = newest_per_key(old.unionByName(rows), KEY, ("load_date", "latitude", "longitude"))
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     o = old.alias("o")
     m = merged.alias("m")
     changed = (
@@ -136,8 +136,8 @@ def update_positions(
              | ~F.col("m.latitude").eqNullSafe(F.col("o.latitude"))
              | ~F.col("m.longitude").eqNullSafe(F.col("o.longitude"))).alias("moved"),
         )
-        .checkpoint(eager=True)
     )
+    changed = cut_lineage(changed)
     merged.write.mode("overwrite").parquet(tables.path(f"{job}_positions"))
     return changed
 
@@ -191,7 +191,9 @@ def _rebuild_profile(spark: SparkSession, tables: CuratedTables, days: list[tupl
         (F.col("vehicles") / F.col("counted")).alias("avg_vehicles"), "week_day",
     )
     if days is None and table_exists(spark, tables.path("traffic_profile")):
-        partitioned_writer(rows, WEEKDAY, "overwrite").parquet(tables.path("traffic_profile"))
+        partitioned_writer(rows, WEEKDAY, "overwrite", compact=True).parquet(
+            tables.path("traffic_profile")
+        )
     else:
         replace_partitions(rows, tables.path("traffic_profile"), WEEKDAY)
 
@@ -205,7 +207,7 @@ def profile_readings_batch(
     if not hours:
         return
     sums = profile_hourly_sums(staged_readings.where(in_partitions("hour_key", hours)))
-    sums = sums.select(*HOURLY_SUMS.fieldNames()).checkpoint(eager=True)
+    sums = cut_lineage(sums.select(*HOURLY_SUMS.fieldNames()))
     replace_partitions(sums, tables.path("profile_hourly_sums"), "hour_key")
     days = touched_partitions(sums, WEEKDAY)
     totals = (
