@@ -51,7 +51,7 @@ def read_archive_files(spark: SparkSession, root: str, feed: str | None = None)
 
     With ``feed`` only that feed's folder is listed, so each feed scans its own prefix.
     """
-    return _from_files(spark.read, _feed_root(root, feed))
+    return _from_files(spark.read, _feed_root(spark, root, feed))
 
 
 def stream_archive_files(
@@ -63,14 +63,25 @@ def stream_archive_files(
     file stored again under a known path is not read again.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _from_files(reader, _feed_root(root, feed))
+    return _from_files(reader, _feed_root(spark, root, feed))
 
 
-def _feed_root(root: str, feed: str | None) -> str:
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def _feed_root(spark: SparkSession, root: str, feed: str | None) -> str:
+    """The folder holding one feed's files: ``raw/<feed>`` for dated paths, or the
+    collector's ``feed=<feed>`` partition folder."""
     root = root.rstrip("/")
     if feed is None:
         return root
-    return f"{root}/raw/{feed}"
+    dated = f"{root}/raw/{feed}"
+    if _exists(spark, dated) or not _exists(spark, f"{root}/feed={feed}"):
+        return dated
+    return f"{root}/feed={feed}"
 
 
 def with_stamp(archive: DataFrame) -> DataFrame:

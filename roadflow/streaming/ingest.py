@@ -82,7 +82,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables) -> No
         .write.mode("append").parquet(f"{tables.set_aside}/documents")
     )
     merge_insert_new(
-        spark, FLATTEN[tables.feed](batch), tables.staging, STAGED_KEY[tables.feed],
+        spark, batch.transform(FLATTEN[tables.feed]), tables.staging, STAGED_KEY[tables.feed],
         partition_by="hour_key", quarantine_path=f"{tables.set_aside}/rows",
     )
 
