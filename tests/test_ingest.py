@@ -247,3 +247,62 @@ def test_merge_insert_new_keeps_earliest_and_ignores_replays(spark, workdir):
     earliest = (readings.dropna(subset=list(READINGS_KEY)).groupBy(*READINGS_KEY)
                 .agg(F.min("process_date").alias("process_date")))
     assert sorted(earliest.select(*key_time).collect()) == sorted(merged.select(*key_time).collect())
+
+
+def staged_descriptions_by_python(landed_rows):
+    out = []
+    for r in landed_rows:
+        doc = reference.load(r.value)
+        root = doc.get("mivconfig") if doc else None
+        if not isinstance(root, dict):
+            continue
+        for s in reference.as_list(root.get("meetpunt")):
+            out.append((
+                r.source_file, r.load_date, r.hour_key,
+                reference.iso(reference.text(root, "tijd_laatste_config_wijziging")),
+                reference.text(s, "@unieke_id"), reference.text(s, "beschrijvende_id"),
+                reference.text(s, "volledige_naam"), reference.text(s, "Ident_8"),
+                reference.text(s, "lve_nr"), reference.text(s, "Rijstrook"),
+                reference.text(s, "Kmp_Rsys"), reference.text(s, "X_coord_EPSG_31370"),
+                reference.text(s, "Y_coord_EPSG_31370"), reference.text(s, "lengtegraad_EPSG_4326"),
+                reference.text(s, "breedtegraad_EPSG_4326"),
+            ))
+    return out
+
+
+@pytest.mark.parametrize("table_set", ["sf0.1", "odd"])
+def test_stage_descriptions_matches_python_flattening(spark, table_set, workdir):
+    from roadflow.schemas import STAGED_DESCRIPTIONS
+
+    lake = I.FeedTables(workdir, "descriptions")
+    I.land_and_stage(spark, T.stream_table(spark, tables(table_set), "archive_files"), lake)
+    by_key = {}
+    for row in staged_descriptions_by_python(I.landed(spark, lake).collect()):
+        key = (row[1], row[4], row[5])
+        if None not in key:
+            by_key.setdefault(key, []).append(row)
+    cols = [c for c in STAGED_DESCRIPTIONS.fieldNames() if c != "process_date"]
+    got = I.staged(spark, lake).select(*cols).collect()
+    assert len(got) == len(by_key) > 0
+    for r in got:
+        assert tuple(r) in [tuple(x) for x in by_key[(r.load_date, r.sensor_id, r.descriptive_id)]]
+
+
+def test_upsert_copies_in_batches_equals_one_shot(spark, workdir):
+    from roadflow.operators.merges import merge_upsert
+    from roadflow.schemas import SENSOR_KEY, STAGED_DESCRIPTIONS
+
+    descriptions = T.descriptions(spark, tables("odd")).dropna(
+        subset=["load_date", "sensor_id", "descriptive_id"])
+    bounds = [dt.datetime(2026, 3, d) for d in (2, 6, 9, 12, 20)]
+    target = f"{workdir}/current"
+    for lo, hi in zip(bounds, bounds[1:]):
+        batch = descriptions.where((F.col("load_date") >= F.lit(lo)) & (F.col("load_date") < F.lit(hi)))
+        merge_upsert(spark, batch, target, SENSOR_KEY, order=["load_date", "process_date"])
+    got = spark.read.schema(STAGED_DESCRIPTIONS).parquet(target)
+    one_shot = jobs.upsert_current_sensors(spark, tables("odd"))
+    assert got.count() == one_shot.count() == got.select(*SENSOR_KEY).distinct().count()
+    key_time = ["sensor_id", "descriptive_id", "load_date", "process_date"]
+    assert sorted(got.select(*key_time).collect()) == sorted(one_shot.select(*key_time).collect())
+    newest = descriptions.groupBy(*SENSOR_KEY).agg(F.max("load_date").alias("load_date"))
+    assert sorted(newest.collect()) == sorted(got.select(*SENSOR_KEY, "load_date").collect())
