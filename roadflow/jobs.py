@@ -16,9 +16,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest
+from roadflow.operators.aggregates import keys_present
+from roadflow.operators.merges import merge_insert_new, merge_upsert, read_or_empty
+from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, serving
+from roadflow.schemas import (
+    DESCRIPTIONS_KEY, READINGS_KEY, SENSOR_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
+)
+from roadflow.session import scratch_dir
 from roadflow.sources import tables as T
-from roadflow.streaming import live
+from roadflow.streaming import ingest as I, jobs as live_jobs, live, refresh as R
+from roadflow.streaming.collect import collect_snapshots
+from roadflow.streaming.pipeline import refresh_all as run_refresh_all
+from roadflow.streaming.runner import run_to_end
 
 LOOKBACK_AS_OF = "2026-03-12T12:00:00+00:00"
 SCAN_CUTOFF = "2026-03-09T00:00:00+00:00"
@@ -242,8 +251,6 @@ def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFr
 # Incremental jobs, each run in a new folder under the shared checkpoint area -------------
 
 def _lake(spark: SparkSession, job: str) -> str:
-    from roadflow.session import scratch_dir
-
     return scratch_dir(spark, job)
 
 
@@ -258,9 +265,6 @@ def land_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _land(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    from roadflow.streaming import ingest as I
-    from roadflow.streaming.runner import run_to_end
-
     tables = I.FeedTables(_lake(spark, f"land_{feed}"), feed)
     run_to_end(I.land_feed(spark, T.stream_table(spark, tables_dir, "archive_files"), tables))
     return I.landed(spark, tables).select("value", "source_file", "process_date", "load_date", "hour_key")
@@ -277,8 +281,6 @@ def stage_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stage(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    from roadflow.streaming import ingest as I
-
     tables = I.FeedTables(_lake(spark, f"stage_{feed}"), feed)
     I.land_and_stage(spark, T.stream_table(spark, tables_dir, "archive_files"), tables)
     return I.staged(spark, tables).select(*I.STAGED_SCHEMA[feed].fieldNames())
@@ -286,9 +288,6 @@ def _stage(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 def merge_insert_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only merge of the staged readings into a new table keyed on the staging key."""
-    from roadflow.operators.merges import merge_insert_new, read_or_empty
-    from roadflow.schemas import READINGS_KEY, STAGED_READINGS
-
     target = _lake(spark, "merge_insert_new_readings")
     merge_insert_new(
         spark, T.readings(spark, tables_dir), f"{target}/readings", READINGS_KEY,
@@ -301,10 +300,6 @@ def merge_insert_new_readings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def upsert_current_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the description copies into a current-sensor table, newest copy winning."""
-    from roadflow.operators.merges import merge_upsert, read_or_empty
-    from roadflow.operators.aggregates import keys_present
-    from roadflow.schemas import DESCRIPTIONS_KEY, SENSOR_KEY, STAGED_DESCRIPTIONS
-
     target = f"{_lake(spark, 'upsert_current_sensors')}/current_sensors"
     copies = T.descriptions(spark, tables_dir).where(keys_present(DESCRIPTIONS_KEY))
     merge_upsert(spark, copies, target, SENSOR_KEY, order=["load_date", "process_date"])
@@ -313,8 +308,6 @@ def upsert_current_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental hourly-audience refresh over the staged tables."""
-    from roadflow.streaming import refresh as R
-
     return R.refresh_hourly_audience(
         spark,
         T.stream_table(spark, tables_dir, "sensor_readings"),
@@ -326,8 +319,6 @@ def refresh_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental traffic-profile refresh over the staged tables."""
-    from roadflow.streaming import refresh as R
-
     return R.refresh_traffic_profile(
         spark,
         T.stream_table(spark, tables_dir, "sensor_readings"),
@@ -339,16 +330,12 @@ def refresh_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collect_feed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive each successful poll as gzipped JSON and log one audit row per poll."""
-    from roadflow.streaming.collect import collect_snapshots
-
     root = _lake(spark, "collect_feed_snapshots")
     return collect_snapshots(spark, T.polls(spark, tables_dir), f"{root}/archive", f"{root}/ingestion_log")
 
 
 def publish_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the curated profile and audience into serving tables; report their sizes."""
-    from roadflow.plans import serving
-
     folder = f"{_lake(spark, 'publish_serving_tables')}/serving"
     curated_tables = {
         "traffic_status": traffic_profile(spark, tables_dir),
@@ -361,8 +348,6 @@ def publish_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both live queries as one job over the archive stream; rows per output."""
-    from roadflow.streaming import jobs as live_jobs
-
     archive = T.stream_table(spark, tables_dir, "archive_files")
     outputs = live_jobs.LiveOutputs(_lake(spark, "run_live_queries"))
     return live_jobs.run_live_queries(
@@ -372,8 +357,6 @@ def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of both live outputs that fit their serving schemas, and those dropped."""
-    from roadflow.plans import serving
-
     status = live_sensor_status(spark, tables_dir)
     deviation = live_traffic_deviation(spark, tables_dir)
     return serving.output_fit_summary(
@@ -386,6 +369,5 @@ def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end refresh in a new lake folder: load the staged history, land and stage
     the archive, refresh both curated tables and publish them; row count per table."""
-    from roadflow.streaming.pipeline import refresh_all as run
 
-    return run(spark, tables_dir, _lake(spark, "refresh_all"))
+    return run_refresh_all(spark, tables_dir, _lake(spark, "refresh_all"))
