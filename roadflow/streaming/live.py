@@ -9,6 +9,12 @@ how gaps are backfilled and how the streaming output is checked.
 A file's event time is the poll minute in its path.  Files without one, or whose
 text is not a JSON object, are skipped; a file stored again with the same path
 and text counts once.
+
+On streams, ``lateness`` is the watermark delay: windows are emitted once the
+newest file time has moved that far past them, and files stamped earlier than the
+watermark are no longer joined or counted.  The default keeps ten minutes, so live
+output lags about eleven minutes; periods with later files are recomputed from the
+staged tables with :func:`roadflow.plans.curated.minute_deviation_batch`.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from roadflow.sources.archive import of_feed, with_stamp
 
 KEY = list(SENSOR_KEY)
 
-DEFAULT_LATENESS = "3 hours"
+DEFAULT_LATENESS = "10 minutes"
 
 STATUS_COLUMNS = [
     "lane_ref", "longitude", "latitude", "descriptive_id", "sensor_id", "update_time",
