@@ -102,6 +102,11 @@ def current_sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.current_sensor_status(*_rd(spark, tables_dir))
 
 
+def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday-hour slots the profile covers per described sensor."""
+    return curated.profile_coverage(*_rd(spark, tables_dir))
+
+
 # Sensor health and data quality ------------------------------------------------------------
 
 def sensor_health_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +181,11 @@ def reading_description_interval_join(spark: SparkSession, tables_dir: str) -> D
     return desc_plans.reading_description_interval_join(*_rd(spark, tables_dir))
 
 
+def description_match_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of reported sensor-minutes with a description 0 to 2 minutes later."""
+    return desc_plans.description_match_rate_by_hour(*_rd(spark, tables_dir))
+
+
 # Archive and collector -------------------------------------------------------------------------
 
 def quarantined_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,3 +254,22 @@ def current_sensor_status(readings: DataFrame, descriptions: DataFrame) -> DataF
         "availability", "failure_status", "data_regularity",
         F.col("generated_date").alias("last_update"),
     )
+
+
+SLOTS_PER_WEEK = 7 * 24
+
+
+def profile_coverage(readings: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """How much of each described sensor's week the profile covers.
+
+    ``slots`` counts weekday-hour slots with a mean (at most 168); ``coverage`` is
+    their share of the week.  Live deviation against a sparse profile compares with
+    few hours, so this tells which sensors' deviations to trust.
+    """
+    profile = traffic_profile(readings, descriptions)
+    return (
+        profile.where(F.col("avg_vehicles").isNotNull() & F.col("week_day").isNotNull())
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("slots"))
+        .withColumn("coverage", F.col("slots") / F.lit(SLOTS_PER_WEEK))
+    )

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "adjust_late_arrivals", "adjust_out_of_order", "ingestion_lag_by_hour",
     "infer_payload_schema", "xml_snapshot_to_json", "poll_failure_summary",
     "live_sensor_status", "live_traffic_deviation", "live_deviation_by_slot",
-    "minute_vehicle_totals_stream",
+    "minute_vehicle_totals_stream", "profile_coverage", "description_match_rate_by_hour",
 ]
 
 
