@@ -156,11 +156,17 @@ def merge_insert_new(
     """
     batch = set_aside_null_keys(batch, keys, quarantine_path)
     fresh = first_per_key(batch, keys, order)
-    schema = fresh.schema
-    if table_exists(spark, target_path):
-        existing = _existing(spark, target_path, schema, partition_by, fresh)
-        fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
-    partitioned_writer(fresh, partition_by, "append").parquet(target_path)
+    if not table_exists(spark, target_path):
+        partitioned_writer(fresh, partition_by, "append").parquet(target_path)
+        return
+    # The batch's rows are needed twice (touched partitions, then the write): keep them.
+    fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
+        new_rows = fresh.join(existing.select(*keys), list(keys), "left_anti")
+        partitioned_writer(new_rows, partition_by, "append").parquet(target_path)
+    finally:
+        fresh.unpersist()
 
 
 def merge_upsert(
@@ -181,9 +187,13 @@ def merge_upsert(
     if not table_exists(spark, target_path):
         partitioned_writer(fresh, partition_by, "overwrite").parquet(target_path)
         return
-    existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
-    kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
-    merged = cut_lineage(kept.unionByName(fresh))
+    fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
+        kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
+        merged = cut_lineage(kept.unionByName(fresh))
+    finally:
+        fresh.unpersist()
     writer = partitioned_writer(merged, partition_by, "overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic")

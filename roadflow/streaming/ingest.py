@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +82,14 @@ def stage_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables) -> No
         .select("source_file", "load_date", "hour_key", F.lit("malformed").alias("reason"))
         .write.mode("append").parquet(f"{tables.set_aside}/documents")
     )
-    merge_insert_new(
-        spark, batch.transform(FLATTEN[tables.feed]), tables.staging, STAGED_KEY[tables.feed],
-        partition_by="hour_key", quarantine_path=f"{tables.set_aside}/rows",
-    )
+    rows = batch.transform(FLATTEN[tables.feed]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merge_insert_new(
+            spark, rows, tables.staging, STAGED_KEY[tables.feed],
+            partition_by="hour_key", quarantine_path=f"{tables.set_aside}/rows",
+        )
+    finally:
+        rows.unpersist()
 
 
 def land_feed(
