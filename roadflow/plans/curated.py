@@ -132,12 +132,13 @@ def daily_audience(readings: DataFrame) -> DataFrame:
 def audience_by_road(readings: DataFrame, descriptions: DataFrame) -> DataFrame:
     """People per road and hour: the hourly audience of the road's described sensors.
 
-    A sensor's road is that of its newest description (ties: greatest road code).
+    A sensor's road is that of its newest description (ties: greatest road code);
+    one aggregation of the descriptions gives both the described sensors and
+    their roads.
     """
-    road = newest_per_key(descriptions, KEY, ("load_date", "road_id")).select(*KEY, "road_id")
+    newest = newest_per_key(descriptions, KEY, ("load_date", "road_id")).select(*KEY, "road_id")
     return (
-        hourly_audience(readings, descriptions)
-        .join(road, KEY, "left")
+        join_dimension(hourly_people(readings), newest)
         .groupBy("road_id", "hour_key")
         .agg(F.sum("people_count").alias("people_count"), F.count(F.lit(1)).alias("sensors"))
         .select(
@@ -217,20 +218,32 @@ def minute_deviation_batch(readings: DataFrame, descriptions: DataFrame) -> Data
     """Per sensor and poll minute: mean class count minus the mean of its profile.
 
     The backfill for periods the live job missed.  Sensors need a profile and a
-    newest description with lane and position.
+    newest description with lane and position.  Raw rows are shuffled once, into
+    sums and counts per sensor, minute and weekday-hour slot; the minute means and
+    the profile means are both rolled up from those (a mean of integers is their
+    sum over their count, exactly).
     """
-    minute = keyed(readings, "load_date").groupBy(*KEY, "load_date").agg(
-        F.avg("vehicles_number").alias("total_vehicles")
+    parts = keyed(readings, "load_date").groupBy(
+        *KEY, "load_date",
+        utc_weekday("generated_date").alias("week_day"),
+        utc_hour("generated_date").alias("hour"),
+    ).agg(
+        F.sum("vehicles_number").alias("vehicles"),
+        F.count("vehicles_number").alias("counted"),
     )
-    weekly = traffic_profile(readings, descriptions).groupBy(*KEY).agg(
-        F.avg("avg_vehicles").alias("avg_weekly")
+    minute = parts.groupBy(*KEY, "load_date").agg(
+        (F.sum("vehicles") / F.sum("counted")).alias("total_vehicles")
     )
-    place = (
-        newest_description(descriptions, carry=("lane",))
-        .where(F.col("lane").isNotNull() & F.col("latitude").isNotNull()
-               & F.col("longitude").isNotNull())
-        .select(*KEY, "lane", "latitude", "longitude")
+    slots = parts.groupBy(*KEY, "week_day", "hour").agg(
+        (F.sum("vehicles") / F.sum("counted")).alias("avg_vehicles")
+    )
+    described = newest_description(descriptions, carry=("lane",))
+    weekly = slots.join(described.select(*KEY), KEY).groupBy(*KEY).agg(
+        F.avg("avg_vehicles").alias("avg_weekly")
     )
+    place = described.where(
+        F.col("lane").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    ).select(*KEY, "lane", "latitude", "longitude")
     return (
         minute.join(weekly, KEY).join(place, KEY)
         .select(
