@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.operators.merges import merge_insert_new
 from roadflow.plans.collector import ingestion_log, snapshots_to_store, with_outcome, write_snapshots
 from roadflow.schemas import ARCHIVE
 from roadflow.sources.archive import read_archive_files
@@ -13,22 +14,25 @@ from roadflow.sources.archive import read_archive_files
 def collect_snapshots(
     spark: SparkSession, polls: DataFrame, archive_root: str, log_path: str
 ) -> DataFrame:
-    """Store each successful poll's document under its dated archive folder, append one
-    log row per poll to ``log_path`` and return the log rows of this run.
+    """Store each successful poll's document under its dated archive folder, add one
+    log row per poll to the log table at ``log_path`` and return the log rows of
+    these polls.
 
     A document stored again under the same path replaces the earlier one, so a path
-    keeps one document.  Each body is parsed once: the outcome is kept (memory, then
-    disk) while both outputs are written.
+    keeps one document; log rows are merged on ``poll_id``, so running the job again
+    over the same polls (after a failure, say) adds nothing.  Each body is parsed
+    once: the outcome is kept (memory, then disk) while both outputs are written.
     """
     outcome = with_outcome(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_snapshots(snapshots_to_store(outcome), archive_root)
-        log = ingestion_log(outcome)
-        log.write.mode("append").parquet(log_path)
+        merge_insert_new(spark, ingestion_log(outcome), log_path, ["poll_id"])
     finally:
         outcome.unpersist()
-    return spark.read.parquet(log_path).select(
-        "poll_id", "feed", "polled_at", "minute_key", "path", "status"
+    return (
+        spark.read.parquet(log_path)
+        .join(polls.select("poll_id"), "poll_id", "left_semi")
+        .select("poll_id", "feed", "polled_at", "minute_key", "path", "status")
     )
 
 

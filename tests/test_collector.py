@@ -81,11 +81,11 @@ def test_collect_writes_log_and_readable_archive(spark, workdir):
         assert doc in expected_paths[path]
 
 
-def test_collect_again_keeps_one_document_per_path(spark, workdir):
+def test_collect_again_keeps_one_document_and_one_log_row(spark, workdir):
     polls = T.polls(spark, tables("sf0.001"))
     collect_snapshots(spark, polls, f"{workdir}/archive", f"{workdir}/log")
     collect_snapshots(spark, polls, f"{workdir}/archive", f"{workdir}/log")
     stored = archived(spark, f"{workdir}/archive")
     assert stored.count() == stored.select("path").distinct().count()
-    assert spark.read.parquet(f"{workdir}/log").count() == 2 * polls.count()
+    assert spark.read.parquet(f"{workdir}/log").count() == polls.count()
     assert stored.where(F.col("value").isNull()).count() == 0
