@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions import documents as D
-from roadflow.operators.merges import merge_insert_new, read_or_empty
+from roadflow.operators.aggregates import keys_present
+from roadflow.operators.merges import merge_insert_new, read_or_empty, replace_partitions
 from roadflow.plans.ingest import flatten_descriptions, flatten_readings, landing_rows
 from roadflow.schemas import (
     DESCRIPTIONS_KEY, LANDING, READINGS_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
@@ -52,17 +53,31 @@ STAGED_KEY = {"readings": READINGS_KEY, "descriptions": DESCRIPTIONS_KEY}
 FLATTEN = {"readings": flatten_readings, "descriptions": flatten_descriptions}
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables) -> None:
+def set_aside(df: DataFrame, path: str, batch_id: int | None) -> None:
+    """Append rows that cannot be landed or staged to the set-aside table at ``path``.
+
+    Within a stream the rows carry their micro-batch id and replace that batch's
+    partition, so a replayed batch rewrites the same rows instead of adding copies.
+    """
+    if batch_id is None:
+        df.write.mode("append").parquet(path)
+    else:
+        replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+
+
+def land_batch(
+    spark: SparkSession, batch: DataFrame, tables: FeedTables, batch_id: int | None = None
+) -> None:
     """Land one batch of archive files of ``tables.feed``.
 
     Files without a stamp are set aside; of the rest, each poll minute not landed
     before gets its earliest-arrived file.
     """
     files = of_feed(batch, tables.feed)
-    (
+    set_aside(
         with_stamp(files).where(F.col("event_time").isNull())
-        .select("path", "arrived_at", F.lit("no_stamp").alias("reason"))
-        .write.mode("append").parquet(f"{tables.set_aside}/files")
+        .select("path", "arrived_at", F.lit("no_stamp").alias("reason")),
+        f"{tables.set_aside}/files", batch_id,
     )
     merge_insert_new(
         spark, landing_rows(files, tables.feed), tables.landing, ["load_date"],
@@ -70,23 +85,26 @@ def land_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables) -> Non
     )
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables) -> None:
+def stage_batch(
+    spark: SparkSession, batch: DataFrame, tables: FeedTables, batch_id: int | None = None
+) -> None:
     """Flatten one batch of landed snapshots into the staging table.
 
     Unparseable documents are set aside with their lineage; staged rows with a
     null key part go to the set-aside table; of the rest, keys already staged are
     skipped and one row per new key is inserted.
     """
-    (
+    set_aside(
         batch.where(~F.coalesce(D.is_object(D.parse_document(F.col("value"))), F.lit(False)))
-        .select("source_file", "load_date", "hour_key", F.lit("malformed").alias("reason"))
-        .write.mode("append").parquet(f"{tables.set_aside}/documents")
+        .select("source_file", "load_date", "hour_key", F.lit("malformed").alias("reason")),
+        f"{tables.set_aside}/documents", batch_id,
     )
+    key = STAGED_KEY[tables.feed]
     rows = batch.transform(FLATTEN[tables.feed]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        set_aside(rows.where(~keys_present(key)), f"{tables.set_aside}/rows", batch_id)
         merge_insert_new(
-            spark, rows, tables.staging, STAGED_KEY[tables.feed],
-            partition_by="hour_key", quarantine_path=f"{tables.set_aside}/rows",
+            spark, rows.where(keys_present(key)), tables.staging, key, partition_by="hour_key"
         )
     finally:
         rows.unpersist()
@@ -98,7 +116,7 @@ def land_feed(
     """Start the landing job of one feed over a stream of archive files."""
     return start(
         archive_stream, f"land_{tables.feed}", tables.checkpoint("land"),
-        foreach_batch=lambda df, _: land_batch(spark, df, tables), drain=drain,
+        foreach_batch=lambda df, batch_id: land_batch(spark, df, tables, batch_id), drain=drain,
     )
 
 
@@ -111,7 +129,7 @@ def stage_feed(spark: SparkSession, tables: FeedTables, drain: bool = True):
     """Start the staging job of one feed over the rows added to its landing table."""
     return start(
         landing_stream(spark, tables), f"stage_{tables.feed}", tables.checkpoint("stage"),
-        foreach_batch=lambda df, _: stage_batch(spark, df, tables), drain=drain,
+        foreach_batch=lambda df, batch_id: stage_batch(spark, df, tables, batch_id), drain=drain,
     )
 
 

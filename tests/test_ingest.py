@@ -137,6 +137,23 @@ def test_stage_handles_lone_objects_and_bad_documents(spark, workdir):
     assert I.staged(spark, lake).count() == 2
 
 
+def test_replayed_micro_batch_sets_aside_once(spark, workdir):
+    t0 = dt.datetime(2024, 1, 6, 23, 0, tzinfo=UTC)
+    landed = spark.createDataFrame(
+        [('{"miv": {"meet', "raw/readings/a.json.gz", t0, t0, "2024010623"),
+         ('{"miv": {"meetpunt": {"meetdata": {"@klasse_id": "1"}}}}', "raw/readings/b.json.gz",
+          t0, t0 + dt.timedelta(minutes=1), "2024010623")],
+        "value string, source_file string, process_date timestamp, load_date timestamp, hour_key string",
+    )
+    lake = I.FeedTables(workdir, "readings")
+    for _ in range(2):
+        I.stage_batch(spark, landed, lake, batch_id=3)
+    assert spark.read.parquet(f"{lake.set_aside}/documents").count() == 1
+    assert spark.read.parquet(f"{lake.set_aside}/rows").count() == 1
+    I.stage_batch(spark, landed, lake, batch_id=4)
+    assert spark.read.parquet(f"{lake.set_aside}/documents").count() == 2
+
+
 def test_quarantine_reasons(spark):
     # Made-up archive rows, one per reason, plus a good file and its exact repeat.
     t = dt.datetime(2026, 3, 2, 1, 0, tzinfo=UTC)
