@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.operators.aggregates import keys_present
+from roadflow.session import checkpoint_root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     plan runs once; afterwards the result no longer depends on the tables it was
     read from, which may then be overwritten.
     """
+    checkpoint_root(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
