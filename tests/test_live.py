@@ -163,3 +163,36 @@ def test_deviation_values_by_hand(spark):
     assert [(r.total_vehicles, r.avg_weekly, r.traffic_status) for r in slot] == [(5.0, 2.0, 3.0)]
     status = live.live_sensor_status(archive, archive).collect()
     assert status == []  # the reading sensor lacks the health flags, so no complete row
+
+
+def test_streams_over_many_micro_batches_equal_batch(spark, workdir):
+    """Archived files arrive in arrival order, forty per micro-batch, some of them hours
+    after their stamp; state must carry matches and windows across batches."""
+    folder = f"{workdir}/archive_in_order"
+    rows = sorted(T.archive(spark, tables("sf0.1")).collect(), key=lambda r: (r.arrived_at, r.path))
+    chunk = 40
+    for start_at in range(0, len(rows), chunk):
+        part = spark.createDataFrame(rows[start_at:start_at + chunk], ARCHIVE)
+        part.coalesce(1).write.mode("append").parquet(folder)
+    marker_folder = archive_folder_with_end_markers(spark, f"{workdir}/m", "sf0.001")
+    spark.read.parquet(marker_folder).where("path like '%2030%'").coalesce(1).write.mode(
+        "append").parquet(folder)
+
+    profile = jobs.traffic_profile(spark, tables("sf0.1"))
+    batch = spark.read.schema(ARCHIVE).parquet(folder)
+
+    def stream():
+        return spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", "1").parquet(folder)
+
+    lateness = "4 hours"
+    cases = {
+        "status_many": (live.live_sensor_status(stream(), stream(), lateness),
+                        live.live_sensor_status(batch, batch)),
+        "deviation_many": (live.live_traffic_deviation(stream(), stream(), profile, lateness),
+                           live.live_traffic_deviation(batch, batch, profile)),
+        "totals_many": (live.minute_vehicle_totals(stream(), lateness),
+                        live.minute_vehicle_totals(batch).where("sensor_id <> 'end'")),
+    }
+    for name, (streamed, expected) in cases.items():
+        got = drain(spark, streamed, workdir, name).where("sensor_id <> 'end'")
+        assert_same_rows(got.collect(), expected.collect(), name)
