@@ -83,3 +83,21 @@ def test_audience_untouched_partitions_stay(spark, workdir):
              if p.startswith("hour_key=")}
     early = [p for p in before if p < "hour_key=2026030900"]
     assert early and all(before[p] == after[p] for p in early)
+
+
+def test_refresh_all_publishes_batch_results(spark, workdir):
+    from roadflow.streaming.pipeline import refresh_all
+
+    sizes = {r.table: r.rows for r in refresh_all(spark, tables("sf0.001"), f"{workdir}/lake").collect()}
+    staged_r = spark.read.schema(STAGED_READINGS).parquet(f"{workdir}/lake/staging/readings")
+    staged_d = spark.read.schema(STAGED_DESCRIPTIONS).parquet(f"{workdir}/lake/staging/descriptions")
+    assert sizes["staging_readings"] == staged_r.count() >= T.readings(spark, tables("sf0.001")).dropna(
+        subset=["load_date", "sensor_id", "descriptive_id", "vehicle_class"]).dropDuplicates(
+        ["load_date", "sensor_id", "descriptive_id", "vehicle_class"]).count()
+    for name, expected in (
+        ("traffic_status", curated.traffic_profile(staged_r, staged_d)),
+        ("advertising", curated.hourly_audience(staged_r, staged_d)),
+    ):
+        got = spark.read.parquet(f"{workdir}/lake/serving/{name}").select(*expected.columns)
+        assert sizes[name] == got.count()
+        assert_same_rows(got.collect(), expected.collect(), name)
