@@ -196,3 +196,29 @@ def test_streams_over_many_micro_batches_equal_batch(spark, workdir):
     for name, (streamed, expected) in cases.items():
         got = drain(spark, streamed, workdir, name).where("sensor_id <> 'end'")
         assert_same_rows(got.collect(), expected.collect(), name)
+
+
+def test_restart_resumes_without_loss_or_repeats(spark, workdir):
+    folder = f"{workdir}/archive_restart"
+    rows = sorted(T.archive(spark, tables("sf0.1")).collect(), key=lambda r: (r.arrived_at, r.path))
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], ARCHIVE).coalesce(1).write.mode("append").parquet(folder)
+
+    def stream():
+        return spark.readStream.schema(ARCHIVE).parquet(folder)
+
+    def run():
+        query = start(live.live_sensor_status(stream(), stream(), "4 hours"), "restart_status",
+                      f"{workdir}/ck_restart", path=f"{workdir}/out_restart")
+        run_to_end(query)
+
+    run()
+    first = spark.read.parquet(f"{workdir}/out_restart").count()
+    spark.createDataFrame(rows[half:], ARCHIVE).coalesce(1).write.mode("append").parquet(folder)
+    run()
+    run()  # nothing new: adds nothing
+    got = spark.read.parquet(f"{workdir}/out_restart").select(*live.STATUS_COLUMNS)
+    batch = spark.read.schema(ARCHIVE).parquet(folder)
+    expected = live.live_sensor_status(batch, batch).collect()
+    assert first <= len(expected)
+    assert_same_rows(got.collect(), expected, "restart")
