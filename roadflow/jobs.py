@@ -228,7 +228,10 @@ def poll_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector.poll_failure_summary(T.polls(spark, tables_dir))
 
 
-# Live queries over the archive, evaluated over all archived files ---------------------------
+# Live queries over the archive -------------------------------------------------------------
+# The status and the minute totals drain the archive stream.  The two deviation queries
+# join and then window, which streams allow only in append mode, where a drained run
+# holds back its newest windows; they are evaluated over all archived files instead.
 
 def _archive_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     archive = T.archive(spark, tables_dir)
@@ -236,8 +239,10 @@ def _archive_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
 
 
 def live_sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Health flags with lane and position, over all archived files."""
-    return live.live_sensor_status(*_archive_feeds(spark, tables_dir))
+    """Health flags with lane and position: drains the archive stream into an output."""
+    stream = T.stream_table(spark, tables_dir, "archive_files")
+    outputs = live_jobs.LiveOutputs(_lake(spark, "live_sensor_status"))
+    return live_jobs.drain_sensor_status(spark, stream, stream, outputs)
 
 
 def live_traffic_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +258,11 @@ def live_deviation_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute vehicle totals per sensor and class from readings files."""
-    archive = T.archive(spark, tables_dir)
-    return live.minute_vehicle_totals(archive)
+    """Per-minute vehicle totals per sensor and class: drains the readings stream in
+    update mode."""
+    stream = T.stream_table(spark, tables_dir, "archive_files")
+    outputs = live_jobs.LiveOutputs(_lake(spark, "minute_vehicle_totals"))
+    return live_jobs.drain_minute_totals(spark, stream, outputs)
 
 
 # Incremental jobs, each run in a new folder under the shared checkpoint area -------------

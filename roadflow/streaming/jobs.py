@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roadflow.operators.merges import replace_partitions
 from roadflow.plans import serving
 from roadflow.streaming import live
 from roadflow.streaming.runner import run_to_end, start
@@ -78,3 +80,55 @@ def run_live_queries(
     ]
     dropped_df = spark.createDataFrame(rows, "output string, dropped bigint")
     return counts[0].unionByName(counts[1]).join(dropped_df, "output")
+
+
+def drain_sensor_status(
+    spark: SparkSession,
+    readings_archive: DataFrame,
+    descriptions_archive: DataFrame,
+    outputs: LiveOutputs,
+    lateness: str = live.DEFAULT_LATENESS,
+) -> DataFrame:
+    """Drain pending files through the live sensor status and return everything the
+    output holds.  A stream-stream join emits each match as soon as both files are
+    in, so a drained run leaves nothing behind in state."""
+    status = live.live_sensor_status(readings_archive, descriptions_archive, lateness)
+    run_to_end(start(status, "sensor_status", outputs.checkpoint("sensor_status"),
+                     path=outputs.output("sensor_status")))
+    return spark.read.schema(status.schema).parquet(outputs.output("sensor_status"))
+
+
+WINDOW_KEY = ["window_start", "sensor_id", "descriptive_id", "vehicle_class"]
+
+
+def latest_window_values(updates: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Each window's latest emitted values from an append-only log of update-mode
+    output; grouping treats nulls in the key as one value."""
+    latest = updates.groupBy(*key).agg(
+        F.max(F.struct("batch_id", *values)).alias("_latest")
+    )
+    return latest.select(*key, *[F.col("_latest")[v].alias(v) for v in values])
+
+
+def drain_minute_totals(
+    spark: SparkSession,
+    readings_archive: DataFrame,
+    outputs: LiveOutputs,
+    lateness: str = live.DEFAULT_LATENESS,
+) -> DataFrame:
+    """Run the per-minute totals in update mode: every micro-batch appends the windows
+    it changed, tagged with its batch id (a replayed batch rewrites its own rows), and
+    reading keeps each window's latest values.  Unlike append mode, windows still open
+    at the end of a drained run are already in the output."""
+    totals = live.minute_vehicle_totals(readings_archive, lateness)
+    updates = outputs.output("minute_vehicle_totals_updates")
+
+    def append_updates(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id")
+
+    run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
+                     foreach_batch=append_updates, output_mode="update"))
+    log_schema = T.StructType(totals.schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(log_schema).parquet(updates)
+    values = [c for c in totals.columns if c not in WINDOW_KEY]
+    return latest_window_values(log, WINDOW_KEY, values).select(*totals.columns)

@@ -222,3 +222,19 @@ def test_restart_resumes_without_loss_or_repeats(spark, workdir):
     expected = live.live_sensor_status(batch, batch).collect()
     assert first <= len(expected)
     assert_same_rows(got.collect(), expected, "restart")
+
+
+def test_update_mode_totals_need_no_end_marker(spark, workdir):
+    from roadflow.streaming import jobs as live_jobs
+
+    folder = f"{workdir}/archive_updates"
+    rows = sorted(T.archive(spark, tables("sf0.1")).collect(), key=lambda r: (r.arrived_at, r.path))
+    for start_at in range(0, len(rows), 50):
+        spark.createDataFrame(rows[start_at:start_at + 50], ARCHIVE).coalesce(1).write.mode(
+            "append").parquet(folder)
+    stream = spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", "1").parquet(folder)
+    got = live_jobs.drain_minute_totals(
+        spark, stream, live_jobs.LiveOutputs(f"{workdir}/out"), lateness="4 hours"
+    )
+    batch = spark.read.schema(ARCHIVE).parquet(folder)
+    assert_same_rows(got.collect(), live.minute_vehicle_totals(batch).collect(), "updates")
