@@ -228,15 +228,7 @@ def poll_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector.poll_failure_summary(T.polls(spark, tables_dir))
 
 
-# Live queries over the archive -------------------------------------------------------------
-# The status and the minute totals drain the archive stream.  The two deviation queries
-# join and then window, which streams allow only in append mode, where a drained run
-# holds back its newest windows; they are evaluated over all archived files instead.
-
-def _archive_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    archive = T.archive(spark, tables_dir)
-    return archive, archive
-
+# Live queries over the archive, each draining the archive stream -------------------------
 
 def live_sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health flags with lane and position: drains the archive stream into an output."""
@@ -246,15 +238,21 @@ def live_sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_traffic_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute deviation from the whole profile, over all archived files."""
-    profile = traffic_profile(spark, tables_dir)
-    return live.live_traffic_deviation(*_archive_feeds(spark, tables_dir), profile)
+    """Per-minute deviation from the whole profile: drains the archive stream."""
+    return _drain_deviation(spark, tables_dir, "live_traffic_deviation", by_slot=False)
 
 
 def live_deviation_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute deviation from the same weekday-hour profile slot."""
-    profile = traffic_profile(spark, tables_dir)
-    return live.live_deviation_by_slot(*_archive_feeds(spark, tables_dir), profile)
+    """Per-minute deviation from the same weekday-hour profile slot: drains the stream."""
+    return _drain_deviation(spark, tables_dir, "live_deviation_by_slot", by_slot=True)
+
+
+def _drain_deviation(spark: SparkSession, tables_dir: str, name: str, by_slot: bool) -> DataFrame:
+    stream = T.stream_table(spark, tables_dir, "archive_files")
+    outputs = live_jobs.LiveOutputs(_lake(spark, name))
+    return live_jobs.drain_deviation(
+        spark, stream, stream, traffic_profile(spark, tables_dir), outputs, name, by_slot
+    )
 
 
 def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.operators.merges import replace_partitions
+from roadflow.operators.merges import read_or_empty, replace_partitions
 from roadflow.plans import serving
 from roadflow.streaming import live
 from roadflow.streaming.runner import run_to_end, start
@@ -132,3 +132,39 @@ def drain_minute_totals(
     log = spark.read.schema(log_schema).parquet(updates)
     values = [c for c in totals.columns if c not in WINDOW_KEY]
     return latest_window_values(log, WINDOW_KEY, values).select(*totals.columns)
+
+
+def drain_deviation(
+    spark: SparkSession,
+    readings_archive: DataFrame,
+    descriptions_archive: DataFrame,
+    profile: DataFrame,
+    outputs: LiveOutputs,
+    name: str = "traffic_status",
+    by_slot: bool = False,
+    lateness: str = live.DEFAULT_LATENESS,
+) -> DataFrame:
+    """Drain pending files through the live deviation and return its rows.
+
+    The stream-stream join emits each matched pair once (append mode, join state
+    bounded by the watermark).  Each micro-batch appends the sums and counts of its
+    pairs per window group, tagged with its batch id, so a replayed batch rewrites
+    its own partials; reading adds the partials up.  Windows still open at the end
+    of a drained run are therefore already in the result.
+    """
+    matched = live.matched_classes(
+        readings_archive, descriptions_archive, profile, lateness, by_slot=by_slot
+    )
+    pairs = live.deviation_pairs(matched)
+    partials_path = outputs.output(f"{name}_partials")
+
+    def append_partials(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(
+            live.deviation_partials(batch).withColumn("batch_id", F.lit(batch_id)),
+            partials_path, "batch_id",
+        )
+
+    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials))
+    schema = live.deviation_partials(pairs).schema
+    partials = read_or_empty(spark, partials_path, schema)
+    return live.deviation_from_partials(partials)

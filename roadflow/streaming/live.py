@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions import documents as D
-from roadflow.functions.time import parse_iso, utc_hour, utc_weekday
+from roadflow.functions.time import (
+    MICROS_PER_MINUTE, parse_iso, shift_seconds, utc_hour, utc_truncate, utc_weekday,
+)
 from roadflow.functions.values import decimal_number, whole_number
 from roadflow.operators.aggregates import keys_present
 from roadflow.operators.joins import interval_join
@@ -164,18 +166,37 @@ def _deviation(joined: DataFrame) -> DataFrame:
     )
 
 
+def matched_classes(
+    readings_archive: DataFrame, descriptions_archive: DataFrame, profile: DataFrame,
+    lateness: str = DEFAULT_LATENESS, by_slot: bool = False,
+) -> DataFrame:
+    """Vehicle-class elements joined to their sensor's profile and to every description
+    stamped 0 to 2 minutes later.
+
+    ``avg_weekly`` is the mean of all the sensor's profile rows, or with ``by_slot``
+    the profile row of the same weekday and hour of publication (UTC); elements
+    without one drop out.
+    """
+    classes = reading_classes(readings_archive, lateness).withColumn(
+        "vehicles", decimal_number("count_text")
+    )
+    if by_slot:
+        slots = profile.select(*KEY, "week_day", "hour", F.col("avg_vehicles").alias("avg_weekly"))
+        with_profile = classes.withColumns({
+            "week_day": utc_weekday("last_update"), "hour": utc_hour("last_update"),
+        }).join(slots, [*KEY, "week_day", "hour"]).drop("week_day", "hour")
+    else:
+        with_profile = classes.join(profile_per_sensor(profile), KEY)
+    return match_descriptions(with_profile, description_sensors(descriptions_archive, lateness))
+
+
 def live_traffic_deviation(
     readings_archive: DataFrame, descriptions_archive: DataFrame, profile: DataFrame,
     lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Per minute and sensor: mean class count against the mean of the sensor's
     whole weekday-hour profile (a static side input)."""
-    classes = reading_classes(readings_archive, lateness).withColumn(
-        "vehicles", decimal_number("count_text")
-    )
-    with_profile = classes.join(profile_per_sensor(profile), KEY)
-    matched = match_descriptions(with_profile, description_sensors(descriptions_archive, lateness))
-    return _deviation(matched)
+    return _deviation(matched_classes(readings_archive, descriptions_archive, profile, lateness))
 
 
 def live_deviation_by_slot(
@@ -184,15 +205,50 @@ def live_deviation_by_slot(
 ) -> DataFrame:
     """Like :func:`live_traffic_deviation`, against only the profile row of the same
     weekday and hour of publication (UTC); readings without one drop out."""
-    classes = reading_classes(readings_archive, lateness).withColumns({
-        "vehicles": decimal_number("count_text"),
-        "week_day": utc_weekday("last_update"),
-        "hour": utc_hour("last_update"),
-    })
-    slots = profile.select(*KEY, "week_day", "hour", F.col("avg_vehicles").alias("avg_weekly"))
-    with_profile = classes.join(slots, [*KEY, "week_day", "hour"]).drop("week_day", "hour")
-    matched = match_descriptions(with_profile, description_sensors(descriptions_archive, lateness))
-    return _deviation(matched)
+    return _deviation(
+        matched_classes(readings_archive, descriptions_archive, profile, lateness, by_slot=True)
+    )
+
+
+DEVIATION_GROUP = [
+    "window_start", "window_end", "descriptive_id", "sensor_id", "lane_ref", "longitude",
+    "latitude", "hour",
+]
+
+
+def deviation_pairs(matched: DataFrame) -> DataFrame:
+    """Matched rows reduced to their one-minute window group, the count and the profile
+    mean: the input of partial aggregation per micro-batch."""
+    start = utc_truncate("reading_time", MICROS_PER_MINUTE)
+    return matched.where(
+        keys_present(KEY) & F.col("lane_ref").isNotNull() & F.col("longitude").isNotNull()
+        & F.col("latitude").isNotNull()
+    ).select(
+        start.alias("window_start"),
+        shift_seconds(start, 60).alias("window_end"),
+        "descriptive_id", "sensor_id", "lane_ref", "longitude", "latitude",
+        utc_hour("last_update").alias("hour"), "vehicles", "avg_weekly",
+    )
+
+
+def deviation_partials(pairs: DataFrame) -> DataFrame:
+    """Sums and counts per window group; partials of any split combine by addition."""
+    return pairs.groupBy(*DEVIATION_GROUP).agg(
+        F.sum("vehicles").alias("vehicles_sum"), F.count("vehicles").alias("vehicles_n"),
+        F.sum("avg_weekly").alias("weekly_sum"), F.count("avg_weekly").alias("weekly_n"),
+    )
+
+
+def deviation_from_partials(partials: DataFrame) -> DataFrame:
+    """The deviation rows from partial sums and counts (of one or many micro-batches)."""
+    total = F.sum("vehicles_sum") / F.sum("vehicles_n")
+    weekly = F.sum("weekly_sum") / F.sum("weekly_n")
+    return partials.groupBy(*DEVIATION_GROUP).agg(
+        total.alias("total_vehicles"), weekly.alias("avg_weekly")
+    ).select(
+        *DEVIATION_COLUMNS[:-1],
+        (F.col("total_vehicles") - F.col("avg_weekly")).alias("traffic_status"),
+    )
 
 
 def minute_vehicle_totals(readings_archive: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:

@@ -238,3 +238,27 @@ def test_update_mode_totals_need_no_end_marker(spark, workdir):
     )
     batch = spark.read.schema(ARCHIVE).parquet(folder)
     assert_same_rows(got.collect(), live.minute_vehicle_totals(batch).collect(), "updates")
+
+
+@pytest.mark.parametrize("by_slot", [False, True])
+def test_drained_deviation_equals_batch_over_many_batches(spark, workdir, by_slot):
+    from roadflow.streaming import jobs as live_jobs
+
+    folder = f"{workdir}/archive_deviation"
+    rows = sorted(T.archive(spark, tables("sf0.1")).collect(), key=lambda r: (r.arrived_at, r.path))
+    for start_at in range(0, len(rows), 50):
+        spark.createDataFrame(rows[start_at:start_at + 50], ARCHIVE).coalesce(1).write.mode(
+            "append").parquet(folder)
+    profile = jobs.traffic_profile(spark, tables("sf0.1"))
+
+    def stream():
+        return spark.readStream.schema(ARCHIVE).option("maxFilesPerTrigger", "1").parquet(folder)
+
+    got = live_jobs.drain_deviation(spark, stream(), stream(), profile,
+                                    live_jobs.LiveOutputs(f"{workdir}/out"), "dev", by_slot,
+                                    lateness="4 hours")
+    batch = spark.read.schema(ARCHIVE).parquet(folder)
+    make = live.live_deviation_by_slot if by_slot else live.live_traffic_deviation
+    expected = make(batch, batch, profile).collect()
+    assert expected
+    assert_same_rows(got.collect(), expected, "drained deviation")
