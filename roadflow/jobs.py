@@ -250,9 +250,8 @@ def live_deviation_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _drain_deviation(spark: SparkSession, tables_dir: str, name: str, by_slot: bool) -> DataFrame:
     stream = T.stream_table(spark, tables_dir, "archive_files")
     outputs = live_jobs.LiveOutputs(_lake(spark, name))
-    return live_jobs.drain_deviation(
-        spark, stream, stream, traffic_profile(spark, tables_dir), outputs, name, by_slot
-    )
+    profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
+    return live_jobs.drain_deviation(spark, stream, stream, profile, outputs, name, by_slot)
 
 
 def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,9 +364,8 @@ def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both live queries as one job over the archive stream; rows per output."""
     archive = T.stream_table(spark, tables_dir, "archive_files")
     outputs = live_jobs.LiveOutputs(_lake(spark, "run_live_queries"))
-    return live_jobs.run_live_queries(
-        spark, archive, archive, traffic_profile(spark, tables_dir), outputs
-    )
+    profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
+    return live_jobs.run_live_queries(spark, archive, archive, profile, outputs)
 
 
 def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:

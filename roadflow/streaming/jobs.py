@@ -27,6 +27,18 @@ class LiveOutputs:
         return f"{self.root}/_checkpoints/live_{name}"
 
 
+def side_input(spark: SparkSession, profile: DataFrame, outputs: LiveOutputs) -> DataFrame:
+    """The profile written once under the outputs' folder and read back.
+
+    A stream-static join evaluates its static side in every micro-batch; reading a
+    written table there costs a small scan, where the plan that computes the profile
+    would aggregate all staged readings each time.
+    """
+    path = outputs.output("profile_side_input")
+    profile.write.mode("overwrite").parquet(path)
+    return spark.read.schema(profile.schema).parquet(path)
+
+
 def start_live_queries(
     spark: SparkSession,
     readings_archive: DataFrame,
@@ -40,6 +52,9 @@ def start_live_queries(
     """Start ``sensor_status`` and ``traffic_status`` over shared archive streams,
     each with its own query name, checkpoint and output folder.
 
+    ``profile`` is re-read in every micro-batch, so pass a stored table (the curated
+    profile, or :func:`side_input`), not a plan that computes it.
+
     With ``validate`` rows that do not fit the serving schema are dropped and
     counted per micro-batch (see ``recentProgress`` observed metrics).
     """
