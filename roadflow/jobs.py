@@ -24,7 +24,7 @@ from roadflow.schemas import (
 )
 from roadflow.session import scratch_dir
 from roadflow.sources import tables as T
-from roadflow.streaming import ingest as I, jobs as live_jobs, live, refresh as R
+from roadflow.streaming import ingest as I, jobs as live_jobs, refresh as R
 from roadflow.streaming.collect import collect_snapshots
 from roadflow.streaming.pipeline import refresh_all as run_refresh_all
 from roadflow.streaming.runner import run_to_end
