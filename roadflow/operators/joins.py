@@ -38,34 +38,34 @@ def interval_join(
     """Pairs with equal keys whose ``right_time - left_time`` lies in
     ``[lower_seconds, upper_seconds]`` (inclusive, elapsed time).
 
-    ``left_time`` and ``right_time`` must have different names.  On batch data the
-    time range becomes part of the equi-join key: each right row is copied to the
-    few left time buckets it can reach, so a busy sensor is spread over many join
-    partitions and no pair outside the range is ever formed.  On streams the plain
-    range predicate is used, which lets the watermarks evict join state.
+    ``left_time`` and ``right_time`` must have different names.  The time range
+    becomes part of the equi-join key: each right row is copied to the few left time
+    buckets it can reach, so a busy sensor is spread over many join partitions and
+    no pair outside the range is ever formed.  On streams the range predicate on
+    the two event times stays in the condition, so watermarks evict join state.
     """
     lo = F.lit(lower_seconds * MICROS_PER_SECOND)
     hi = F.lit(upper_seconds * MICROS_PER_SECOND)
-    l_us = epoch_micros(F.col(left_time))
-    r_us = epoch_micros(F.col(right_time))
-    if left.isStreaming or right.isStreaming:
-        cond = [left[k] == right[k] for k in keys]
-        cond.append(right[right_time] >= left[left_time] + F.expr(f"INTERVAL {lower_seconds} SECONDS"))
-        cond.append(right[right_time] <= left[left_time] + F.expr(f"INTERVAL {upper_seconds} SECONDS"))
-        joined = left.join(right, cond, "inner")
-        return joined.select(
-            *[left[k].alias(k) for k in keys],
-            *[left[c] for c in left.columns if c not in keys],
-            *[right[c] for c in right.columns if c not in keys],
-        )
     width = F.lit(bucket_seconds * MICROS_PER_SECOND)
-    l_bucket = F.floor(l_us / width)
+    l_bucket = F.floor(epoch_micros(F.col(left_time)) / width)
+    r_us = epoch_micros(F.col(right_time))
     first = F.floor((r_us - hi) / width)
     last = F.floor((r_us - lo) / width)
     left_b = left.where(F.col(left_time).isNotNull()).withColumn("_bucket", l_bucket)
     right_b = right.where(F.col(right_time).isNotNull()).withColumn(
         "_bucket", F.explode(F.sequence(first, last))
     )
+    if left.isStreaming or right.isStreaming:
+        # The range predicate on the two event times lets watermarks evict join state.
+        cond = [left_b[k] == right_b[k] for k in [*keys, "_bucket"]]
+        cond.append(right_b[right_time] >= left_b[left_time] + F.expr(f"INTERVAL {lower_seconds} SECONDS"))
+        cond.append(right_b[right_time] <= left_b[left_time] + F.expr(f"INTERVAL {upper_seconds} SECONDS"))
+        joined = left_b.join(right_b, cond, "inner")
+        return joined.select(
+            *[left_b[k].alias(k) for k in keys],
+            *[left_b[c] for c in left.columns if c not in keys],
+            *[right_b[c] for c in right.columns if c not in keys],
+        )
     joined = left_b.join(right_b, list(keys) + ["_bucket"], "inner")
     delta = epoch_micros(F.col(right_time)) - epoch_micros(F.col(left_time))
     return joined.where((delta >= lo) & (delta <= hi)).drop("_bucket")
