@@ -15,7 +15,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadflow.functions.time import utc_literal
 from roadflow.operators.aggregates import keys_present
 from roadflow.operators.merges import merge_insert_new, merge_upsert, read_or_empty
 from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, serving
@@ -194,8 +196,13 @@ def quarantined_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_new_files(spark: SparkSession, tables_dir: str, cutoff: str = SCAN_CUTOFF) -> DataFrame:
-    """Files a second discovery run returns after a first run up to ``cutoff``."""
-    return ingest.scan_after(T.archive(spark, tables_dir), cutoff)
+    """Files a second discovery run returns after a first run over arrivals up to
+    ``cutoff``; both runs share one seen-files table."""
+    archive = T.archive(spark, tables_dir)
+    seen = f"{_lake(spark, 'scan_new_files')}/seen_files"
+    bound = utc_literal(cutoff)
+    I.discover_new_files(spark, archive.where(F.col("arrived_at") <= bound), seen)
+    return I.discover_new_files(spark, archive.where(F.col("arrived_at") > bound), seen)
 
 
 def adjust_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

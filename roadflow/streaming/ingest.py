@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions import documents as D
 from roadflow.operators.aggregates import keys_present
-from roadflow.operators.merges import merge_insert_new, read_or_empty, replace_partitions
-from roadflow.plans.ingest import flatten_descriptions, flatten_readings, landing_rows
+from roadflow.operators.merges import (
+    cut_lineage, merge_insert_new, read_or_empty, replace_partitions,
+)
+from roadflow.plans.ingest import flatten_descriptions, flatten_readings, landing_rows, new_files
 from roadflow.schemas import (
     DESCRIPTIONS_KEY, LANDING, READINGS_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
 )
@@ -146,3 +149,23 @@ def landed(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 def staged(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return read_or_empty(spark, tables.staging, STAGED_SCHEMA[tables.feed])
+
+
+def discover_new_files(spark: SparkSession, archive: DataFrame, seen_path: str) -> DataFrame:
+    """Files of ``archive`` whose path no earlier run has seen, each once with its
+    earliest arrival; their paths are then recorded in the seen-files table.
+
+    The seen-files table (one row per path) is what lets a later run, or a run after
+    a stop, skip what was already handed out.  The returned rows are saved before
+    the table is updated, so they do not change when it does.
+    """
+    seen = read_or_empty(spark, seen_path, SEEN_FILES)
+    fresh = cut_lineage(new_files(archive, seen))
+    merge_insert_new(spark, fresh.select("path", "arrived_at"), seen_path, ["path"])
+    return fresh
+
+
+SEEN_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])

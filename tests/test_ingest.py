@@ -323,3 +323,18 @@ def test_upsert_copies_in_batches_equals_one_shot(spark, workdir):
     assert sorted(got.select(*key_time).collect()) == sorted(one_shot.select(*key_time).collect())
     newest = descriptions.groupBy(*SENSOR_KEY).agg(F.max("load_date").alias("load_date"))
     assert sorted(newest.collect()) == sorted(got.select(*SENSOR_KEY, "load_date").collect())
+
+
+def test_discovery_remembers_seen_paths_across_runs(spark, workdir):
+    archive = T.archive(spark, tables("odd"))
+    seen = f"{workdir}/seen"
+    first = I.discover_new_files(spark, archive, seen).collect()
+    assert len(first) == archive.select("path").distinct().count()
+    assert I.discover_new_files(spark, archive, seen).count() == 0
+    t = dt.datetime(2030, 1, 1, tzinfo=UTC)
+    # A made-up re-delivery of a known path and one new file.
+    later = spark.createDataFrame(
+        [(first[0].path, t, "{}"), ("raw/readings/x/readings_203001010000.json.gz", t, "{}")], ARCHIVE
+    )
+    assert [r.path for r in I.discover_new_files(spark, later, seen).collect()] == [
+        "raw/readings/x/readings_203001010000.json.gz"]
