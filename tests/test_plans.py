@@ -55,3 +55,20 @@ def test_interval_join_is_an_equi_join_on_time_buckets(spark):
     plan = plan_text(jobs.reading_description_interval_join(spark, tables("sf0.01")))
     assert "_bucket" in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_merge_reads_only_touched_partitions(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators import merges
+    from roadflow.schemas import READINGS_KEY, STAGED_READINGS
+    from roadflow.sources import tables as T
+
+    readings = T.readings(spark, tables("sf0.01"))
+    target = f"{workdir}/staged"
+    merges.merge_insert_new(spark, readings, target, READINGS_KEY, partition_by="hour_key")
+    batch = readings.where(F.col("hour_key") == "2026030812")
+    existing = merges._existing(spark, target, STAGED_READINGS, "hour_key", batch)
+    plan = plan_text(existing)
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert filters and "2026030812" in filters[0]
