@@ -14,6 +14,15 @@ from roadflow.streaming import live
 from roadflow.streaming.runner import run_to_end, start
 
 
+def state_width(spark: SparkSession) -> int:
+    """State partitions for a new live query: one per core the application holds.
+
+    State is keyed by sensor and minute, so this spreads it evenly; the checkpoint
+    keeps the number for the life of the query.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class LiveOutputs:
     """Folders of the two live outputs and their checkpoints."""
@@ -66,7 +75,8 @@ def start_live_queries(
             deviation, serving.TRAFFIC_DEVIATION_SINK, "traffic_status"
         )
     return {
-        name: start(df, name, outputs.checkpoint(name), path=outputs.output(name), drain=drain)
+        name: start(df, name, outputs.checkpoint(name), path=outputs.output(name), drain=drain,
+                    state_partitions=state_width(spark))
         for name, df in (("sensor_status", status), ("traffic_status", deviation))
     }
 
@@ -109,7 +119,7 @@ def drain_sensor_status(
     in, so a drained run leaves nothing behind in state."""
     status = live.live_sensor_status(readings_archive, descriptions_archive, lateness)
     run_to_end(start(status, "sensor_status", outputs.checkpoint("sensor_status"),
-                     path=outputs.output("sensor_status")))
+                     path=outputs.output("sensor_status"), state_partitions=state_width(spark)))
     return spark.read.schema(status.schema).parquet(outputs.output("sensor_status"))
 
 
@@ -142,7 +152,8 @@ def drain_minute_totals(
         replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id")
 
     run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
-                     foreach_batch=append_updates, output_mode="update"))
+                     foreach_batch=append_updates, output_mode="update",
+                     state_partitions=state_width(spark)))
     log_schema = T.StructType(totals.schema.fields + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(log_schema).parquet(updates)
     values = [c for c in totals.columns if c not in WINDOW_KEY]
@@ -179,7 +190,8 @@ def drain_deviation(
             partials_path, "batch_id",
         )
 
-    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials))
+    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials,
+                     state_partitions=state_width(spark)))
     schema = live.deviation_partials(pairs).schema
     partials = read_or_empty(spark, partials_path, schema)
     return live.deviation_from_partials(partials)

@@ -19,13 +19,30 @@ def start(
     drain: bool = True,
     interval: str = "1 minute",
     partition_by: list[str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` as query ``name`` resuming from ``checkpoint``.
 
     With ``drain`` the query processes everything pending and stops
     (``availableNow``); otherwise it keeps running with a trigger every ``interval``.
     Output goes to ``foreach_batch`` or, when ``path`` is given, to Parquet files there.
+
+    ``state_partitions`` sets the shuffle width of the query's stateful operators when
+    it first starts (the checkpoint keeps it from then on); by default the session's
+    ``spark.sql.shuffle.partitions`` applies.
     """
+    if state_partitions:
+        session = stream.sparkSession
+        previous = session.conf.get("spark.sql.shuffle.partitions")
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            return start(
+                stream, name, checkpoint, foreach_batch=foreach_batch, path=path,
+                output_mode=output_mode, drain=drain, interval=interval,
+                partition_by=partition_by,
+            )
+        finally:
+            session.conf.set("spark.sql.shuffle.partitions", previous)
     writer = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
