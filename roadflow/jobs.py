@@ -69,6 +69,11 @@ def audience_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.audience_by_road(*_rd(spark, tables_dir))
 
 
+def audience_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated people per road, lane and hour."""
+    return curated.audience_by_lane(*_rd(spark, tables_dir))
+
+
 def audience_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical hourly audience per sensor, weekday and hour."""
     return curated.audience_weekday_profile(*_rd(spark, tables_dir))

@@ -148,6 +148,26 @@ def audience_by_road(readings: DataFrame, descriptions: DataFrame) -> DataFrame:
     )
 
 
+def audience_by_lane(readings: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """People per road, lane and hour, for choosing a placement per direction of travel.
+
+    A sensor's road and lane are those of its newest description (ties: greatest
+    road code, then lane); sensors without a road or lane form null groups.
+    """
+    place = newest_per_key(descriptions, KEY, ("load_date", "road_id", "lane")).select(
+        *KEY, "road_id", "lane"
+    )
+    return (
+        join_dimension(hourly_people(readings), place)
+        .groupBy("road_id", "lane", "hour_key")
+        .agg(F.sum("people_count").alias("people_count"), F.count(F.lit(1)).alias("sensors"))
+        .select(
+            "road_id", "lane", "hour_key", parse_utc("hour_key", "yyyyMMddHH").alias("date"),
+            "people_count", "sensors",
+        )
+    )
+
+
 def audience_weekday_profile(readings: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Typical hourly audience per sensor, weekday and hour, for planning placements."""
     return (

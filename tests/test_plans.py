@@ -19,6 +19,7 @@ BATCH_JOBS = [
     "infer_payload_schema", "xml_snapshot_to_json", "poll_failure_summary",
     "live_sensor_status", "live_traffic_deviation", "live_deviation_by_slot",
     "minute_vehicle_totals_stream", "profile_coverage", "description_match_rate_by_hour",
+    "audience_by_lane",
 ]
 
 
