@@ -15,6 +15,12 @@ newest file time has moved that far past them, and files stamped earlier than th
 watermark are no longer joined or counted.  The default keeps ten minutes, so live
 output lags about eleven minutes; periods with later files are recomputed from the
 staged tables with :func:`roadflow.plans.curated.minute_deviation_batch`.
+
+The windowed queries here suit standing streams.  To drain pending files with
+complete output, :mod:`roadflow.streaming.jobs` combines the pieces below
+differently: the deviation from per-micro-batch partial sums of the matched pairs
+(:func:`deviation_pairs`, :func:`deviation_partials`), the minute totals in update
+mode.
 """
 
 from __future__ import annotations
