@@ -61,6 +61,15 @@ def partitioned_writer(df: DataFrame, partition_by, mode: str, compact: bool = F
     return spread.write.mode(mode).partitionBy(*cols)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None when nothing was written
+    there.  The folder is listed once, for the read itself."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds Parquet data files (a written table)."""
     try:
@@ -137,8 +146,9 @@ def in_partitions(partition_by, values: list[tuple]) -> Column:
     return cond
 
 
-def _existing(spark, target_path, schema, partition_by, batch):
-    target = read_target(spark, target_path, schema)
+def _existing(spark, target_path, schema, partition_by, batch, target=None):
+    if target is None:
+        target = read_target(spark, target_path, schema)
     if partition_by:
         target = target.where(in_partitions(partition_by, touched_partitions(batch, partition_by)))
     return target
@@ -160,13 +170,14 @@ def merge_insert_new(
     """
     batch = set_aside_null_keys(batch, keys, quarantine_path)
     fresh = first_per_key(batch, keys, order)
-    if not table_exists(spark, target_path):
+    target = read_if_exists(spark, target_path, fresh.schema)
+    if target is None:
         partitioned_writer(fresh, partition_by, "append").parquet(target_path)
         return
     # The batch's rows are needed twice (touched partitions, then the write): keep them.
     fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
+        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh, target)
         new_rows = fresh.join(existing.select(*keys), list(keys), "left_anti")
         partitioned_writer(new_rows, partition_by, "append").parquet(target_path)
     finally:
@@ -188,12 +199,13 @@ def merge_upsert(
     partition.  Only touched partitions are read and rewritten.
     """
     fresh = last_per_key(batch.where(keys_present(keys)), keys, order)
-    if not table_exists(spark, target_path):
+    target = read_if_exists(spark, target_path, fresh.schema)
+    if target is None:
         partitioned_writer(fresh, partition_by, "overwrite").parquet(target_path)
         return
     fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh)
+        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh, target)
         kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
         merged = cut_lineage(kept.unionByName(fresh))
     finally:
@@ -221,9 +233,8 @@ def replace_partitions(
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty DataFrame of ``schema`` when none was written."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    table = read_if_exists(spark, path, schema)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def local_path(path: str) -> str | None:
