@@ -39,3 +39,11 @@ def packed(values: np.ndarray, buckets: np.ndarray, count: int) -> list[tuple[in
     order = np.argsort(buckets, kind="stable")
     edges = np.searchsorted(buckets[order], np.arange(count + 1))
     return [(b, values[order[edges[b] : edges[b + 1]]]) for b in range(count) if edges[b] < edges[b + 1]]
+
+
+def pieces(frame: pd.DataFrame, piece_bytes: int = CHUNK_BYTES) -> list[pd.DataFrame]:
+    """Rows of an Arrow batch in runs of about ``piece_bytes`` of text, one long text at least."""
+    sizes = frame["text"].map(lambda text: len(text or "")).to_numpy(np.int64)
+    runs = (np.cumsum(sizes) - sizes) // piece_bytes
+    cuts = np.flatnonzero(runs[1:] != runs[:-1]) + 1
+    return [frame.iloc[a:b] for a, b in zip([0, *cuts], [*cuts, len(frame)], strict=True) if a < b]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import suffix_dedup
+from roadflow.llm import decontamination, ngram_join, suffix_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,21 @@ def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of it stands in passages of the benchmark's items."""
+    found = decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies, by the smallest doc_id in it."""
+    return ngram_join.near_copies(_table(spark, tables_dir, "documents"))

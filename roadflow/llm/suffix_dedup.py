@@ -72,17 +72,29 @@ def _induced(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.nda
 
 
 def _ranked(names: np.ndarray, enough: int) -> np.ndarray:
-    """Rank of each suffix of a sequence of names, told apart by ``enough`` names at least."""
-    reach = 1
-    while reach < enough and len(names) and names.max() < len(names) - 1:
-        after = np.zeros(len(names), np.int64)
-        after[:-reach] = names[reach:] + 1
-        pairs = names * (len(names) + 1) + after
-        order = np.argsort(pairs, kind="stable")
-        new = np.empty(len(names), np.int64)
-        new[order] = np.concatenate(([0], np.cumsum(pairs[order][1:] != pairs[order][:-1])))
-        names, reach = new, 2 * reach
-    return names
+    """Rank of each suffix of a sequence of names, told apart by ``enough`` names at least.
+
+    Each level ranks pairs of the spans before it; ranks that are settled take no part.
+    """
+    order = np.argsort(names)
+    heads = np.concatenate(([True], names[order][1:] != names[order][:-1]))
+    ranks = np.empty(len(names), np.int64)
+    ranks[order] = np.flatnonzero(heads)[np.cumsum(heads) - 1]
+    alone = heads & np.append(heads[1:], True)
+    open_, reach = order[~alone], 1
+    while reach < enough and len(open_):
+        after = np.zeros(len(open_), np.int64)
+        inside = open_ + reach < len(names)
+        after[inside] = ranks[open_[inside] + reach] + 1
+        order = np.argsort(ranks[open_] * (len(names) + 1) + after)
+        open_, after = open_[order], after[order]
+        old = ranks[open_]
+        groups = np.concatenate(([True], old[1:] != old[:-1]))
+        heads = groups | np.concatenate(([True], after[1:] != after[:-1]))
+        at = np.arange(len(open_))
+        ranks[open_] = old + at[heads][np.cumsum(heads) - 1] - at[groups][np.cumsum(groups) - 1]
+        open_, reach = open_[~(heads & np.append(heads[1:], True))], 2 * reach
+    return ranks
 
 
 def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
@@ -100,14 +112,14 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         order = _induced(text, smaller, seeds)
         is_seed = np.zeros(len(text), bool)
         is_seed[seeds] = True
-        order = np.searchsorted(seeds, order[is_seed[order]])
+        order = (np.cumsum(is_seed) - 1)[order[is_seed[order]]]
         ends = np.append(seeds[1:] + 1, len(text))
         codes = SpanHasher(text).spans(seeds, ends)[order]
         new = codes[1:] != codes[:-1]
         new |= (order[1:] == len(seeds) - 1) | (order[:-1] == len(seeds) - 1)
         names = np.empty(len(seeds), np.int64)
         names[order] = np.concatenate(([0], np.cumsum(new)))
-        seeds = seeds[np.argsort(_ranked(names, len(text) if depth is None else depth // 2 + 1), kind="stable")]
+        seeds = seeds[np.argsort(_ranked(names, len(text) if depth is None else depth // 2 + 1))]
     return _induced(text, smaller, seeds)
 
 
@@ -153,6 +165,20 @@ def _anchored(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return windows[first], np.diff(np.append(first, len(windows))), texts[first], hashes[anchors[first]], hasher
 
 
+def _copied(text: np.ndarray, counts: np.ndarray, ids: np.ndarray, width: int) -> np.ndarray:
+    """For each stretch, a bit for each of its windows that a stretch of a smaller id also holds."""
+    starts = np.cumsum(counts + width - 1) - (counts + width - 1)
+    windows, stretch = ranges(starts, counts), np.repeat(np.arange(len(counts)), counts)
+    owner = np.full(len(text), np.iinfo(np.int64).max)
+    owner[windows] = ids[stretch]
+    order = suffix_array(text, width)
+    heads = np.flatnonzero(~equal_to_previous(text, order, width))
+    least = np.empty(len(text), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.append(heads, len(order))))
+    bits = np.where(least[windows] < ids[stretch], np.uint32(1) << (windows - starts[stretch]).astype(np.uint32), np.uint32(0))
+    return np.bitwise_or.reduceat(bits, np.cumsum(counts) - counts)
+
+
 def _bytes(values: np.ndarray, kind: type) -> bytes:
     return values.astype(kind).tobytes()
 
@@ -216,18 +242,17 @@ def repeated_windows(documents: DataFrame, chunks: int, width: int = WIDTH) -> D
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         text, counts = _joined(rows["text"], np.uint8), _joined(rows["counts"], np.uint8).astype(np.int64)
         ids = _joined(rows["ids"], np.int64)
-        starts = np.cumsum(counts + width - 1) - (counts + width - 1)
-        owner = np.full(len(text), np.iinfo(np.int64).max)
-        windows, stretch = ranges(starts, counts), np.repeat(np.arange(len(counts)), counts)
-        owner[windows] = ids[stretch]
-        masks = np.zeros(len(counts), np.uint32)
+        masks = ((np.uint64(1) << counts.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)
         if len(text):
-            order = suffix_array(text, width)
-            heads = np.flatnonzero(~equal_to_previous(text, order, width))
-            least = np.empty(len(text), np.int64)
-            least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.append(heads, len(order))))
-            bits = np.where(least[windows] < ids[stretch], np.uint32(1) << (windows - starts[stretch]).astype(np.uint32), np.uint32(0))
-            masks = np.bitwise_or.reduceat(bits, np.cumsum(counts) - counts).astype(np.uint32)
+            # Of equal stretches one is compared, as the earliest document's; the later ones go whole.
+            starts = np.cumsum(counts + width - 1) - (counts + width - 1)
+            codes = SpanHasher(text).spans(starts, starts + counts + width - 1)
+            order = np.lexsort((ids, codes))
+            heads = np.concatenate(([True], codes[order][1:] != codes[order][:-1]))
+            kept, same = order[heads], np.cumsum(heads) - 1
+            found = _copied(text[ranges(starts[kept], counts[kept] + width - 1)], counts[kept], ids[kept], width)
+            first = ids[order] == ids[kept][same]
+            masks[order[first]] = found[same[first]]
         result, at = [], 0
         for row in rows.itertuples():
             size = len(row.counts)
