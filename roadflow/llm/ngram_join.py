@@ -22,10 +22,8 @@ from roadflow.llm.components import connected
 from roadflow.session import scratch_dir
 
 SPACE = (0x20, *range(0x09, 0x0E))
-#: Ranges of shingle hashes whose sizes bound an overlap (the suffix filter).
-PARTS = 8
-#: Comparisons with one central document per shingle before the remaining pairs are compared.
-PIVOT_ROUNDS = 2
+#: 64-bit words of a set's parity sketch, by which the suffix filter bounds differences.
+SKETCH = 4
 
 
 def shingle_sets(texts: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,16 +92,17 @@ def _profiles(documents: DataFrame, width: int, percent: int, chunks: int) -> Da
             if alone < prefix:
                 shared = np.flatnonzero(often)
                 row[3] = own[shared[np.lexsort((own[shared], often[shared]))[: prefix - alone]]].view(np.int64)
-                row[5] = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=PARTS)
+                odd = np.bincount((own % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+                row[5] = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 row[6] = own.view(np.int64)
             result.append(row)
-        return pd.DataFrame(result, columns=["doc_id", "n_shingles", "digest", "prefix", "alone", "parts", "shingles"])
+        return pd.DataFrame(result, columns=["doc_id", "n_shingles", "digest", "prefix", "alone", "sketch", "shingles"])
 
     texts = dealt(documents, chunks).groupBy("chunk")
     counts = texts.applyInPandas(counted, "bucket int, chunk int, cells binary").groupBy("bucket")
     replies = counts.applyInPandas(frequent, "chunk int, bucket int, cells binary, steps binary").groupBy("chunk")
     return texts.cogroup(replies).applyInPandas(
-        profiled, "doc_id long, n_shingles long, digest binary, prefix array<long>, alone long, parts array<int>, shingles array<long>"
+        profiled, "doc_id long, n_shingles long, digest binary, prefix array<long>, alone long, sketch array<long>, shingles array<long>"
     )
 
 
@@ -113,22 +112,24 @@ def _needed(size: Column, other: Column, percent: int) -> Column:
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters for two documents that meet at a shingle of their prefixes."""
+    """Length, positional and suffix filters for two documents that meet at a shingle of their prefixes.
+
+    The sets' parity sketches differ in no more bits than the sets do in shingles.
+    """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    needed = _needed(n, m, percent)
     left = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (left + before >= _needed(n, m, percent))
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (left + before >= needed) & (apart <= n + m - 2 * needed)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("parts").alias("p"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("parts").alias("q"), F.col("shingles").alias("y"))
-    both = pairs.join(one, "a").join(two, "b")
-    n, m = F.size("x"), F.size("y")
-    bound = F.aggregate(F.zip_with("p", "q", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    common = F.when(bound >= _needed(n, m, percent), F.size(F.array_intersect("x", "y"))).otherwise(0)
-    return both.where(100 * common >= percent * (n + m - common)).select("a", "b")
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    common = F.size(F.array_intersect("x", "y"))
+    return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
 def near_copies(documents: DataFrame, width: int = 4, percent: int = 85, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -147,26 +148,25 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85, chunk_b
     classes = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = profiles.where("n_shingles > 0").select("doc_id", "digest").join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     sets = profiles.where("prefix is not null").join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    met = sets.select("doc_id", F.col("n_shingles").alias("n"), "alone", F.posexplode("prefix").alias("at", "token"))
-    met = met.select("token", "doc_id", "n", (F.col("alone") + F.col("at")).alias("place"))
+    met = sets.select("doc_id", F.col("n_shingles").alias("n"), "alone", "sketch", F.posexplode("prefix").alias("at", "token"))
+    met = met.select("token", "doc_id", "n", (F.col("alone") + F.col("at")).alias("place"), "sketch")
     several = met.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
     met.join(several, "token", "left_semi").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
-    links = spark.createDataFrame([], "a long, b long")
-    for turn in range(PIVOT_ROUNDS + 1):
-        groups = connected(links)
-        now = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("token", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("group"))
-        open_ = now.groupBy("token").agg(F.min(F.struct("place", "n", "doc_id", "group")).alias("v"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        if turn < PIVOT_ROUNDS:
-            others = open_.select("token", "v")
-        else:
-            others = now.join(open_.select("token"), "token", "left_semi").select("token", F.struct("place", "n", "doc_id", "group").alias("v"))
-        pairs = now.select("token", F.struct("place", "n", "doc_id", "group").alias("u")).join(others, "token")
-        pairs = pairs.where((F.col("u.group") != F.col("v.group")) & _may_link("u", "v", percent))
+    def compare(now: DataFrame, central: bool) -> DataFrame:
+        """Links between groups that meet at a shingle: with its most central document, or all."""
+        seen = now.select("token", F.struct("place", "n", "doc_id", "group", "sketch").alias("u"))
+        several = seen.groupBy("token").agg(F.min("u").alias("v"), F.min("u.group").alias("low"), F.max("u.group").alias("high")).where("low < high")
+        others = several.select("token", "v") if central else seen.join(several.select("token"), "token", "left_semi").withColumnRenamed("u", "v")
+        pairs = seen.join(others, "token").where((F.col("u.group") != F.col("v.group")) & _may_link("u", "v", percent))
         pairs = pairs.select(F.least("u.doc_id", "v.doc_id").alias("a"), F.greatest("u.doc_id", "v.doc_id").alias("b")).distinct()
-        _links(pairs, sets, percent).write.parquet(f"{folder}/links-{turn}")
-        links = links.union(spark.read.parquet(f"{folder}/links-{turn}"))
+        _links(pairs, sets, percent).write.parquet(f"{folder}/links-{'central' if central else 'other'}")
+        return spark.read.parquet(f"{folder}/links-{'central' if central else 'other'}")
+
+    links = compare(met.withColumn("group", F.col("doc_id")), central=True)
+    groups = connected(links).withColumnRenamed("node", "doc_id")
+    links = links.union(compare(met.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id")), central=False))
 
     # A document id whose rows hold different texts joins their groups.
     groups = connected(links.union(copies))

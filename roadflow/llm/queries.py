@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import decontamination, ngram_join, suffix_dedup
+from roadflow.llm import decontamination, mixing, ngram_join, passage_quality, ring_sharding, suffix_dedup
+
+#: Documents that score less are taken for junk.
+GOOD = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Every fifth document or so, by its id, is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> passage_quality.AttentionModel:
+    """A model of the labelled quality, fitted without the held-out documents."""
+    labels = _table(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").cast("double").alias("label"))
+    return passage_quality.train(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality score, and whether it counts as good."""
+    score = passage_quality.scorer(quality_model(spark, tables_dir))
+    scored = _table(spark, tables_dir, "documents").select("doc_id", _held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
 def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once 50-byte strings of earlier documents are removed."""
     cut = suffix_dedup.remove_repeated_bytes(_table(spark, tables_dir, "documents"))
@@ -40,3 +61,19 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, by the smallest doc_id in it."""
     return ngram_join.near_copies(_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard and a place in it for each document, with equal numbers of rows in all shards."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sizes = documents.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return ring_sharding.assign_shards(sizes, F.col("text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a mixture of all sources by their damped weights."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(documents)
