@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm import decontamination, mixing, ngram_join, passage_quality, ring_sharding, suffix_dedup
+from roadflow.llm import decontamination, mixing, ngram_join, passage_quality, ring_sharding, spot_signatures, suffix_dedup
 
 #: Documents that score less are taken for junk.
 GOOD = 0.3
@@ -77,3 +77,49 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place in a mixture of all sources by their damped weights."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "source")
     return mixing.mix_sources(documents)
+
+
+def _with_next(documents: DataFrame, columns: list[str], run: int = 256) -> DataFrame:
+    """Each document with ``next``, a struct of the columns of the one before it by doc_id; the first gets the last.
+
+    Documents are ordered within short ranges of doc_id; only each range's last one looks
+    further, through a table of the ranges.
+    """
+    rows = documents.withColumn("range", F.floor(F.col("doc_id") / run))
+    order = Window.partitionBy("range").orderBy(F.desc("doc_id"))
+    rows = rows.withColumn("next", F.lead(F.struct(*columns)).over(order))
+    ends = documents.groupBy(F.floor(F.col("doc_id") / run).alias("range")).agg(F.max("doc_id").alias("top"), F.min("doc_id").alias("doc_id"))
+    ends = ends.withColumn("wide", F.floor(F.col("range") / run))
+    follows = F.lead("top").over(Window.partitionBy("wide").orderBy(F.desc("range")))
+    falling = Window.orderBy(F.desc("wide"))
+    wide = ends.groupBy("wide").agg(F.max("top").alias("top"))
+    wide = wide.select("wide", F.coalesce(F.lead("top").over(falling), F.first("top").over(falling)).alias("after"))
+    links = ends.withColumn("follows", follows).join(wide, "wide").select("doc_id", F.coalesce("follows", "after").alias("other"))
+    others = documents.select(F.col("doc_id").alias("other"), F.struct(*columns).alias("further"))
+    links = links.join(others, "other").select("doc_id", "further")
+    return rows.join(links, "doc_id", "left").withColumn("next", F.coalesce("next", "further")).drop("range", "further")
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each text and of an edited form that ends in words of the next document.
+
+    The last third of the characters gives way to the first ones of the next document by
+    falling doc_id; likenesses of the fingerprints show how well they tell an edit from
+    another text.
+    """
+    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = _with_next(documents.withColumn("spots", spot_signatures.signatures(F.col("text"))), ["text", "spots"])
+    n = F.char_length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring(F.col("next.text"), F.lit(1), third))
+    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "spots", F.col("next.spots").alias("next_spots"))
+    rows = rows.withColumn("edited_spots", spot_signatures.signatures(F.col("edited")))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.array_join("spots", "").alias("fingerprint"),
+        F.array_join("edited_spots", "").alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
+        spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+    )
