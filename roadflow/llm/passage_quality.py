@@ -117,8 +117,8 @@ def fit(x: np.ndarray, counts: np.ndarray, labels: np.ndarray, epochs: int = 40,
     return model
 
 
-def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """Fit on (doc_id, text, label 0 or 1), at most ``most`` rows of them, those of least hash of doc_id."""
+def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
+    """Fit on documents with a label (doc_id, label 0 or 1): ``most`` labels at most, those of least hash of doc_id."""
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece in (p for batch in batches for p in pieces(batch)):
@@ -126,8 +126,8 @@ def train(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel
             parts = np.split(x, np.cumsum(counts)[:-1])
             yield pd.DataFrame({"doc_id": piece["doc_id"], "label": piece["label"], "x": [part.tobytes() for part in parts]})
 
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = sample.mapInPandas(encoded, "doc_id long, label double, x binary").toPandas().sort_values("doc_id", kind="stable")
+    sample = labels.where("label is not null").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = documents.select("doc_id", "text").join(sample, "doc_id").mapInPandas(encoded, "doc_id long, label double, x binary").toPandas().sort_values("doc_id", kind="stable")
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, FEATURES)
     return fit(x, rows["x"].map(len).to_numpy(np.int64) // (4 * FEATURES), rows["label"].to_numpy())
 

@@ -23,7 +23,7 @@ def _held_out() -> Column:
 def quality_model(spark: SparkSession, tables_dir: str) -> passage_quality.AttentionModel:
     """A model of the labelled quality, fitted without the held-out documents."""
     labels = _table(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").cast("double").alias("label"))
-    return passage_quality.train(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return passage_quality.train(_table(spark, tables_dir, "documents"), labels)
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ def texts(count, seed):
 
 def test_held_out_accuracy(spark):
     schema = "doc_id long, text string, label double"
-    model = train(spark.createDataFrame([*texts(400, 1), (900, "unlabelled", None)], schema))
+    labelled = spark.createDataFrame([*texts(400, 1), (900, "unlabelled", None)], schema)
+    model = train(labelled.drop("label"), labelled.drop("text"))
     rows = spark.createDataFrame([*texts(150, 2)], schema).withColumn("score", scorer(model)("text")).collect()
     assert sum((r.score >= 0.5) == (r.label == 1) for r in rows) >= 0.95 * len(rows)
 
 
 def test_odd_texts_have_scores(spark):
-    model = train(spark.createDataFrame([*texts(60, 1)], "doc_id long, text string, label double"))
+    labelled = spark.createDataFrame([*texts(60, 1)], "doc_id long, text string, label double")
+    model = train(labelled, labelled)
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "é" * 300_000), (4, "a")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in rows.withColumn("score", scorer(model)("text")).collect()}
     assert all(0 <= s <= 1 for s in scores.values()) and scores[1] == scores[2]
