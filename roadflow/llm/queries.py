@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm import decontamination, mixing, ngram_join, passage_quality, ring_sharding, spot_signatures, suffix_dedup
+from roadflow.llm import decontamination, line_runs, mixing, ngram_join, passage_quality, personal_data, ring_sharding, secret_tagging, spot_signatures, suffix_dedup
 
 #: Documents that score less are taken for junk.
 GOOD = 0.3
@@ -123,3 +123,38 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
     )
+
+
+def _span_list(spans: Column, kinds: tuple[str, ...]) -> Column:
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind and where it stands."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS[:4])],
+        F.sha2(_span_list(F.col("known"), personal_data.KINDS), 256).alias("base_sha256"),
+        _span_list(F.array_sort(F.concat("known", "added")), personal_data.KINDS).alias("spans"),
+    )
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind and where they stand."""
+    documents = _table(spark, tables_dir, "documents")
+    found = secret_tagging.find_secrets(documents, secret_tagging.train(documents))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{name}") for kind, name in enumerate(secret_tagging.KINDS[:3])],
+        F.sha2(_span_list(F.col("known"), secret_tagging.KINDS), 256).alias("base_sha256"),
+        _span_list(F.array_sort(F.concat("known", "added")), secret_tagging.KINDS).alias("spans"),
+    )
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without runs of lines that an earlier one already holds."""
+    return line_runs.remove_repeated_lines(_table(spark, tables_dir, "documents"))
