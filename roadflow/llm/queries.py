@@ -79,25 +79,24 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(documents)
 
 
-def _with_next(documents: DataFrame, columns: list[str], run: int = 256) -> DataFrame:
-    """Each document with ``next``, a struct of the columns of the one before it by doc_id; the first gets the last.
+def _with_next(documents: DataFrame, run: int = 256) -> DataFrame:
+    """Each document with ``next``, the text of the one before it by doc_id; the first gets the last.
 
-    Documents are ordered within short ranges of doc_id; only each range's last one looks
-    further, through a table of the ranges.
+    Documents are ordered within short ranges of doc_id.  The highest one below each range
+    joins it for the comparison, so no more than a range ever meets in a task.
     """
-    rows = documents.withColumn("range", F.floor(F.col("doc_id") / run))
-    order = Window.partitionBy("range").orderBy(F.desc("doc_id"))
-    rows = rows.withColumn("next", F.lead(F.struct(*columns)).over(order))
-    ends = documents.groupBy(F.floor(F.col("doc_id") / run).alias("range")).agg(F.max("doc_id").alias("top"), F.min("doc_id").alias("doc_id"))
-    ends = ends.withColumn("wide", F.floor(F.col("range") / run))
-    follows = F.lead("top").over(Window.partitionBy("wide").orderBy(F.desc("range")))
+    ranges = documents.groupBy(F.floor(F.col("doc_id") / run).alias("range")).agg(F.max("doc_id").alias("top"))
+    ranges = ranges.withColumn("wide", F.floor(F.col("range") / run))
     falling = Window.orderBy(F.desc("wide"))
-    wide = ends.groupBy("wide").agg(F.max("top").alias("top"))
+    wide = ranges.groupBy("wide").agg(F.max("top").alias("top"))
     wide = wide.select("wide", F.coalesce(F.lead("top").over(falling), F.first("top").over(falling)).alias("after"))
-    links = ends.withColumn("follows", follows).join(wide, "wide").select("doc_id", F.coalesce("follows", "after").alias("other"))
-    others = documents.select(F.col("doc_id").alias("other"), F.struct(*columns).alias("further"))
-    links = links.join(others, "other").select("doc_id", "further")
-    return rows.join(links, "doc_id", "left").withColumn("next", F.coalesce("next", "further")).drop("range", "further")
+    follows = F.lead("top").over(Window.partitionBy("wide").orderBy(F.desc("range")))
+    links = ranges.select("range", "wide", follows.alias("follows")).join(wide, "wide")
+    links = links.select("range", F.coalesce("follows", "after").alias("doc_id"), F.lit(True).alias("added"))
+    rows = documents.withColumn("range", F.floor(F.col("doc_id") / run)).withColumn("added", F.lit(False))
+    rows = rows.unionByName(documents.join(links, "doc_id"))
+    order = Window.partitionBy("range").orderBy("added", F.desc("doc_id"))
+    return rows.withColumn("next", F.lead("text").over(order)).where("not added").drop("range", "added")
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,20 +107,20 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     another text.
     """
     documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _with_next(documents.withColumn("spots", spot_signatures.signatures(F.col("text"))), ["text", "spots"])
     n = F.char_length("text")
     third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring(F.col("next.text"), F.lit(1), third))
-    rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "spots", F.col("next.spots").alias("next_spots"))
-    rows = rows.withColumn("edited_spots", spot_signatures.signatures(F.col("edited")))
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next", F.lit(1), third))
+    rows = _with_next(documents).select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next")
+    spots = [spot_signatures.signatures(F.col(c)).alias(f"{c}_spots") for c in ("text", "edited", "next")]
+    rows = rows.select("doc_id", "n_chars", "edited", *spots)
     return rows.select(
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.array_join("spots", "").alias("fingerprint"),
-        F.array_join("edited_spots", "").alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-        spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+        F.array_join(F.col("text_spots").cast("array<string>"), ",").alias("fingerprint"),
+        F.array_join(F.col("edited_spots").cast("array<string>"), ",").alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("text_spots"), F.col("edited_spots")).alias("near_edited"),
+        spot_signatures.likeness(F.col("text_spots"), F.col("next_spots")).alias("near_next"),
     )
 
 
