@@ -18,15 +18,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-_powers = {BASE: np.ones(1, np.uint64), pow(BASE, -1, 1 << 64): np.ones(1, np.uint64)}
 
 
 def _powers_of(base: int, count: int) -> np.ndarray:
-    if len(_powers[base]) < count:
-        steps = np.full(count, base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:count]
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
 
 
 class Block:

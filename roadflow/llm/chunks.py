@@ -12,7 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+#: Text looked at together where rows need no exchange.
+PIECE_BYTES = 1 << 20
 
 
 def chunk_count(documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
@@ -41,7 +43,7 @@ def packed(values: np.ndarray, buckets: np.ndarray, count: int) -> list[tuple[in
     return [(b, values[order[edges[b] : edges[b + 1]]]) for b in range(count) if edges[b] < edges[b + 1]]
 
 
-def pieces(frame: pd.DataFrame, piece_bytes: int = CHUNK_BYTES) -> list[pd.DataFrame]:
+def pieces(frame: pd.DataFrame, piece_bytes: int = PIECE_BYTES) -> list[pd.DataFrame]:
     """Rows of an Arrow batch in runs of about ``piece_bytes`` of text, one long text at least."""
     sizes = frame["text"].map(lambda text: len(text or "")).to_numpy(np.int64)
     runs = (np.cumsum(sizes) - sizes) // piece_bytes

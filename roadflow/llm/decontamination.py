@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.blocks import Block, ranges
-from roadflow.llm.chunks import CHUNK_BYTES, pieces
+from roadflow.llm.chunks import PIECE_BYTES, pieces
 
 SEPARATORS = (*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
 WINDOW = 13
@@ -33,7 +33,7 @@ def _word_codes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return block.hasher().spans(starts, ends), first
 
 
-def build_index(documents: DataFrame, piece_bytes: int = CHUNK_BYTES) -> DataFrame:
+def build_index(documents: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Postings of every word of every document; each row covers ``doc_ids``.
 
     ``first`` has the position of each document's first word in the row, and one more;

@@ -7,16 +7,18 @@ documents have labels: which passages matter is learned from them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.blocks import Block, ranges
-from roadflow.llm.chunks import pieces
+from roadflow.llm.chunks import PIECE_BYTES, pieces
 
 PASSAGE_BYTES = 768
 #: Labelled documents that a model is fitted on, at most.
@@ -29,7 +31,7 @@ CLASSES[SIGNS] = np.arange(6, 6 + len(SIGNS))
 FEATURES = 6 + len(SIGNS) + 5
 
 
-def encode(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def encode(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of each passage, and the number of passages of each text (one at least)."""
     block = Block(texts)
     sizes = block.ends - block.starts
@@ -138,9 +140,15 @@ def scorer(model: AttentionModel) -> Callable[[str], Column]:
     Null and empty texts count as one passage without characters.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        parts = [model.forward(*encode(piece["text"]))["score"] for piece in pieces(texts.to_frame("text"))]
-        return pd.Series(np.concatenate([*parts, np.empty(0)]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # Only a piece of the batch at a time becomes Python strings.
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        runs = (np.cumsum(sizes) - sizes) // PIECE_BYTES
+        cuts = np.searchsorted(runs, np.unique(runs))
+        parts = [
+            model.forward(*encode(texts.slice(a, b - a).to_pylist()))["score"] for a, b in zip(cuts, [*cuts[1:], len(texts)], strict=True)
+        ]
+        return pa.array(np.concatenate([*parts, np.empty(0)]))
 
     return score
