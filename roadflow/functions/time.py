@@ -76,8 +76,9 @@ def parse_utc(text: Column | str, pattern: str) -> Column:
 
 
 def parse_iso(text: Column | str) -> Column:
-    """ISO-8601 text with an offset (``2026-03-02T19:19:22.38+01:00``); null if unparseable."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 text with date, time and offset (``2026-03-02T19:19:22.38+01:00``); others give null."""
+    complete = _col(text).rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})\s*$")
+    return F.when(complete, _col(text).try_cast("timestamp"))
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # class 1 = 1, class 2 = 5, class 3 = 7, class 4 = 4, class 5 = 50.
 PEOPLE_PER_VEHICLE = {"1": 1, "2": 5, "3": 7, "4": 4, "5": 50}
 
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
 KNOWN_CLASSES = tuple(PEOPLE_PER_VEHICLE)
 
 
@@ -27,10 +29,14 @@ def people(vehicles: Column | str, vehicle_class: Column | str) -> Column:
     return count * people_per_vehicle(vehicle_class)
 
 
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+
+
 def decimal_comma(text: Column | str) -> Column:
     """Number written with a decimal comma (``4,4112000``); null when unparseable."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(F.trim(col), ",", ".").try_cast("double")
+    return _decimal(F.regexp_replace(F.trim(col), ",", "."))
 
 
 def whole_number(text: Column | str) -> Column:
@@ -40,6 +46,6 @@ def whole_number(text: Column | str) -> Column:
 
 
 def decimal_number(text: Column | str) -> Column:
-    """Decimal text with a point (``"64.5"``); junk gives null."""
+    """Decimal text with a point (``"64.5"``); junk, ``NaN`` and ``12d`` give null."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.trim(col).try_cast("double")
+    return _decimal(F.trim(col))

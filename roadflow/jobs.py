@@ -338,7 +338,7 @@ def refresh_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         T.stream_table(spark, tables_dir, "sensor_readings"),
         T.stream_table(spark, tables_dir, "sensor_descriptions"),
-        T.readings(spark, tables_dir),
+        lambda: T.readings(spark, tables_dir),
         R.CuratedTables(_lake(spark, "refresh_hourly_audience")),
     )
 
@@ -349,7 +349,7 @@ def refresh_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         T.stream_table(spark, tables_dir, "sensor_readings"),
         T.stream_table(spark, tables_dir, "sensor_descriptions"),
-        T.readings(spark, tables_dir),
+        lambda: T.readings(spark, tables_dir),
         R.CuratedTables(_lake(spark, "refresh_traffic_profile")),
     )
 

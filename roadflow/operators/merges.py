@@ -66,7 +66,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
     there.  The folder is listed once, for the read itself."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

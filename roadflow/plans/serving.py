@@ -107,33 +107,32 @@ def output_fit_summary(df: DataFrame, sink: SinkSchema, name: str) -> DataFrame:
     )
 
 
-# Serving sinks of the two live outputs: identifiers and lane codes are short codes,
-# positions are decimal-comma text, measures must be present.
+# Columns and types of the two live outputs; a target with narrower columns passes its own.
 SENSOR_STATUS_SINK = SinkSchema((
-    SinkColumn("lane_ref", T.StringType(), False, 8),
-    SinkColumn("longitude", T.StringType(), False, 20),
-    SinkColumn("latitude", T.StringType(), False, 20),
-    SinkColumn("descriptive_id", T.StringType(), False, 16),
-    SinkColumn("sensor_id", T.StringType(), False, 16),
-    SinkColumn("update_time", T.TimestampType(), False),
-    SinkColumn("update_rate", T.StringType(), False, 1),
-    SinkColumn("availability", T.StringType(), False, 1),
-    SinkColumn("failure_status", T.StringType(), False, 1),
-    SinkColumn("data_regularity", T.StringType(), False, 1),
-    SinkColumn("last_update", T.TimestampType(), False),
+    SinkColumn("lane_ref", T.StringType()),
+    SinkColumn("longitude", T.StringType()),
+    SinkColumn("latitude", T.StringType()),
+    SinkColumn("descriptive_id", T.StringType()),
+    SinkColumn("sensor_id", T.StringType()),
+    SinkColumn("update_time", T.TimestampType()),
+    SinkColumn("update_rate", T.StringType()),
+    SinkColumn("availability", T.StringType()),
+    SinkColumn("failure_status", T.StringType()),
+    SinkColumn("data_regularity", T.StringType()),
+    SinkColumn("last_update", T.TimestampType()),
 ))
 TRAFFIC_DEVIATION_SINK = SinkSchema((
-    SinkColumn("window_start", T.TimestampType(), False),
-    SinkColumn("window_end", T.TimestampType(), False),
-    SinkColumn("descriptive_id", T.StringType(), False, 16),
-    SinkColumn("sensor_id", T.StringType(), False, 16),
-    SinkColumn("lane_ref", T.StringType(), False, 8),
-    SinkColumn("longitude", T.StringType(), False, 20),
-    SinkColumn("latitude", T.StringType(), False, 20),
-    SinkColumn("hour", T.IntegerType(), True),
-    SinkColumn("total_vehicles", T.DoubleType(), False),
-    SinkColumn("avg_weekly", T.DoubleType(), False),
-    SinkColumn("traffic_status", T.DoubleType(), False),
+    SinkColumn("window_start", T.TimestampType()),
+    SinkColumn("window_end", T.TimestampType()),
+    SinkColumn("descriptive_id", T.StringType()),
+    SinkColumn("sensor_id", T.StringType()),
+    SinkColumn("lane_ref", T.StringType()),
+    SinkColumn("longitude", T.StringType()),
+    SinkColumn("latitude", T.StringType()),
+    SinkColumn("hour", T.IntegerType()),
+    SinkColumn("total_vehicles", T.DoubleType()),
+    SinkColumn("avg_weekly", T.DoubleType()),
+    SinkColumn("traffic_status", T.DoubleType()),
 ))
 
 

@@ -65,7 +65,7 @@ def set_aside(df: DataFrame, path: str, batch_id: int | None) -> None:
     if batch_id is None:
         df.write.mode("append").parquet(path)
     else:
-        replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+        replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, "batch_id", compact=False)
 
 
 def land_batch(

@@ -149,7 +149,7 @@ def drain_minute_totals(
     updates = outputs.output("minute_vehicle_totals_updates")
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id")
+        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id", compact=False)
 
     run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
                      foreach_batch=append_updates, output_mode="update",
@@ -187,7 +187,7 @@ def drain_deviation(
     def append_partials(batch: DataFrame, batch_id: int) -> None:
         replace_partitions(
             live.deviation_partials(batch).withColumn("batch_id", F.lit(batch_id)),
-            partials_path, "batch_id",
+            partials_path, "batch_id", compact=False,
         )
 
     run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials,

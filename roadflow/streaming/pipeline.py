@@ -45,7 +45,9 @@ def refresh_all(spark: SparkSession, tables_dir: str, lake: str) -> DataFrame:
         ingest.land_and_stage(spark, T.stream_table(spark, tables_dir, "archive_files"), feed_tables)
 
     curated = refresh.CuratedTables(lake)
-    staged_readings = spark.read.schema(STAGED_READINGS).parquet(feeds["readings"].staging)
+    def staged_readings() -> DataFrame:
+        return spark.read.schema(STAGED_READINGS).parquet(feeds["readings"].staging)
+
     audience = refresh.refresh_hourly_audience(
         spark, staged_stream(spark, feeds["readings"]), staged_stream(spark, feeds["descriptions"]),
         staged_readings, curated,

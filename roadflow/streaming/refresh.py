@@ -4,7 +4,7 @@ Each run reads only staged rows added since the previous run (stream checkpoints
 keep the progress) and stops.  Tables kept under the curated root:
 
 * ``audience_positions``, ``profile_positions`` - each sensor's newest description
-  (one row per sensor), one copy per job.
+  (changed rows are appended), one copy per job.
 * ``hourly_people`` - people per sensor and hour before the description join,
   partitioned by ``hour_key``; a late description recovers these hours.
 * ``hourly_audience`` - the published audience, partitioned by ``hour_key``.
@@ -25,6 +25,7 @@ description time) are rebuilt from the stored aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,47 +113,61 @@ def read(spark: SparkSession, tables: CuratedTables, name: str, schema: T.Struct
     return read_or_empty(spark, tables.path(name), schema)
 
 
-def update_positions(
+def stored_positions(spark: SparkSession, tables: CuratedTables, job: str) -> DataFrame:
+    """Each sensor's newest description known to the job.
+
+    The table only grows by changed rows and is never rewritten, so a stopped run can
+    neither lose positions nor, run again, add different ones.
+    """
+    return newest_per_key(read(spark, tables, f"{job}_positions", POSITIONS), KEY, ("load_date", "latitude", "longitude"))
+
+
+def changed_positions(
     spark: SparkSession, batch: DataFrame, tables: CuratedTables, job: str
-) -> DataFrame:
-    """Fold new description rows into the job's ``positions``; return the changed
-    sensors with ``moved`` telling whether latitude or longitude changed (or the
-    sensor is new).  Each job keeps its own copy, so each sees every change."""
-    old = read(spark, tables, f"{job}_positions", POSITIONS)
+) -> tuple[DataFrame, DataFrame]:
+    """Positions after a batch of description rows, and those of them that changed,
+    with ``moved`` telling whether latitude or longitude did (or the sensor is new).
+
+    The caller stores the changed rows last, with :func:`store_positions`: a batch that
+    is repeated after a failure then finds the same changes again.  Each job keeps its
+    own copy, so each sees every change.
+    """
+    old = stored_positions(spark, tables, job)
     rows = batch.where(keys_present(KEY)).select(*POSITIONS.fieldNames())
     merged = newest_per_key(old.unionByName(rows), KEY, ("load_date", "latitude", "longitude"))
     merged = cut_lineage(merged)
     o = old.alias("o")
     m = merged.alias("m")
+    moved = (
+        F.col("o.sensor_id").isNull()
+        | ~F.col("m.latitude").eqNullSafe(F.col("o.latitude"))
+        | ~F.col("m.longitude").eqNullSafe(F.col("o.longitude"))
+    )
     changed = (
         m.join(o, KEY, "left")
-        .where(~F.col("m.load_date").eqNullSafe(F.col("o.load_date"))
-               | ~F.col("m.latitude").eqNullSafe(F.col("o.latitude"))
-               | ~F.col("m.longitude").eqNullSafe(F.col("o.longitude"))
-               | F.col("o.sensor_id").isNull())
-        .select(
-            *KEY,
-            (F.col("o.sensor_id").isNull()
-             | ~F.col("m.latitude").eqNullSafe(F.col("o.latitude"))
-             | ~F.col("m.longitude").eqNullSafe(F.col("o.longitude"))).alias("moved"),
-        )
+        .where(moved | ~F.col("m.load_date").eqNullSafe(F.col("o.load_date")))
+        .select(*KEY, "m.load_date", "m.latitude", "m.longitude", moved.alias("moved"))
     )
-    changed = cut_lineage(changed)
-    merged.write.mode("overwrite").parquet(tables.path(f"{job}_positions"))
-    return changed
+    return merged, cut_lineage(changed)
 
 
-def _positions(spark: SparkSession, tables: CuratedTables, job: str) -> DataFrame:
-    return read(spark, tables, f"{job}_positions", POSITIONS).withColumnRenamed("load_date", "date")
+def store_positions(changed: DataFrame, tables: CuratedTables, job: str) -> None:
+    changed.select(*POSITIONS.fieldNames()).write.mode("append").parquet(tables.path(f"{job}_positions"))
+
+
+def _as_of_now(staged_readings: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    return staged_readings() if callable(staged_readings) else staged_readings
 
 
 # Hourly audience ---------------------------------------------------------------------------
 
-def _rebuild_audience(spark: SparkSession, tables: CuratedTables, hours: list[tuple]) -> None:
+def _rebuild_audience(
+    spark: SparkSession, tables: CuratedTables, hours: list[tuple], positions: DataFrame
+) -> None:
     if not hours:
         return
     people = read(spark, tables, "hourly_people", HOURLY_PEOPLE).where(in_partitions("hour_key", hours))
-    place = _positions(spark, tables, "audience").select(*KEY, "latitude", "longitude")
+    place = positions.select(*KEY, "latitude", "longitude")
     rows = people.join(place, KEY).select(*AUDIENCE.fieldNames())
     replace_partitions(rows, tables.path("hourly_audience"), "hour_key")
 
@@ -166,36 +181,40 @@ def audience_readings_batch(
         return
     fresh = hourly_people(staged_readings.where(in_partitions("hour_key", hours)))
     replace_partitions(fresh.select(*HOURLY_PEOPLE.fieldNames()), tables.path("hourly_people"), "hour_key")
-    _rebuild_audience(spark, tables, hours)
+    _rebuild_audience(spark, tables, hours, stored_positions(spark, tables, "audience"))
 
 
 def audience_descriptions_batch(spark: SparkSession, batch: DataFrame, tables: CuratedTables) -> None:
     """Rewrite the audience hours of sensors whose position changed."""
-    moved = update_positions(spark, batch, tables, "audience").where("moved").select(*KEY)
+    positions, changed = changed_positions(spark, batch, tables, "audience")
+    moved = changed.where("moved").select(*KEY)
     people = read(spark, tables, "hourly_people", HOURLY_PEOPLE)
     hours = touched_partitions(people.join(moved, KEY, "left_semi"), "hour_key")
-    _rebuild_audience(spark, tables, hours)
+    _rebuild_audience(spark, tables, hours, positions)
+    store_positions(changed, tables, "audience")
 
 
 # Traffic profile ---------------------------------------------------------------------------
 
-def _rebuild_profile(spark: SparkSession, tables: CuratedTables, days: list[tuple] | None) -> None:
+def _rebuild_profile(
+    spark: SparkSession, tables: CuratedTables, days: list[tuple] | None, positions: DataFrame
+) -> None:
     """Profile rows of the weekdays ``days`` (all when None) from slot totals and positions."""
     totals = read(spark, tables, "profile_slots", SLOT_TOTALS)
     if days is not None:
         if not days:
             return
         totals = totals.where(in_partitions(WEEKDAY, days))
-    rows = totals.join(_positions(spark, tables, "profile"), KEY).select(
+    rows = totals.join(positions.withColumnRenamed("load_date", "date"), KEY).select(
         *KEY, "date", "latitude", "longitude", "hour",
         (F.col("vehicles") / F.col("counted")).alias("avg_vehicles"), "week_day",
     )
     if days is None and table_exists(spark, tables.path("traffic_profile")):
-        partitioned_writer(rows, WEEKDAY, "overwrite", compact=True).parquet(
+        partitioned_writer(rows, WEEKDAY, "overwrite").parquet(
             tables.path("traffic_profile")
         )
     else:
-        replace_partitions(rows, tables.path("traffic_profile"), WEEKDAY)
+        replace_partitions(rows, tables.path("traffic_profile"), WEEKDAY, compact=False)
 
 
 def profile_readings_batch(
@@ -217,16 +236,17 @@ def profile_readings_batch(
         .agg(F.sum("vehicles").alias("vehicles"), F.sum("counted").alias("counted"))
         .select(*SLOT_TOTALS.fieldNames())
     )
-    replace_partitions(totals, tables.path("profile_slots"), WEEKDAY)
-    _rebuild_profile(spark, tables, days)
+    replace_partitions(totals, tables.path("profile_slots"), WEEKDAY, compact=False)
+    _rebuild_profile(spark, tables, days, stored_positions(spark, tables, "profile"))
 
 
 def profile_descriptions_batch(spark: SparkSession, batch: DataFrame, tables: CuratedTables) -> None:
     """New descriptions change the profile's position and date: rebuild it from the
     stored slot totals (one row per sensor and slot)."""
-    changed = update_positions(spark, batch, tables, "profile")
+    positions, changed = changed_positions(spark, batch, tables, "profile")
     if changed.limit(1).count():
-        _rebuild_profile(spark, tables, None)
+        _rebuild_profile(spark, tables, None, positions)
+        store_positions(changed, tables, "profile")
 
 
 # Jobs ----------------------------------------------------------------------------------------
@@ -235,17 +255,21 @@ def refresh_hourly_audience(
     spark: SparkSession,
     readings_stream: DataFrame,
     descriptions_stream: DataFrame,
-    staged_readings: DataFrame,
+    staged_readings: DataFrame | Callable[[], DataFrame],
     tables: CuratedTables,
 ) -> DataFrame:
-    """Process pending descriptions, then pending readings; return the audience table."""
+    """Process pending descriptions, then pending readings; return the audience table.
+
+    Where readings may be staged meanwhile, ``staged_readings`` is a function that reads
+    the table anew, so that each batch sees all rows of the hours it recomputes.
+    """
     run_to_end(start(
         descriptions_stream, "audience_descriptions", tables.checkpoint("audience_descriptions"),
         foreach_batch=lambda df, _: audience_descriptions_batch(spark, df, tables),
     ))
     run_to_end(start(
         readings_stream, "audience_readings", tables.checkpoint("audience_readings"),
-        foreach_batch=lambda df, _: audience_readings_batch(spark, df, staged_readings, tables),
+        foreach_batch=lambda df, _: audience_readings_batch(spark, df, _as_of_now(staged_readings), tables),
     ))
     return read(spark, tables, "hourly_audience", AUDIENCE).select(*AUDIENCE_COLUMNS)
 
@@ -254,16 +278,19 @@ def refresh_traffic_profile(
     spark: SparkSession,
     readings_stream: DataFrame,
     descriptions_stream: DataFrame,
-    staged_readings: DataFrame,
+    staged_readings: DataFrame | Callable[[], DataFrame],
     tables: CuratedTables,
 ) -> DataFrame:
-    """Process pending descriptions, then pending readings; return the profile table."""
+    """Process pending descriptions, then pending readings; return the profile table.
+
+    ``staged_readings`` is as for :func:`refresh_hourly_audience`.
+    """
     run_to_end(start(
         descriptions_stream, "profile_descriptions", tables.checkpoint("profile_descriptions"),
         foreach_batch=lambda df, _: profile_descriptions_batch(spark, df, tables),
     ))
     run_to_end(start(
         readings_stream, "profile_readings", tables.checkpoint("profile_readings"),
-        foreach_batch=lambda df, _: profile_readings_batch(spark, df, staged_readings, tables),
+        foreach_batch=lambda df, _: profile_readings_batch(spark, df, _as_of_now(staged_readings), tables),
     ))
     return read(spark, tables, "traffic_profile", PROFILE).select(*PROFILE_COLUMNS)

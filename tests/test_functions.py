@@ -135,3 +135,15 @@ def test_xml_root_and_well_formedness(spark):
     assert [r.root for r in rows] == ["miv", "miv", "html", None]
     assert [r.ok for r in rows][:2] == [True, False]
     assert rows[3].ok is False
+
+
+def test_incomplete_times_and_odd_numbers_are_null(spark):
+    from roadflow.functions.time import parse_iso
+    from roadflow.functions.values import decimal_number
+
+    texts = ["12:30", "2026", "2026-03-02", "2026-03-02T10:00:00", "NaN", "Infinity", "12d", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso("t").alias("time"), decimal_number("t").alias("number"))
+    assert [r.time for r in rows.collect()] == [None] * 9
+    assert [r.number for r in rows.collect()] == [None, 2026.0] + [None] * 7
+    good = spark.createDataFrame([("2026-03-02T19:19:22.38+01:00", " 64.5 ")], "t string, n string")
+    assert good.select(parse_iso("t").isNotNull(), decimal_number("n")).first()[:] == (True, 64.5)

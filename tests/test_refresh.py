@@ -101,3 +101,40 @@ def test_refresh_all_publishes_batch_results(spark, workdir):
         got = spark.read.parquet(f"{workdir}/lake/serving/{name}").select(*expected.columns)
         assert sizes[name] == got.count()
         assert_same_rows(got.collect(), expected.collect(), name)
+
+
+@pytest.mark.parametrize("job", ["audience", "profile"])
+def test_stopped_run_and_rows_staged_meanwhile(spark, workdir, monkeypatch, job):
+    source = tables("sf0.001")
+    readings, descriptions = T.readings(spark, source), T.descriptions(spark, source)
+    r_path, d_path, add, streams = staged_tables(spark, workdir)
+    refresh = {"audience": R.refresh_hourly_audience, "profile": R.refresh_traffic_profile}[job]
+    curated_tables = R.CuratedTables(f"{workdir}/lake")
+    early = F.col("process_date") < readings.agg(F.expr("percentile_approx(process_date, 0.5)")).first()[0]
+    add(readings.where(early), r_path)
+    add(descriptions.where("hour_key < '2026030500'"), d_path)
+    refresh(spark, *streams(), curated_tables)
+
+    # The run stops after it rewrote its result and before it stored the new positions.
+    add(descriptions.where("hour_key >= '2026030500' or hour_key is null"), d_path)
+    store = R.store_positions
+    monkeypatch.setattr(R, "store_positions", lambda *_: 1 / 0)
+    with pytest.raises(Exception):
+        refresh(spark, *streams(), curated_tables)
+    monkeypatch.setattr(R, "store_positions", store)
+
+    # More readings are staged once the run has begun.
+    readings_stream, descriptions_stream, _ = streams()
+    staged = iter([add])
+
+    def staged_readings():
+        for write in staged:
+            write(readings.where(~early), r_path)
+        return spark.read.schema(STAGED_READINGS).parquet(r_path)
+
+    add(readings.where(early).limit(50), r_path)
+    refresh(spark, readings_stream, descriptions_stream, staged_readings, curated_tables)
+    result = refresh(spark, *streams(), curated_tables)
+    make = {"audience": curated.hourly_audience, "profile": curated.traffic_profile}[job]
+    expected = make(spark.read.schema(STAGED_READINGS).parquet(r_path), spark.read.schema(STAGED_DESCRIPTIONS).parquet(d_path))
+    assert_same_rows(result.collect(), expected.collect(), job)
