@@ -396,3 +396,13 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     the archive, refresh both curated tables and publish them; row count per table."""
 
     return run_refresh_all(spark, tables_dir, _lake(spark, "refresh_all"))
+
+
+def sensor_uptime_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and ISO week, reported minutes against the minutes in the week."""
+    return health.sensor_uptime_weekly(T.readings(spark, tables_dir))
+
+
+def live_status_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per output minute, how long after the poll minute live status rows were emitted."""
+    return health.live_status_latency(T.read_table(spark, tables_dir, "live_status_log"))

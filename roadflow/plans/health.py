@@ -188,3 +188,43 @@ def vehicle_count_quantiles_approx(readings: DataFrame, accuracy: int = 10_000)
             F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"),
         )
     )
+
+
+def sensor_uptime_weekly(readings: DataFrame) -> DataFrame:
+    """Reported minutes of each sensor per ISO week (UTC), against all minutes of the week.
+
+    Weeks run from the sensor's first report to the newest week of any sensor; weeks
+    without reports count zero.
+    """
+    day = utc_date("load_date")
+    minutes = (
+        readings.where(F.col("sensor_id").isNotNull() & F.col("descriptive_id").isNotNull() & F.col("load_date").isNotNull())
+        .select("sensor_id", "descriptive_id", F.date_sub(day, F.weekday(day)).alias("week_start"),
+                F.floor(epoch_micros("load_date") / 60_000_000).alias("minute"))
+        .distinct()
+    )
+    weeks = minutes.groupBy("sensor_id", "descriptive_id", "week_start").agg(F.count("minute").alias("reported_minutes"))
+    newest = weeks.agg(F.max("week_start")).first()[0]
+    every = weeks.groupBy("sensor_id", "descriptive_id").agg(
+        F.explode(F.sequence(F.min("week_start"), F.lit(newest).cast("date"), F.expr("interval 7 days"))).alias("week_start")
+    )
+    minutes_reported = F.coalesce("reported_minutes", F.lit(0)).cast("bigint")
+    return every.join(weeks, ["sensor_id", "descriptive_id", "week_start"], "left").select(
+        "sensor_id", "descriptive_id", "week_start", minutes_reported.alias("reported_minutes"),
+        (minutes_reported / F.lit(10080)).alias("uptime"),
+    )
+
+
+def live_status_latency(status_log: DataFrame) -> DataFrame:
+    """Per UTC minute of emission, seconds from the poll minute to the emission of live rows."""
+    emitted = epoch_micros("emitted_at")
+    latency = status_log.where(F.col("poll_minute").isNotNull()).select(
+        F.timestamp_micros((F.floor(emitted / 60_000_000) * 60_000_000).cast("bigint")).alias("output_minute"),
+        ((emitted - epoch_micros("poll_minute")) / F.lit(1_000_000)).cast("double").alias("seconds"),
+    )
+    return latency.groupBy("output_minute").agg(
+        F.count("*").alias("rows"),
+        F.expr("percentile_disc(0.5) within group (order by seconds)").alias("p50_seconds"),
+        F.expr("percentile_disc(0.95) within group (order by seconds)").alias("p95_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
