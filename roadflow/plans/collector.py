@@ -8,34 +8,21 @@ form the archive stores; every poll, failed or not, gets one log row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions import documents as D
 from roadflow.functions.paths import archive_path
 from roadflow.functions.time import MICROS_PER_HOUR, utc_minute_key, utc_truncate
-from roadflow.operators.merges import partitioned_writer
+from roadflow.functions.xml_documents import xml_to_json
 from roadflow.schemas import ROOT_OF_FEED
 
 
-def _per_feed(make) -> Column:
-    """One expression per feed's root, chosen by the row's feed."""
-    out = None
-    for feed, root in ROOT_OF_FEED.items():
-        branch = F.col("feed") == feed
-        out = F.when(branch, make(root)) if out is None else out.when(branch, make(root))
-    return out
-
-
 def with_outcome(polls: DataFrame) -> DataFrame:
-    """Add ``succeeded`` and, for successful polls, ``json`` (the archived document)."""
-    root_ok = _per_feed(lambda root: D.xml_root(F.col("body")) == root)
-    candidate = (F.col("status_code") == 200) & F.col("body").isNotNull() & F.coalesce(root_ok, F.lit(False))
-    parsed_ok = _per_feed(lambda root: D.xml_is_well_formed(D.parse_xml("body", root)))
-    succeeded = F.when(candidate, F.coalesce(parsed_ok, F.lit(False))).otherwise(F.lit(False))
-    document = _per_feed(lambda root: D.xml_document_json(D.parse_xml("body", root), root))
-    return polls.withColumn("succeeded", succeeded).withColumn(
-        "json", F.when(F.col("succeeded"), document)
+    """Add ``json``, the archived document of a successful poll, and ``succeeded``."""
+    roots = F.create_map(*[F.lit(text) for pair in ROOT_OF_FEED.items() for text in pair])
+    body = F.when(F.col("status_code") == 200, F.col("body"))
+    return polls.withColumn("json", xml_to_json(body, F.try_element_at(roots, F.col("feed")))).withColumn(
+        "succeeded", F.col("json").isNotNull()
     )
 
 
@@ -55,41 +42,12 @@ def ingestion_log(polls_with_outcome: DataFrame) -> DataFrame:
 
 
 def snapshots_to_store(polls_with_outcome: DataFrame) -> DataFrame:
-    """Successful documents keyed by archive path, one per path, with the partition
-    columns of the archive layout (feed, year, month, day, hour, stamp)."""
+    """Successful documents with their dated archive path; the newest poll of a path wins."""
     ok = polls_with_outcome.where("succeeded").select(
-        "feed", "polled_at", "json", archive_path(F.col("feed"), F.col("polled_at")).alias("path")
-    )
-    one = ok.groupBy("path").agg(F.max(F.struct("polled_at", "feed", "json")).alias("_s"))
-    parts = F.split(F.col("path"), "/")
-    return one.select(
-        F.col("_s.feed").alias("feed"),
-        parts[2].alias("year"), parts[3].alias("month"), parts[4].alias("day"),
-        parts[5].alias("hour"),
-        F.regexp_extract(F.col("path"), r"_([0-9]{12})\.json\.gz$", 1).alias("stamp"),
-        F.col("_s.json").alias("value"),
+        archive_path(F.col("feed"), F.col("polled_at")).alias("path"), "polled_at", "json"
     )
-
-
-def write_snapshots(snapshots: DataFrame, archive_root: str) -> None:
-    """Store documents as gzipped JSON text under
-    ``feed=/year=/month=/day=/hour=/stamp=`` folders of ``archive_root``.
-
-    Spark cannot name single output files, so each snapshot's dated path is kept
-    in its folder names; :func:`roadflow.sources.archive.read_archive_files` maps
-    the folders back to the dated path.  Only the folders of these snapshots are
-    replaced, so a path stored again keeps one document.  A folder holds one
-    document, so folders are hashed over many writer tasks.
-    """
-    (
-        partitioned_writer(snapshots, ARCHIVE_PARTITIONS, "overwrite", compact=True)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "gzip")
-        .text(archive_root)
-    )
-
-
-ARCHIVE_PARTITIONS = ("feed", "year", "month", "day", "hour", "stamp")
+    newest = ok.groupBy("path").agg(F.max(F.struct("polled_at", "json")).alias("_newest"))
+    return newest.select("path", F.col("_newest.json").alias("value"))
 
 
 def poll_failure_summary(polls: DataFrame) -> DataFrame:

@@ -93,43 +93,3 @@ STAGED_DESCRIPTIONS = _staged(DESCRIPTION_FIELDS)
 
 READINGS_KEY = ("load_date", "sensor_id", "descriptive_id", "vehicle_class")
 DESCRIPTIONS_KEY = ("load_date", "sensor_id", "descriptive_id")
-
-
-def _xml_struct(fields: list[str], nested: dict[str, T.DataType] | None = None) -> T.StructType:
-    nested = nested or {}
-    out = [T.StructField(n, T.StringType()) for n in fields]
-    out += [T.StructField(n, t) for n, t in nested.items()]
-    return T.StructType(out)
-
-
-# Element layout of the XML feeds, attributes prefixed with "@".  Sensors (meetpunt) and
-# vehicle classes (meetdata) are always arrays, even when a document holds only one.
-_READINGS_CLASS_XML = _xml_struct(
-    ["@klasse_id", "verkeersintensiteit", "voertuigsnelheid_rekenkundig",
-     "voertuigsnelheid_harmonisch"])
-_READINGS_COMPUTED_XML = _xml_struct(["bezettingsgraad", "beschikbaarheidsgraad", "onrustigheid"])
-_READINGS_SENSOR_XML = _xml_struct(
-    ["@unieke_id", "@beschrijvende_id", "lve_nr", "tijd_waarneming", "tijd_laatst_gewijzigd",
-     "actueel_publicatie", "beschikbaar", "defect", "geldig"],
-    {"meetdata": T.ArrayType(_READINGS_CLASS_XML), "rekendata": _READINGS_COMPUTED_XML},
-)
-_DESCRIPTION_SENSOR_XML = _xml_struct(
-    ["@unieke_id", "beschrijvende_id", "volledige_naam", "Ident_8", "lve_nr", "Kmp_Rsys",
-     "Rijstrook", "X_coord_EPSG_31370", "Y_coord_EPSG_31370", "lengtegraad_EPSG_4326",
-     "breedtegraad_EPSG_4326"])
-_ROOT_ATTRIBUTES = ["@schemaVersion", "@xmlns:xsi", "@xsi:noNamespaceSchemaLocation"]
-
-CORRUPT = "_corrupt_record"
-
-# The corrupt-record field must come last: placed before the sensor array it made the
-# parser drop that array.
-_CORRUPT_FIELD = T.StructField(CORRUPT, T.StringType())
-READINGS_XML = T.StructType(_xml_struct(
-    _ROOT_ATTRIBUTES + ["tijd_publicatie", "tijd_laatste_config_wijziging"],
-    {"meetpunt": T.ArrayType(_READINGS_SENSOR_XML)},
-).fields + [_CORRUPT_FIELD])
-DESCRIPTIONS_XML = T.StructType(_xml_struct(
-    _ROOT_ATTRIBUTES + ["tijd_laatste_config_wijziging"],
-    {"meetpunt": T.ArrayType(_DESCRIPTION_SENSOR_XML)},
-).fields + [_CORRUPT_FIELD])
-XML_OF_ROOT = {"miv": READINGS_XML, "mivconfig": DESCRIPTIONS_XML}

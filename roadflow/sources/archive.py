@@ -8,34 +8,16 @@ feed and the poll minute encoded in the path.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.paths import feed_of, stamp_time
 
-# Partition columns written by the collector job (``write_snapshots``); a file under
-# ``feed=<f>/year=/month=/day=/hour=/stamp=<yyyyMMddHHmm>/`` maps back to its dated path.
-_PARTITIONED = (
-    r"feed=(readings|descriptions)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
-    r"hour=([0-9]{2})/stamp=([0-9]{12})/"
-)
-
 
 def _logical_path(file_path: F.Column) -> F.Column:
-    """Archive path of a stored file: the ``raw/...`` suffix, or the dated path
-    rebuilt from the collector's partition folders."""
+    """Archive path of a stored file: the ``raw/...`` suffix of its full path."""
     raw = F.regexp_extract(file_path, r"(raw/(?:readings|descriptions)/.*)$", 1)
-    feed = F.regexp_extract(file_path, _PARTITIONED, 1)
-    rebuilt = F.concat(
-        F.lit("raw/"), feed, F.lit("/"),
-        F.regexp_extract(file_path, _PARTITIONED, 2), F.lit("/"),
-        F.regexp_extract(file_path, _PARTITIONED, 3), F.lit("/"),
-        F.regexp_extract(file_path, _PARTITIONED, 4), F.lit("/"),
-        F.regexp_extract(file_path, _PARTITIONED, 5), F.lit("/"),
-        feed, F.lit("_"), F.regexp_extract(file_path, _PARTITIONED, 6), F.lit(".json.gz"),
-    )
-    return F.when(raw != "", raw).when(feed != "", rebuilt).otherwise(file_path)
+    return F.when(raw != "", raw).otherwise(file_path)
 
 
 def _from_files(reader, root: str) -> DataFrame:
@@ -52,7 +34,7 @@ def read_archive_files(spark: SparkSession, root: str, feed: str | None = None)
 
     With ``feed`` only that feed's folder is listed, so each feed scans its own prefix.
     """
-    return _from_files(spark.read, _feed_root(spark, root, feed))
+    return _from_files(spark.read, _feed_root(root, feed))
 
 
 def stream_archive_files(
@@ -64,27 +46,13 @@ def stream_archive_files(
     file stored again under a known path is not read again.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _from_files(reader, _feed_root(spark, root, feed))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path)
-    except AnalysisException:
-        return False
-    return True
+    return _from_files(reader, _feed_root(root, feed))
 
 
-def _feed_root(spark: SparkSession, root: str, feed: str | None) -> str:
-    """The folder holding one feed's files: ``raw/<feed>`` for dated paths, or the
-    collector's ``feed=<feed>`` partition folder."""
+def _feed_root(root: str, feed: str | None) -> str:
+    """The folder that holds one feed's files, or all of them."""
     root = root.rstrip("/")
-    if feed is None:
-        return root
-    dated = f"{root}/raw/{feed}"
-    if _exists(spark, dated) or not _exists(spark, f"{root}/feed={feed}"):
-        return dated
-    return f"{root}/feed={feed}"
+    return root if feed is None else f"{root}/raw/{feed}"
 
 
 def with_stamp(archive: DataFrame) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators.merges import merge_insert_new
-from roadflow.plans.collector import ingestion_log, snapshots_to_store, with_outcome, write_snapshots
+from roadflow.plans.collector import ingestion_log, snapshots_to_store, with_outcome
 from roadflow.schemas import ARCHIVE
 from roadflow.sources.archive import read_archive_files
+from roadflow.sources.snapshot_files import write_snapshot_files
 
 
 def collect_snapshots(
     spark: SparkSession, polls: DataFrame, archive_root: str, log_path: str
 ) -> DataFrame:
-    """Store each successful poll's document under its dated archive folder, add one
+    """Store each successful poll's document gzipped at its dated path, add one
     log row per poll to the log table at ``log_path`` and return the log rows of
     these polls.
 
@@ -25,7 +26,7 @@ def collect_snapshots(
     """
     outcome = with_outcome(polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_snapshots(snapshots_to_store(outcome), archive_root)
+        write_snapshot_files(snapshots_to_store(outcome), archive_root)
         merge_insert_new(spark, ingestion_log(outcome), log_path, ["poll_id"])
     finally:
         outcome.unpersist()

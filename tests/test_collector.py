@@ -1,12 +1,14 @@
 """Polled XML to archived JSON, the audit log and the failure summary."""
 
 import datetime as dt
+import gzip
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadflow import jobs
+from roadflow.functions.xml_documents import document_json
 from roadflow.plans import collector
 from roadflow.sources import tables as T
 from roadflow.streaming.collect import archived, collect_snapshots
@@ -75,6 +77,8 @@ def test_collect_writes_log_and_readable_archive(spark, workdir):
         assert r.path == p.polled_at.strftime(f"raw/{p.feed}/%Y/%m/%d/%H/{p.feed}_%Y%m%d%H%M.json.gz")
         if doc is not None:
             expected_paths.setdefault(r.path, []).append(doc)
+            with gzip.open(f"{workdir}/archive/{r.path}", "rt", encoding="utf-8") as stored_file:
+                assert set(json.load(stored_file)) == set(doc)
     stored = {r.path: json.loads(r.value) for r in archived(spark, f"{workdir}/archive").collect()}
     assert set(stored) == set(expected_paths)
     for path, doc in stored.items():
@@ -89,3 +93,25 @@ def test_collect_again_keeps_one_document_and_one_log_row(spark, workdir):
     assert stored.count() == stored.select("path").distinct().count()
     assert spark.read.parquet(f"{workdir}/log").count() == polls.count()
     assert stored.where(F.col("value").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("body, expected", [
+    # Invented documents: unknown and repeated elements, text that looks like a number, odd wrapping.
+    ("<miv a='1'><x>007</x><new b='2'><y/></new><x> é </x></miv>",
+     {"@a": "1", "x": ["007", " é "], "new": {"@b": "2", "y": ""}}),
+    ("<miv><meetpunt/></miv>", {"meetpunt": [""]}),
+    ("<!-- two\nlines --><!DOCTYPE miv><miv>t</miv><!-- after -->", "t"),
+    ("<miv xmlns:n='u' n:a='1'><n:b><![CDATA[<1>]]></n:b></miv>", {"@xmlns:n": "u", "@n:a": "1", "n:b": "<1>"}),
+    ("<miv><a>1</a> tail </miv>", {"a": "1", "#text": " tail "}),
+    ("<miv/>after", None), ("<miv/><miv/>", None), ("<miv><a></miv>", None), ("<other/>", None),
+    ("", None), (None, None),
+])
+def test_document_json(body, expected):
+    text = document_json(body, "miv")
+    assert (text and json.loads(text)) == (expected if expected is None else {"miv": expected})
+
+
+def test_deeply_nested_documents_convert():
+    depth = 5000
+    text = document_json("<miv>" + "<a>" * depth + "</a>" * depth + "</miv>", "miv")
+    assert text.count('{"a":') == depth

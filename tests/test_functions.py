@@ -119,24 +119,6 @@ def test_document_arrays_and_lone_objects(spark):
     assert [r.obj for r in rows] == [True, True, True, True, True, False, False]
 
 
-def test_xml_root_and_well_formedness(spark):
-    bodies = [
-        '<?xml version="1.0" encoding="UTF-8"?>\n<miv schemaVersion="1.0"><tijd_publicatie>x'
-        "</tijd_publicatie></miv>",
-        '<?xml version="1.0"?><miv><tijd_publicatie>x</tijd_pub',
-        "<html><body>500</body></html>",
-        "",
-    ]
-    df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    rows = df.select(
-        D.xml_root("body").alias("root"),
-        D.xml_is_well_formed(D.parse_xml("body", "miv")).alias("ok"),
-    ).collect()
-    assert [r.root for r in rows] == ["miv", "miv", "html", None]
-    assert [r.ok for r in rows][:2] == [True, False]
-    assert rows[3].ok is False
-
-
 def test_incomplete_times_and_odd_numbers_are_null(spark):
     from roadflow.functions.time import parse_iso
     from roadflow.functions.values import decimal_number

@@ -6,6 +6,7 @@ import pytest
 from roadflow import jobs
 from tests.conftest import tables
 
+# Jobs that read polled XML are left out: their documents go through a Python parser.
 BATCH_JOBS = [
     "traffic_profile", "traffic_profile_lookback", "hourly_audience", "daily_audience",
     "audience_by_road", "hourly_class_counts", "busiest_sensors_daily", "profile_hourly_sums",
@@ -16,7 +17,7 @@ BATCH_JOBS = [
     "sensor_position_changes", "descriptive_id_changes", "description_copy_changes",
     "reading_description_interval_join", "quarantined_files", "scan_new_files",
     "adjust_late_arrivals", "adjust_out_of_order", "ingestion_lag_by_hour",
-    "infer_payload_schema", "xml_snapshot_to_json", "poll_failure_summary",
+    "infer_payload_schema",
     "live_sensor_status", "live_traffic_deviation", "live_deviation_by_slot",
     "minute_vehicle_totals_stream", "profile_coverage", "description_match_rate_by_hour",
     "audience_by_lane",
