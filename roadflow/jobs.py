@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 from roadflow.functions.time import utc_literal
 from roadflow.operators.aggregates import keys_present
 from roadflow.operators.merges import merge_insert_new, merge_upsert, read_or_empty
-from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, serving
+from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, planning, serving
+from roadflow.plans.compaction import compact
 from roadflow.schemas import (
     DESCRIPTIONS_KEY, READINGS_KEY, SENSOR_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
 )
 from roadflow.session import scratch_dir
 from roadflow.sources import tables as T
-from roadflow.streaming import ingest as I, jobs as live_jobs, refresh as R
+from roadflow.streaming import ingest as I, jobs as live_jobs, pipeline, refresh as R
 from roadflow.streaming.collect import collect_snapshots
-from roadflow.streaming.pipeline import refresh_all as run_refresh_all
 from roadflow.streaming.runner import run_to_end
 
 LOOKBACK_AS_OF = "2026-03-12T12:00:00+00:00"
@@ -206,7 +206,7 @@ def scan_new_files(spark: SparkSession, tables_dir: str, cutoff: str = SCAN_CUTO
     archive = T.archive(spark, tables_dir)
     seen = f"{_lake(spark, 'scan_new_files')}/seen_files"
     bound = utc_literal(cutoff)
-    I.discover_new_files(spark, archive.where(F.col("arrived_at") <= bound), seen)
+    I.record_seen(spark, archive.where(F.col("arrived_at") <= bound), seen, run=1)
     return I.discover_new_files(spark, archive.where(F.col("arrived_at") > bound), seen)
 
 
@@ -374,28 +374,48 @@ def publish_serving_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both live queries as one job over the archive stream; rows per output."""
-    archive = T.stream_table(spark, tables_dir, "archive_files")
-    outputs = live_jobs.LiveOutputs(_lake(spark, "run_live_queries"))
-    profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
-    return live_jobs.run_live_queries(spark, archive, archive, profile, outputs)
+    return _run_live(spark, tables_dir, "run_live_queries").select("output", "rows")
 
 
 def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of both live outputs that fit their serving schemas, and those dropped."""
-    status = live_sensor_status(spark, tables_dir)
-    deviation = live_traffic_deviation(spark, tables_dir)
-    return serving.output_fit_summary(
-        status, serving.SENSOR_STATUS_SINK, "sensor_status"
-    ).unionByName(
-        serving.output_fit_summary(deviation, serving.TRAFFIC_DEVIATION_SINK, "traffic_status")
-    )
+    """Store both live outputs without the rows that do not fit their columns; those are
+    stored apart and counted."""
+    return _run_live(spark, tables_dir, "drop_bad_output")
+
+
+def _run_live(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    archive = T.stream_table(spark, tables_dir, "archive_files")
+    outputs = live_jobs.LiveOutputs(_lake(spark, name))
+    profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
+    return live_jobs.run_live_queries(spark, archive, archive, profile, outputs)
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-to-end refresh in a new lake folder: load the staged history, land and stage
+    """End-to-end refresh of a new lake that starts from the staged history: land and stage
     the archive, refresh both curated tables and publish them; row count per table."""
+    lake = _lake(spark, "refresh_all")
+    pipeline.load_staged_history(spark, *_rd(spark, tables_dir), lake)
+    return pipeline.refresh_all(spark, T.archive(spark, tables_dir), lake, run=1)
+
+
+def load_staged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staged tables into a new lake; rows read, loaded, set aside and repeated."""
+    return pipeline.load_staged_history(spark, *_rd(spark, tables_dir), _lake(spark, "load_staged_history"))
 
-    return run_refresh_all(spark, tables_dir, _lake(spark, "refresh_all"))
+
+def resume_scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two scheduled refreshes of one lake, the first at the cutoff; what each took in."""
+    lake = _lake(spark, "resume_scheduled_refresh")
+    archive = T.archive(spark, tables_dir)
+    pipeline.refresh(spark, archive.where(F.col("arrived_at") <= utc_literal(SCAN_CUTOFF)), lake, run=1)
+    pipeline.refresh(spark, archive, lake, run=2)
+    return pipeline.intake(spark, lake, runs=2)
+
+
+def compact_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the archive into few large files and report its documents per feed and hour."""
+    copy = f"{_lake(spark, 'compact_archive')}/archive_files"
+    return compact(spark, T.archive(spark, tables_dir), copy)
 
 
 def sensor_uptime_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,3 +426,23 @@ def sensor_uptime_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_status_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per output minute, how long after the poll minute live status rows were emitted."""
     return health.live_status_latency(T.read_table(spark, tables_dir, "live_status_log"))
+
+
+def slow_traffic_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Congestion: spells of traffic well below the sensor's usual speed."""
+    return health.slow_traffic_episodes(T.readings(spark, tables_dir))
+
+
+def daily_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's busiest local hour per day and its share of the day's traffic."""
+    return planning.daily_peak_hour(T.readings(spark, tables_dir))
+
+
+def forecast_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People expected at each sensor in every hour of the week after the cutoff."""
+    return planning.forecast_hourly_audience(*_rd(spark, tables_dir), SCAN_CUTOFF)
+
+
+def choose_advertising_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensors with the largest audience that lie at least 10 km apart."""
+    return planning.choose_apart(planning.site_candidates(*_rd(spark, tables_dir)))

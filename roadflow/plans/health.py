@@ -41,56 +41,85 @@ def sensor_health_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def failure_episodes(readings: DataFrame) -> DataFrame:
-    """Maximal spells of failed minutes per sensor; unreported minutes do not break one.
+def spells(minutes: DataFrame, **lowest: str) -> DataFrame:
+    """Maximal runs of each sensor's minutes with ``hit`` true; minutes that are missing do
+    not break a run.  ``lowest`` names columns whose least value in the run is kept.
 
     Runs are found within each (sensor, day) first, so a window never holds more
     than one day of a sensor's minutes.  A run that opens its day continues the
-    previous run when the sensor's previous reported day ended failed; that test
+    previous run when the sensor's previous day ended with a hit; that test
     and the stitching use per-day and per-run tables, far smaller than the minutes.
     """
-    minutes = reported_minutes(readings).select(
-        *KEY, "load_date", (F.col("failure_minutes") == 1).alias("failed"),
-        utc_date("load_date").alias("day"),
-    )
+    minutes = minutes.withColumn("day", utc_date("load_date"))
     in_day = Window.partitionBy(*KEY, "day").orderBy("load_date")
     marked = minutes.withColumn(
-        "_ok_before",
-        F.sum(F.when(~F.col("failed"), 1).otherwise(0)).over(
+        "_misses_before",
+        F.sum(F.when(~F.col("hit"), 1).otherwise(0)).over(
             in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
     runs = (
-        marked.where("failed")
-        .groupBy(*KEY, "day", "_ok_before")
+        marked.where("hit")
+        .groupBy(*KEY, "day", "_misses_before")
         .agg(
             F.min("load_date").alias("start"),
             F.max("load_date").alias("end"),
-            F.count(F.lit(1)).alias("failed_minutes"),
+            F.count(F.lit(1)).alias("minutes"),
+            *[F.min(column).alias(name) for name, column in lowest.items()],
         )
-        .withColumn("_opens_day", F.col("_ok_before") == 0)
+        .withColumn("_opens_day", F.col("_misses_before") == 0)
     )
     by_day = Window.partitionBy(*KEY).orderBy("day")
     days = (
         minutes.groupBy(*KEY, "day")
-        .agg(F.max(F.struct("load_date", "failed"))["failed"].alias("_ends_failed"))
-        .withColumn("_prev_ends_failed", F.lag("_ends_failed").over(by_day))
-        .select(*KEY, "day", "_prev_ends_failed")
+        .agg(F.max(F.struct("load_date", "hit"))["hit"].alias("_ends_hit"))
+        .withColumn("_prev_ends_hit", F.lag("_ends_hit").over(by_day))
+        .select(*KEY, "day", "_prev_ends_hit")
     )
-    continues = F.col("_opens_day") & F.coalesce(F.col("_prev_ends_failed"), F.lit(False))
+    continues = F.col("_opens_day") & F.coalesce(F.col("_prev_ends_hit"), F.lit(False))
     by_start = Window.partitionBy(*KEY).orderBy("start")
-    episodes = (
+    joined = (
         runs.join(days, [*KEY, "day"], "left")
         .withColumn("_new", F.when(continues, 0).otherwise(1))
-        .withColumn(
-            "_episode", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        .withColumn("_spell", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    return episodes.groupBy(*KEY, "_episode").agg(
+    return joined.groupBy(*KEY, "_spell").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum("failed_minutes").alias("failed_minutes"),
-    ).drop("_episode")
+        F.sum("minutes").alias("minutes"),
+        *[F.min(name).alias(name) for name in lowest],
+    ).drop("_spell")
+
+
+def failure_episodes(readings: DataFrame) -> DataFrame:
+    """Maximal spells of failed minutes per sensor; unreported minutes do not break one."""
+    minutes = reported_minutes(readings).select(
+        *KEY, "load_date", (F.col("failure_minutes") == 1).alias("hit")
+    )
+    return spells(minutes).withColumnRenamed("minutes", "failed_minutes")
+
+
+def slow_traffic_episodes(readings: DataFrame, ratio: float = 0.7) -> DataFrame:
+    """Spells in which a sensor's traffic ran below ``ratio`` times its usual speed.
+
+    Speeds are means over vehicles: class rows weigh by their count, and rows without
+    vehicles or a finite speed are left out.  Minutes without such rows break no spell.
+    """
+    speed = F.col("arithmetic_average_speed")
+    minutes = (
+        keyed(readings, "load_date")
+        .where((F.col("vehicles_number") > 0) & (F.abs(speed) < float("inf")))
+        .groupBy(*KEY, "load_date")
+        .agg(F.sum("vehicles_number").alias("vehicles"), F.sum(F.col("vehicles_number") * speed).alias("distance"))
+    )
+    usual = minutes.groupBy(*KEY).agg((F.sum("distance") / F.sum("vehicles")).alias("usual_speed"))
+    minute_speed = F.col("distance") / F.col("vehicles")
+    marked = minutes.join(usual, KEY).select(
+        *KEY, "load_date", minute_speed.alias("speed"), (minute_speed < ratio * F.col("usual_speed")).alias("hit")
+    )
+    return spells(marked, lowest_speed="speed").join(usual, KEY).select(
+        *KEY, "start", "end", F.col("minutes").alias("slow_minutes"), "lowest_speed", "usual_speed"
+    )
 
 
 def undescribed_sensors(readings: DataFrame, descriptions: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,51 +59,26 @@ def fits(sink: SinkSchema) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def drop_bad_output(
-    df: DataFrame, sink: SinkSchema, name: str
-) -> tuple[DataFrame, Observation | None]:
-    """Rows of ``df`` that fit ``sink``, converted to its types, and the count of
-    rows left out.
+def store_fitting(df: DataFrame, sink: SinkSchema, folder: str) -> None:
+    """Write the rows of ``df`` that fit ``sink``, in its types, to ``<folder>/rows`` and
+    the others, as they are, to ``<folder>/rejected``.
 
-    On batch data the returned observation holds ``dropped`` and ``rows`` once the
-    result has been written.  On a stream the counts are observed metrics named
-    ``<name>_dropped`` in each micro-batch's progress (see
-    :func:`dropped_in_progress`) and no observation is returned.
+    ``df`` is read twice, so pass a stored table rather than a plan that computes one.
     """
-    metrics = (
-        F.count(F.when(~F.col("_fits"), True)).alias("dropped"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    marked = df.withColumn("_fits", fits(sink))
-    observation = None
-    if df.isStreaming:
-        marked = marked.observe(f"{name}_dropped", *metrics)
-    else:
-        observation = Observation(f"{name}_dropped")
-        marked = marked.observe(observation, *metrics)
-    kept = marked.where("_fits").select(
-        *[F.col(c.name).try_cast(c.data_type).alias(c.name) for c in sink.columns]
-    )
-    return kept, observation
-
-
-def dropped_in_progress(progress: list, name: str) -> int:
-    """Rows dropped by :func:`drop_bad_output` over a stream's reported micro-batches."""
-    total = 0
-    for p in progress:
-        metrics = p.observedMetrics.get(f"{name}_dropped")
-        if metrics is not None:
-            total += metrics["dropped"]
-    return total
+    converted = [F.col(c.name).try_cast(c.data_type).alias(c.name) for c in sink.columns]
+    df.where(fits(sink)).select(*converted).write.mode("overwrite").parquet(f"{folder}/rows")
+    df.where(~fits(sink)).write.mode("overwrite").parquet(f"{folder}/rejected")
 
 
-def output_fit_summary(df: DataFrame, sink: SinkSchema, name: str) -> DataFrame:
-    """Per output: rows, rows that fit the sink and rows that would be dropped."""
-    return df.select(fits(sink).alias("_fits")).agg(
+def fit_counts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stored rows of an output written by :func:`store_fitting`: kept and dropped."""
+    kept = spark.read.parquet(f"{folder}/rows").select(F.lit(1).alias("kept"), F.lit(0).alias("dropped"))
+    rejected = spark.read.parquet(f"{folder}/rejected").select(F.lit(0).alias("kept"), F.lit(1).alias("dropped"))
+    return kept.unionAll(rejected).agg(
         F.lit(name).alias("output"),
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_fits"), True)).alias("kept"),
-        F.count(F.when(~F.col("_fits"), True)).alias("dropped"),
+        F.coalesce(F.sum("kept"), F.lit(0)).alias("kept"),
+        F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped"),
     )
 
 

@@ -8,8 +8,7 @@ readers never infer.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,13 +22,16 @@ KNOWN_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Location of table ``name``: a folder if present, else ``<name>.parquet``."""
     folder = f"{tables_dir.rstrip('/')}/{name}"
-    local = folder.removeprefix("file:")
-    if "://" not in folder and os.path.isdir(local):
-        return folder
-    return f"{folder}.parquet"
+    try:
+        spark.read.schema("x int").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return f"{folder}.parquet"
+    return folder
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,7 +39,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in KNOWN_SCHEMAS:
         reader = reader.schema(KNOWN_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(table_path(spark, tables_dir, name))
 
 
 def stream_table(
@@ -49,15 +51,15 @@ def stream_table(
     """Read the rows appended to table ``name`` as a stream.
 
     Tables consumed this way must stay append-only: the file source treats a
-    rewritten file as new.  A single-file table is read through its folder with a
-    file-name filter, which the file source needs to list it.
+    rewritten file as new.  ``<name>.parquet`` may be a file or a folder; written as a
+    pattern, the file source lists either.
     """
     reader = spark.readStream.schema(KNOWN_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(tables_dir, name)
+    path = table_path(spark, tables_dir, name)
     if path.endswith(".parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+        return reader.parquet(path.removesuffix(".parquet") + "[.]parquet")
     return reader.parquet(path)
 
 

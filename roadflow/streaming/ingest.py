@@ -147,25 +147,34 @@ def landed(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return read_or_empty(spark, tables.landing, LANDING)
 
 
+def create_staging(spark: SparkSession, tables: FeedTables) -> None:
+    """Create the feed's staging table if it is missing, so that it can be read as a stream."""
+    empty = spark.createDataFrame([], STAGED_SCHEMA[tables.feed])
+    empty.write.mode("append").partitionBy("hour_key").parquet(tables.staging)
+
+
 def staged(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return read_or_empty(spark, tables.staging, STAGED_SCHEMA[tables.feed])
 
 
 def discover_new_files(spark: SparkSession, archive: DataFrame, seen_path: str) -> DataFrame:
-    """Files of ``archive`` whose path no earlier run has seen, each once with its
-    earliest arrival; their paths are then recorded in the seen-files table.
+    """Files of ``archive`` whose path the seen-files table does not hold, each once with
+    its earliest arrival, saved so that they stay the same when the table grows.
 
-    The seen-files table (one row per path) is what lets a later run, or a run after
-    a stop, skip what was already handed out.  The returned rows are saved before
-    the table is updated, so they do not change when it does.
+    Call :func:`record_seen` once they are used: a run that stops before finds them again.
     """
     seen = read_or_empty(spark, seen_path, SEEN_FILES)
-    fresh = cut_lineage(new_files(archive, seen))
-    merge_insert_new(spark, fresh.select("path", "arrived_at"), seen_path, ["path"])
-    return fresh
+    return cut_lineage(new_files(archive, seen))
+
+
+def record_seen(spark: SparkSession, files: DataFrame, seen_path: str, run: int) -> None:
+    """Add the paths of ``files`` to the seen-files table as taken in by ``run``."""
+    rows = files.select("path", "arrived_at", F.lit(run).alias("run"))
+    merge_insert_new(spark, rows, seen_path, ["path"], order=["arrived_at"])
 
 
 SEEN_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("run", T.IntegerType()),
 ])

@@ -14,15 +14,6 @@ from roadflow.streaming import live
 from roadflow.streaming.runner import run_to_end, start
 
 
-def state_width(spark: SparkSession) -> int:
-    """State partitions for a new live query: one per core the application holds.
-
-    State is keyed by sensor and minute, so this spreads it evenly; the checkpoint
-    keeps the number for the life of the query.
-    """
-    return spark.sparkContext.defaultParallelism
-
-
 @dataclass(frozen=True)
 class LiveOutputs:
     """Folders of the two live outputs and their checkpoints."""
@@ -32,6 +23,9 @@ class LiveOutputs:
     def output(self, name: str) -> str:
         return f"{self.root}/live/{name}"
 
+    def served(self, name: str) -> str:
+        return f"{self.root}/served/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/live_{name}"
 
@@ -54,30 +48,24 @@ def start_live_queries(
     descriptions_archive: DataFrame,
     profile: DataFrame,
     outputs: LiveOutputs,
-    drain: bool = True,
     lateness: str = live.DEFAULT_LATENESS,
-    validate: bool = True,
+    state_partitions: int | None = None,
 ) -> dict:
-    """Start ``sensor_status`` and ``traffic_status`` over shared archive streams,
-    each with its own query name, checkpoint and output folder.
+    """Start ``sensor_status`` and ``traffic_status`` as standing streams over shared archive
+    streams, each with its own query name, checkpoint and output folder.
 
     ``profile`` is re-read in every micro-batch, so pass a stored table (the curated
-    profile, or :func:`side_input`), not a plan that computes it.
-
-    With ``validate`` rows that do not fit the serving schema are dropped and
-    counted per micro-batch (see ``recentProgress`` observed metrics).
+    profile, or :func:`side_input`), not a plan that computes it.  State is spread over
+    ``state_partitions``, by default the session's shuffle width, for the life of a query.
     """
-    status = live.live_sensor_status(readings_archive, descriptions_archive, lateness)
-    deviation = live.live_traffic_deviation(readings_archive, descriptions_archive, profile, lateness)
-    if validate:
-        status, _ = serving.drop_bad_output(status, serving.SENSOR_STATUS_SINK, "sensor_status")
-        deviation, _ = serving.drop_bad_output(
-            deviation, serving.TRAFFIC_DEVIATION_SINK, "traffic_status"
-        )
+    results = {
+        "sensor_status": live.live_sensor_status(readings_archive, descriptions_archive, lateness),
+        "traffic_status": live.live_traffic_deviation(readings_archive, descriptions_archive, profile, lateness),
+    }
     return {
-        name: start(df, name, outputs.checkpoint(name), path=outputs.output(name), drain=drain,
-                    state_partitions=state_width(spark))
-        for name, df in (("sensor_status", status), ("traffic_status", deviation))
+        name: start(df, name, outputs.checkpoint(name), path=outputs.output(name), drain=False,
+                    state_partitions=state_partitions)
+        for name, df in results.items()
     }
 
 
@@ -89,22 +77,26 @@ def run_live_queries(
     outputs: LiveOutputs,
     lateness: str = live.DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Drain pending archive files through both live queries; report rows written
-    and rows dropped per output."""
-    queries = start_live_queries(
-        spark, readings_archive, descriptions_archive, profile, outputs, True, lateness
+    """Drain pending archive files through both live queries, the newest minutes included.
+
+    Each output is stored under its own folder, rows that do not fit its columns apart;
+    returns the rows kept and dropped per output.
+    """
+    status = drain_sensor_status(spark, readings_archive, descriptions_archive, outputs, lateness)
+    deviation = drain_deviation(
+        spark, readings_archive, descriptions_archive, profile, outputs, lateness=lateness
     )
-    rows = []
-    for name, query in queries.items():
-        run_to_end(query)
-        rows.append((name, serving.dropped_in_progress(query.recentProgress, name)))
-    counts = [
-        spark.read.parquet(outputs.output(name)).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("output"), "rows")
-        for name in queries
-    ]
-    dropped_df = spark.createDataFrame(rows, "output string, dropped bigint")
-    return counts[0].unionByName(counts[1]).join(dropped_df, "output")
+    current = outputs.output("traffic_status_rows")
+    deviation.write.mode("overwrite").parquet(current)
+    deviation = spark.read.schema(deviation.schema).parquet(current)
+    counts = []
+    for name, df, sink in (
+        ("sensor_status", status, serving.SENSOR_STATUS_SINK),
+        ("traffic_status", deviation, serving.TRAFFIC_DEVIATION_SINK),
+    ):
+        serving.store_fitting(df, sink, outputs.served(name))
+        counts.append(serving.fit_counts(spark, outputs.served(name), name))
+    return counts[0].unionByName(counts[1])
 
 
 def drain_sensor_status(
@@ -119,7 +111,7 @@ def drain_sensor_status(
     in, so a drained run leaves nothing behind in state."""
     status = live.live_sensor_status(readings_archive, descriptions_archive, lateness)
     run_to_end(start(status, "sensor_status", outputs.checkpoint("sensor_status"),
-                     path=outputs.output("sensor_status"), state_partitions=state_width(spark)))
+                     path=outputs.output("sensor_status")))
     return spark.read.schema(status.schema).parquet(outputs.output("sensor_status"))
 
 
@@ -152,8 +144,7 @@ def drain_minute_totals(
         replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id", compact=False)
 
     run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
-                     foreach_batch=append_updates, output_mode="update",
-                     state_partitions=state_width(spark)))
+                     foreach_batch=append_updates, output_mode="update"))
     log_schema = T.StructType(totals.schema.fields + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(log_schema).parquet(updates)
     values = [c for c in totals.columns if c not in WINDOW_KEY]
@@ -190,8 +181,7 @@ def drain_deviation(
             partials_path, "batch_id", compact=False,
         )
 
-    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials,
-                     state_partitions=state_width(spark)))
+    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials))
     schema = live.deviation_partials(pairs).schema
     partials = read_or_empty(spark, partials_path, schema)
     return live.deviation_from_partials(partials)

@@ -328,8 +328,11 @@ def test_upsert_copies_in_batches_equals_one_shot(spark, workdir):
 def test_discovery_remembers_seen_paths_across_runs(spark, workdir):
     archive = T.archive(spark, tables("odd"))
     seen = f"{workdir}/seen"
-    first = I.discover_new_files(spark, archive, seen).collect()
+    files = I.discover_new_files(spark, archive, seen)
+    first = files.collect()
     assert len(first) == archive.select("path").distinct().count()
+    assert I.discover_new_files(spark, archive, seen).count() == len(first)  # not used yet
+    I.record_seen(spark, files, seen, run=1)
     assert I.discover_new_files(spark, archive, seen).count() == 0
     t = dt.datetime(2030, 1, 1, tzinfo=UTC)
     # A made-up re-delivery of a known path and one new file.

@@ -86,9 +86,11 @@ def test_audience_untouched_partitions_stay(spark, workdir):
 
 
 def test_refresh_all_publishes_batch_results(spark, workdir):
-    from roadflow.streaming.pipeline import refresh_all
+    from roadflow.streaming.pipeline import load_staged_history, refresh_all
 
-    sizes = {r.table: r.rows for r in refresh_all(spark, tables("sf0.001"), f"{workdir}/lake").collect()}
+    source, lake = tables("sf0.001"), f"{workdir}/lake"
+    load_staged_history(spark, T.readings(spark, source), T.descriptions(spark, source), lake)
+    sizes = {r.table: r.rows for r in refresh_all(spark, T.archive(spark, source), lake, run=1).collect()}
     staged_r = spark.read.schema(STAGED_READINGS).parquet(f"{workdir}/lake/staging/readings")
     staged_d = spark.read.schema(STAGED_DESCRIPTIONS).parquet(f"{workdir}/lake/staging/descriptions")
     assert sizes["staging_readings"] == staged_r.count() >= T.readings(spark, tables("sf0.001")).dropna(
