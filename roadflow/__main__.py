@@ -6,6 +6,11 @@ On a cluster, ship the package with ``--py-files roadflow.zip`` and submit this
 file: ``spark-submit --py-files roadflow.zip roadflow/__main__.py hourly_audience
 <tables> <output>``.  The session is the one ``spark-submit`` provides (or a local
 one); the output is replaced on each run.
+
+A scheduled refresh keeps its tables and progress in a lake folder:
+
+    python -m roadflow load_staged_history /data/tables /data/out/history --lake /data/lake
+    python -m roadflow refresh_all /data/tables /data/out/refresh --lake /data/lake
 """
 
 from __future__ import annotations
@@ -32,9 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the input tables")
     parser.add_argument("output", help="where to write the result as Parquet")
     parser.add_argument("--master", default=None, help="Spark master when run with python -m")
+    parser.add_argument("--lake", help="folder in which refresh_all and load_staged_history continue")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.lake and "lake" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing in a lake")
     spark = SparkSession.getActiveSession() or build_session(args.master or "local[*]")
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **({"lake": args.lake} if args.lake else {}))
     result.write.mode("overwrite").parquet(args.output)
 
 

@@ -390,17 +390,25 @@ def _run_live(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return live_jobs.run_live_queries(spark, archive, archive, profile, outputs)
 
 
-def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-to-end refresh of a new lake that starts from the staged history: land and stage
-    the archive, refresh both curated tables and publish them; row count per table."""
-    lake = _lake(spark, "refresh_all")
-    pipeline.load_staged_history(spark, *_rd(spark, tables_dir), lake)
-    return pipeline.refresh_all(spark, T.archive(spark, tables_dir), lake, run=1)
-
-
-def load_staged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the staged tables into a new lake; rows read, loaded, set aside and repeated."""
-    return pipeline.load_staged_history(spark, *_rd(spark, tables_dir), _lake(spark, "load_staged_history"))
+def refresh_all(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """End-to-end refresh: land and stage new archive files, refresh both curated tables and
+    publish them; row count per table.
+
+    With ``lake`` it continues where the last run in that folder ended; without, it starts
+    a new lake from the staged history.
+    """
+    if lake is None:
+        lake = _lake(spark, "refresh_all")
+        pipeline.load_staged_history(spark, *_rd(spark, tables_dir), lake)
+    return pipeline.refresh_all(spark, T.archive(spark, tables_dir), lake)
+
+
+def load_staged_history(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Load the staged tables into ``lake`` (a new one by default); rows read, loaded, set
+    aside and repeated."""
+    return pipeline.load_staged_history(
+        spark, *_rd(spark, tables_dir), lake or _lake(spark, "load_staged_history")
+    )
 
 
 def resume_scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,13 +169,14 @@ def late_readings_by_hour(readings: DataFrame, late_seconds: int = 60) -> DataFr
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Staging keys delivered more than once, and how many distinct versions they carry.
 
-    Versions ignore lineage columns; nulls compare equal because grouping treats
-    them as one value.
+    Versions ignore lineage columns; nulls compare equal.  A row's content is shuffled as a
+    64-bit hash; hashes skip nulls, so the null flags are hashed too.
     """
-    content = [c for c in readings.columns if c not in ("source_file", "process_date")]
+    content = [c for c in readings.columns if c not in ("source_file", "process_date", *READINGS_KEY)]
+    version = F.xxhash64(*content, *[F.col(c).isNull() for c in content])
     versions = (
         readings.where(keys_present(READINGS_KEY))
-        .groupBy(*content)
+        .groupBy(*READINGS_KEY, version.alias("_version"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     return (

@@ -22,6 +22,10 @@ KNOWN_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# A backlog is worked off in micro-batches of about this size.
+BYTES_PER_BATCH = str(64 * 2**30)
+
+
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Location of table ``name``: a folder if present, else ``<name>.parquet``."""
     folder = f"{tables_dir.rstrip('/')}/{name}"
@@ -57,6 +61,8 @@ def stream_table(
     reader = spark.readStream.schema(KNOWN_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     path = table_path(spark, tables_dir, name)
     if path.endswith(".parquet"):
         return reader.parquet(path.removesuffix(".parquet") + "[.]parquet")

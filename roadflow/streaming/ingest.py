@@ -25,6 +25,7 @@ from roadflow.schemas import (
     DESCRIPTIONS_KEY, LANDING, READINGS_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
 )
 from roadflow.sources.archive import of_feed, with_stamp
+from roadflow.sources.tables import BYTES_PER_BATCH
 from roadflow.streaming.runner import run_to_end, start
 
 
@@ -125,7 +126,7 @@ def land_feed(
 
 def landing_stream(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Rows appended to a feed's landing table."""
-    return spark.readStream.schema(LANDING).parquet(tables.landing)
+    return spark.readStream.schema(LANDING).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(tables.landing)
 
 
 def stage_feed(spark: SparkSession, tables: FeedTables, drain: bool = True):
@@ -167,6 +168,12 @@ def discover_new_files(spark: SparkSession, archive: DataFrame, seen_path: str)
     return cut_lineage(new_files(archive, seen))
 
 
+def next_run(spark: SparkSession, seen_path: str) -> int:
+    """Number after the last recorded run.  A run that stopped early was not recorded, so
+    the next one takes its number and replaces what it set aside."""
+    return (read_or_empty(spark, seen_path, SEEN_FILES).agg(F.max("run")).first()[0] or 0) + 1
+
+
 def record_seen(spark: SparkSession, files: DataFrame, seen_path: str, run: int) -> None:
     """Add the paths of ``files`` to the seen-files table as taken in by ``run``."""
     rows = files.select("path", "arrived_at", F.lit(run).alias("run"))

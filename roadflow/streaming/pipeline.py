@@ -16,6 +16,7 @@ from roadflow.operators.aggregates import keys_present
 from roadflow.operators.merges import merge_insert_new, read_or_empty
 from roadflow.plans import serving
 from roadflow.sources.archive import with_stamp
+from roadflow.sources.tables import BYTES_PER_BATCH
 from roadflow.streaming import ingest, refresh as curated_refresh
 from roadflow.streaming.runner import run_to_end
 
@@ -25,7 +26,7 @@ HISTORY_LOAD = -1
 
 def staged_stream(spark: SparkSession, feed_tables: ingest.FeedTables) -> DataFrame:
     schema = ingest.STAGED_SCHEMA[feed_tables.feed]
-    return spark.readStream.schema(schema).parquet(feed_tables.staging)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(feed_tables.staging)
 
 
 def load_staged_history(
@@ -58,9 +59,13 @@ def load_staged_history(
     return counts[0].unionByName(counts[1])
 
 
-def refresh(spark: SparkSession, archive: DataFrame, lake: str, run: int) -> tuple[DataFrame, DataFrame]:
-    """Run number ``run`` over the archive as it stands; returns the curated traffic profile
-    and hourly audience."""
+def refresh(
+    spark: SparkSession, archive: DataFrame, lake: str, run: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """One run over the archive as it stands, numbered after the last unless ``run`` is given;
+    returns the curated traffic profile and hourly audience."""
+    if run is None:
+        run = ingest.next_run(spark, f"{lake}/seen_files")
     feeds = {feed: ingest.FeedTables(lake, feed) for feed in FEEDS}
     files = ingest.discover_new_files(spark, archive, f"{lake}/seen_files")
     for tables in feeds.values():
@@ -100,9 +105,18 @@ def intake(spark: SparkSession, lake: str, runs: int) -> DataFrame:
     return every.join(per_run, ["run", "feed"], "left").fillna(0)
 
 
-def refresh_all(spark: SparkSession, archive: DataFrame, lake: str, run: int) -> DataFrame:
-    """One scheduled run, published for serving; row count of each table it maintains."""
+def refresh_all(
+    spark: SparkSession, archive: DataFrame, lake: str, run: int | None = None, database: str | None = None
+) -> DataFrame:
+    """One scheduled run, published for serving; row count of each table it maintains.
+
+    Serving copies are written as Parquet under the lake and, when ``database`` names a JDBC
+    URL, as tables there.
+    """
     profile, audience = refresh(spark, archive, lake, run)
+    if database:
+        serving.publish_jdbc(profile, database, "traffic_status")
+        serving.publish_jdbc(audience, database, "advertising")
     folder = f"{lake}/serving"
     serving.publish_files(profile, folder, "traffic_status")
     serving.publish_files(audience, folder, "advertising")
