@@ -21,8 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id."""
-    copies = ngram_join.near_copies(docs).where("doc_id != component_id")
+    """Of each group of near copies (0.8 of their 5-word shingles in common) keep the document with the smallest id."""
+    copies = ngram_join.near_copies(docs, width=5, percent=80).where("doc_id != component_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
