@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from roadflow.llm.blocks import Block, mix
 from roadflow.llm.chunks import pieces
 
-MIN_WORDS = 50
+#: One whole line is enough, such as "All rights reserved."; lone brackets, rules and one- or two-word lines stay.
+MIN_WORDS = 3
 
 
 def _runs(texts: pd.Series, min_words: int) -> pd.DataFrame:
@@ -70,7 +71,9 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     later = named.join(first, "name").where("doc_id != first.doc_id or start >= first.end")
     gone = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.exists("gone", lambda g: (g["start"] <= i) & (i < g["end"])))
+    dropped = F.flatten(F.transform("gone", lambda g: F.sequence(g["start"], g["end"] - 1)))
+    places = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), dropped)
+    kept = F.transform(places, lambda i: F.get(lines, i.cast("int")))
     rows = texts.join(gone, "doc_id", "left").withColumn("kept", F.when(F.col("gone").isNotNull(), kept))
     return rows.select(
         "doc_id",

@@ -43,3 +43,10 @@ def test_rows_without_ids_and_empty_tables(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted((str(r.doc_id), r.text) for r in remove_repeated_lines(frame, 3).collect()) == [("1", "a b c"), ("1", "a b c"), ("2", ""), ("None", "a b c"), ("None", "a b c")]
     assert remove_repeated_lines(frame.where("doc_id > 5")).count() == 0
+
+
+def test_short_lines_that_many_documents_share_stay_once(spark):
+    rows = [(i, f"own text of page {i}\n}}\nend of page {i}\nAll rights reserved.") for i in range(40)]
+    found = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (found[0].text, found[0].n_removed) == (rows[0][1], 0)
+    assert all((found[i].text, found[i].n_removed) == (f"own text of page {i}\n}}\nend of page {i}", 1) for i in range(1, 40))
