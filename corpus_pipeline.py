@@ -33,13 +33,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents so that every stretch holds the sources in their target weights."""
-    return mixing.in_mixed_order(docs)
+    """Give the documents an order in which every stretch holds the sources in their target weights: adds mix_slot and mix_offset."""
+    return mixing.mix_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to shards of equal size: adds shard and slot."""
-    return ring_sharding.assign_shards(docs)
+    """Deal the documents to shards of equal size, each in the order of the mixture: shard and slot replace the mixture's columns."""
+    place = ["mix_slot", "mix_offset"]
+    keys = docs.select("doc_id", F.crc32(F.col("text").cast("binary")).alias("code"), *place)
+    dealt = ring_sharding.assign_shards(keys, F.col("code")).select("shard", *place, F.floor(F.col("mix_slot") / 1024).alias("cell"))
+    dealt = ring_sharding.numbered(dealt, "shard", ring_sharding.cell_starts(dealt, "shard"), *place).withColumnRenamed("rank", "slot")
+    return docs.drop("shard", "slot").join(dealt, place).drop(*place)
 
 
 STAGES = [

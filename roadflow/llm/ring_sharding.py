@@ -65,6 +65,22 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.range(1).select(F.inline(parsed))
 
 
+def cell_starts(rows: DataFrame, key: str) -> DataFrame:
+    """(key, cell, before): the number of rows of each key in the cells before each of its cells."""
+    earlier = Window.partitionBy(key).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy(key, "cell").agg(F.count("*").alias("n"))
+    return cells.select(key, "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+
+
+def numbered(rows: DataFrame, key: str, starts: DataFrame, *order: str) -> DataFrame:
+    """The rows with ``rank``, gapless from 0 for each key, by ``cell`` and then in the given order.
+
+    No task sorts more than a cell of a key; further columns of ``starts`` are added.
+    """
+    at = F.row_number().over(Window.partitionBy(key, "cell").orderBy(*order)) - 1
+    return rows.withColumn("at", at).join(starts, [key, "cell"]).withColumn("rank", F.col("before") + F.col("at")).drop("at", "before", "cell")
+
+
 def assign_shards(rows: DataFrame, salt: Column | None = None, shards: int = SHARDS) -> DataFrame:
     """The rows with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
