@@ -3,7 +3,7 @@
 A source's rows form blocks.  Its i-th block may start at i / weight and must end by
 (i + 1) / weight, counted in blocks of the mixture; the released block with the earliest
 deadline goes next.  Every stretch from the start then holds each source's weight to
-within one block.  Weights are whole slots of a frame, so one frame's order serves all.
+within one block, however long the mixture is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from roadflow.llm.ring_sharding import small_table
 
 BLOCK_ROWS = 16
-FRAME = 1024
+#: Blocks of a stream whose slots are stored together.
+RUN = 1024
 #: Sources with a smaller share of the rows are mixed in as one; so at most 1 / LEAST_SHARE stand alone.
 LEAST_SHARE = 0.002
 #: Target weights are shares of rows to this power: large sources are held back, small ones come earlier.
@@ -24,46 +25,35 @@ DAMPING = 0.7
 CELLS = 4096
 
 
-def slots_of(weights: dict[str, float], frame: int = FRAME) -> dict[str, int]:
-    """Whole slots of a frame for each weight, one at least, by largest remainder."""
-    total, spare = sum(weights.values()), frame - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: frame - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def frame_order(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots that each source's blocks take in a frame: earliest deadline first among released blocks."""
-    frame = sum(slots.values())
-    released = sorted((i * frame // n, -(-(i + 1) * frame // n), s) for s, n in slots.items() for i in range(n))
-    order, ready, at = {s: [] for s in slots}, [], 0
-    for slot in range(frame):
-        while at < len(released) and released[at][0] <= slot:
-            heapq.heappush(ready, released[at][1:])
-            at += 1
-        order[heapq.heappop(ready)[1]].append(slot)
-    return order
-
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[int]]:
+    """The slots of each stream's blocks; when a stream runs out, the others share its weight.
 
-def schedule(blocks: dict[str, int], weights: dict[str, float], frame: int = FRAME) -> list[dict]:
-    """Ranges of each source's blocks with their place in the mixture.
-
-    When a source runs out within a frame, its remaining slots there stay empty; from the
-    next frame on the other sources share its weight.
+    Time runs so that each stream gets ``weight`` blocks in a unit; a slot takes longer the
+    fewer streams are left.
     """
-    left, done, start, plan = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n for s, n in left.items() if n}:
-        slots = slots_of({s: weights[s] for s in left}, max(frame, len(left)))
-        frames = min(-(-n // slots[s]) for s, n in left.items())
-        for s, order in frame_order(slots).items():
-            taken = min(left[s], frames * slots[s])
-            plan.append({"stream": s, "low": done[s], "high": done[s] + taken, "start": start, "frame": sum(slots.values()), "slots": order})
-            left[s] -= taken
-            done[s] += taken
-        start += frames * sum(slots.values())
-    return plan
+    ends = sorted((n / weights[s], s) for s, n in blocks.items() if n)
+    rates = [0.0]
+    for _, s in reversed(ends):
+        rates.append(rates[-1] + weights[s])
+    slots: dict[str, list[int]] = {s: [] for s in blocks}
+    waiting, ready, now, over = [(0.0, s) for _, s in ends], [], 0.0, 0
+    heapq.heapify(waiting)
+    for slot in range(sum(blocks.values())):
+        left = 1.0
+        while over < len(ends) and (ends[over][0] - now) * rates[len(ends) - over] <= left:
+            left -= (ends[over][0] - now) * rates[len(ends) - over]
+            now, over = ends[over][0], over + 1
+        if over < len(ends):
+            now += left / rates[len(ends) - over]
+        # Times that differ by rounding only are equal.
+        while waiting and (waiting[0][0] < now * (1 - 1e-12) or not ready):
+            _, s = heapq.heappop(waiting)
+            heapq.heappush(ready, ((len(slots[s]) + 1) / weights[s], s))
+        _, s = heapq.heappop(ready)
+        slots[s].append(slot)
+        if len(slots[s]) < blocks[s]:
+            heapq.heappush(waiting, (len(slots[s]) / weights[s], s))
+    return slots
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -87,7 +77,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     damped = {s: (n / total) ** DAMPING for s, n in sizes.items()}
     target = {s: named.get(s, damped[s]) for s in sizes}
     plan = schedule({s: -(-n // block_rows) for s, n in sizes.items()}, target)
-    plan = small_table(spark, plan, "stream: string, low: long, high: long, start: long, frame: int, slots: array<int>")
+    plan = [{"stream": s, "run": i // RUN, "slots": taken[i : i + RUN]} for s, taken in plan.items() for i in range(0, len(taken), RUN)]
+    plan = small_table(spark, plan, "stream: string, run: long, slots: array<long>")
 
     # Rows of a source are numbered cell by cell, so that a large source spreads over many tasks.
     rows = rows.withColumn("stream", F.when(F.col("stream").isin(list(alone)), F.col("stream")).otherwise("others"))
@@ -97,12 +88,6 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     in_cell = Window.partitionBy("stream", "cell").orderBy("place", "row.doc_id")
     ranked = rows.withColumn("at", F.row_number().over(in_cell) - 1).join(cells, ["stream", "cell"])
     ranked = ranked.select("row", "stream", (F.col("before") + F.col("at")).alias("rank")).withColumn("block", F.floor(F.col("rank") / block_rows))
-    found = ranked.join(plan, "stream").where("block >= low and block < high").withColumn("turn", F.col("block") - F.col("low"))
-    slot = F.expr("start + turn div size(slots) * frame + slots[cast(turn % size(slots) as int)]")
+    found = ranked.withColumn("run", F.floor(F.col("block") / RUN)).join(plan, ["stream", "run"])
+    slot = F.get("slots", F.pmod("block", F.lit(RUN)).cast("int"))
     return found.select("row.*", slot.alias("mix_slot"), F.pmod("rank", F.lit(block_rows)).cast("int").alias("mix_offset"))
-
-
-def in_mixed_order(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """The rows in the order of the mixture, with the columns they had."""
-    mixed = mix_sources(documents, weights)
-    return mixed.orderBy("mix_slot", "mix_offset").select(*[F.col(f"`{c}`") for c in documents.columns if c not in ("mix_slot", "mix_offset")])

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from roadflow.llm.mixing import mix_sources
+from roadflow.llm.mixing import mix_sources, schedule
 from roadflow.llm.ring_sharding import assign_shards
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string, cell int, stream int, arc string"
@@ -52,6 +52,15 @@ def test_each_source_keeps_within_a_block_of_its_weight(spark):
             assert abs(seen[source] - share * (slot + 1)) < 1
 
 
+def test_exact_weights_hold_over_a_long_mixture():
+    weights = {"big": 0.5} | {f"s{i}": 0.5 / 9 for i in range(9)}
+    slots = schedule({s: int(60_000 * w) for s, w in weights.items()}, weights)
+    assert sorted(x for taken in slots.values() for x in taken) == list(range(sum(map(len, slots.values()))))
+    for source, taken in slots.items():
+        # Just before and just after each block.
+        assert all(abs(i - weights[source] * slot) < 1 and abs(i + 1 - weights[source] * (slot + 1)) < 1 for i, slot in enumerate(taken[:-2])), source
+
+
 def test_empty_tables(spark):
     none = documents(spark, {})
     assert assign_shards(none).count() == 0
