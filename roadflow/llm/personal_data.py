@@ -23,7 +23,7 @@ UNKNOWN = r"(?<!\S)(?=\S{6,64}(?!\S))(?:[^\s0-9]*[0-9]){4}\S*"
 #: Characters before an identifier in which its pattern is looked for.
 REACH = 40
 ROUNDS = 3
-#: Different identifiers that a pattern must precede, and the score that makes one trusted.
+#: Different identifiers, known or found in the round before, that a pattern must precede, and the score that makes one trusted.
 SUPPORT, TRUST = 5, 0.9
 
 
@@ -96,8 +96,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     edges = seen.groupBy("pattern", F.col("span.value").alias("value")).agg((F.min("span.kind") < 4).cast("double").alias("seed"))
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-        trusted = patterns.where((F.col("seeds") >= SUPPORT) & (F.col("trust") >= TRUST)).select("pattern", "trust")
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= TRUST).alias("support"))
+        trusted = patterns.where((F.col("support") >= SUPPORT) & (F.col("trust") >= TRUST)).select("pattern", "trust")
         values = edges.join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
         scored = edges.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best")
     added = seen.where("span.kind = 4").join(trusted.select("pattern"), "pattern", "left_semi")

@@ -52,3 +52,12 @@ def test_trusted_patterns_reveal_unknown_forms(spark, workdir):
     found = {r.doc_id: r.spans for r in find_personal_data(spark, workdir).collect()}
     assert found[200] == "context:11:23"
     assert not any(found[i] for i in (*range(100, 120), 201))
+
+
+def test_found_identifiers_make_further_patterns_trusted(spark, workdir):
+    rows = [(i, f"and reach: user{i}@mail.example for it") for i in range(400)]
+    rows += [(i, f"and reach: XK-4711-{i} or passport XK-4711-{i} for it") for i in range(500, 520)]
+    rows += [(600, "her passport ZZ-9315-77 is here"), (601, "part ZZ-9315-78 is sold")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    found = {r.doc_id: r.spans for r in find_personal_data(spark, workdir).collect()}
+    assert (found[600], found[601]) == ("context:13:23", "")
