@@ -20,8 +20,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{12,}"), re.compile(r"[0-9a-f]{32,}")
 DIGIT, WORD = re.compile(r"[0-9]"), re.compile(r"[^\s\"'=:]+|[=:]")
-#: A secret has eight characters or more, a letter and a digit; lines without such a word are all outside.
-LIKELY = re.compile(r"(?=[^\s\"'=:]*[0-9])(?=[^\s\"'=:]*[A-Za-z])[^\s\"'=:]{8,}")
+#: Where the field looks: at words of eight characters or more with a digit, at long words of any shape, and at words that introduce secrets.
+LIKELY = re.compile(
+    r"""(?=[^\s"'=:]*[0-9])[^\s"'=:]{8,}|[^\s"'=:]{16,}"""
+    r"|(?<![^\W_])(?:pwd|pass(?:word|wd|phrase|code)?|pin|secret|token|(?:api_?)?key|credential|login|auth)s?(?![^\W_])",
+    re.IGNORECASE,
+)
 TRAINING_LINES = 4000
 #: Words before and after a likely one that are tagged with it.
 AROUND = 8
@@ -47,7 +51,7 @@ def known_spans(text: str) -> list[Span]:
 def windows(text: str) -> Iterator[list[re.Match]]:
     """Runs of words around those that may be secrets; a run stays within its line."""
     last = -1
-    for likely in LIKELY.finditer(text) if DIGIT.search(text) else ():
+    for likely in LIKELY.finditer(text):
         if likely.start() < last:
             continue
         start = text.rfind("\n", 0, likely.start()) + 1
@@ -138,7 +142,7 @@ def decode(rows: list[list[int]], model: tuple[np.ndarray, np.ndarray]) -> list[
 
 def tagged_spans(text: str, model: tuple[np.ndarray, np.ndarray], known: list[Span]) -> list[Span]:
     """Secrets that the model finds outside of the known ones."""
-    found, lower = [], text.lower() if DIGIT.search(text) else ""
+    found, lower = [], text.lower()
     for run in windows(text):
         tags, open_ = decode(features(run, lower), model), None
         for word, tag in [*zip(run, tags, strict=True), (None, OUTSIDE)]:
@@ -166,7 +170,7 @@ def train(documents: DataFrame, most: int = TRAINING_LINES) -> tuple[np.ndarray,
                     rows.append((np.array(features(run, lower), np.int16).tobytes(), bytes(tags)))
             yield pd.DataFrame(rows, columns=["features", "tags"])
 
-    runs = documents.select("text").where(F.col("text").rlike("[0-9]")).mapInPandas(sequences, "features binary, tags binary")
+    runs = documents.select("text").where("text is not null").mapInPandas(sequences, "features binary, tags binary")
     rows = runs.orderBy(F.xxhash64("features"), "features").limit(most).collect()
     return fit([(np.frombuffer(r.features, np.int16).reshape(len(r.tags), -1).tolist(), list(r.tags)) for r in rows])
 

@@ -41,3 +41,15 @@ def test_like_surroundings_reveal_other_secrets(spark):
     found = {r.doc_id: r for r in find(other, train(documents)).collect()}
     assert [(s.start, s.end) for s in found[1].added] == [(14, 38)] and not found[1].known
     assert not found[2].added and not found[3].added
+
+
+def test_secrets_without_digits_are_found_by_their_surroundings(spark):
+    rng = random.Random(3)
+    word = lambda n=5: "".join(rng.choice("abcdefgh") for _ in range(n))
+    secret = lambda: "-".join(word() for _ in range(2))
+    rows = [(i, f'{word()} {word()} token = "{secret()}" {word()}') for i in range(150)] + [(i, f"{word()} {word(11)} key {word()} {word()}") for i in range(200, 350)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    other = spark.createDataFrame([(1, 'see token == "horse-stall" here'), (2, "see plain words here")], "doc_id long, text string")
+    found = {r.doc_id: r for r in find(other, train(documents)).collect()}
+    assert [(s.start, s.end) for s in found[1].added] == [(14, 25)] and not found[1].known
+    assert not found[2].added
