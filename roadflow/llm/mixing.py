@@ -1,28 +1,30 @@
-"""Sources interleaved to target weights by Pfair scheduling, in DataFrame operations only.
+"""Sources interleaved to target weights by Pfair scheduling.
 
 A source's rows form blocks.  Its i-th block may start at i / weight and must end by
 (i + 1) / weight, counted in blocks of the mixture; the released block with the earliest
 deadline goes next.  Every stretch from the start then holds each source's weight to
 within one block, however long the mixture is.
+
+Sources of equal size and weight are scheduled as one stream and take turns in it, which
+keeps each of them within a block too.  So the schedule grows with the number of blocks
+and of different sizes, not with the number of sources.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.ring_sharding import small_table
+from roadflow.llm.ring_sharding import cell_starts, numbered, small_table
 
 BLOCK_ROWS = 16
-#: Blocks of a stream whose slots are stored together.
-RUN = 1024
-#: Sources with a smaller share of the rows are mixed in as one; so at most 1 / LEAST_SHARE stand alone.
-LEAST_SHARE = 0.002
 #: Target weights are shares of rows to this power: large sources are held back, small ones come earlier.
 DAMPING = 0.7
 CELLS = 4096
+#: Blocks of a stream whose slots are stored together.
+RUN = 1024
 
 
 def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, list[int]]:
@@ -59,35 +61,32 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, lis
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows with their place in a mixture of sources: ``mix_slot`` and ``mix_offset`` within the slot's block.
 
-    ``weights`` are target weights by source; sources not named, or without it each
-    source with a thousandth part of the rows or so, count by their damped share.  Every
-    row appears once; rows of a null source are a source of their own.  Columns named
-    mix_slot or mix_offset are replaced; all others stay.
+    ``weights`` are target weights by source; sources not named count by their damped
+    share.  Every row appears once; rows of a null source are a source of their own.
+    Columns named mix_slot or mix_offset are replaced; all others stay.
     """
     spark = documents.sparkSession
     columns = [F.col(f"`{c}`") for c in documents.columns if c not in ("mix_slot", "mix_offset")]
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
     rows = documents.select(F.struct(*columns).alias("row"), source.alias("stream"), F.xxhash64("doc_id").alias("place"))
-    total = rows.count()
-    named = {f"={s}": w for s, w in (weights or {}).items()}
-    counts = rows.groupBy("stream").count()
-    alone = {r.stream: r["count"] for r in counts.where((F.col("count") >= LEAST_SHARE * total) | F.col("stream").isin(list(named))).collect()}
-    rest = total - sum(alone.values())
-    sizes = alone | ({"others": rest} if rest else {})
-    damped = {s: (n / total) ** DAMPING for s, n in sizes.items()}
-    target = {s: named.get(s, damped[s]) for s in sizes}
-    plan = schedule({s: -(-n // block_rows) for s, n in sizes.items()}, target)
-    plan = [{"stream": s, "run": i // RUN, "slots": taken[i : i + RUN]} for s, taken in plan.items() for i in range(0, len(taken), RUN)]
-    plan = small_table(spark, plan, "stream: string, run: long, slots: array<long>")
+    rows = rows.withColumn("cell", F.pmod("place", F.lit(CELLS)).cast("int"))
+
+    named = small_table(spark, [{"stream": f"={s}", "weight": w} for s, w in (weights or {}).items()], "stream: string, weight: double")
+    sources = rows.groupBy("stream").agg(F.count("*").alias("size")).join(F.broadcast(named), "stream", "left")
+    kind = F.concat_ws("/", F.col("size").cast("string"), F.col("weight").cast("string"))
+    sources = sources.select("stream", "size", "weight", kind.alias("kind"), F.pmod(F.xxhash64("stream"), F.lit(CELLS)).cast("int").alias("cell"))
+    kinds = sources.groupBy("kind", "size", "weight").agg(F.count("*").alias("members")).collect()
+    total = sum(k["size"] * k.members for k in kinds)
+    target = {k.kind: k.members * ((k["size"] / total) ** DAMPING if k.weight is None else k.weight) for k in kinds}
+    slots = schedule({k.kind: k.members * -(-k["size"] // block_rows) for k in kinds}, target)
+    plan = [{"kind": k, "run": i // RUN, "slots": taken[i : i + RUN]} for k, taken in slots.items() for i in range(0, len(taken), RUN)]
+    plan = small_table(spark, plan, "kind: string, run: long, slots: array<long>")
+    members = small_table(spark, [{"kind": k.kind, "members": k.members} for k in kinds], "kind: string, members: long")
 
     # Rows of a source are numbered cell by cell, so that a large source spreads over many tasks.
-    rows = rows.withColumn("stream", F.when(F.col("stream").isin(list(alone)), F.col("stream")).otherwise("others"))
-    rows = rows.withColumn("cell", F.pmod("place", F.lit(CELLS)).cast("int"))
-    earlier = Window.partitionBy("stream").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = rows.groupBy("stream", "cell").agg(F.count("*").alias("n")).select("stream", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    in_cell = Window.partitionBy("stream", "cell").orderBy("place", "row.doc_id")
-    ranked = rows.withColumn("at", F.row_number().over(in_cell) - 1).join(cells, ["stream", "cell"])
-    ranked = ranked.select("row", "stream", (F.col("before") + F.col("at")).alias("rank")).withColumn("block", F.floor(F.col("rank") / block_rows))
-    found = ranked.withColumn("run", F.floor(F.col("block") / RUN)).join(plan, ["stream", "run"])
+    turns = numbered(sources, "kind", cell_starts(sources, "kind"), "stream").join(members, "kind").select("stream", "kind", "members", F.col("rank").alias("turn"))
+    ranked = numbered(rows, "stream", cell_starts(rows, "stream").join(turns, "stream"), "place", "row.doc_id")
+    block = F.floor(F.col("rank") / block_rows) * F.col("members") + F.col("turn")
+    found = ranked.withColumn("block", block).withColumn("run", F.floor(F.col("block") / RUN)).join(plan, ["kind", "run"])
     slot = F.get("slots", F.pmod("block", F.lit(RUN)).cast("int"))
     return found.select("row.*", slot.alias("mix_slot"), F.pmod("rank", F.lit(block_rows)).cast("int").alias("mix_offset"))

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from roadflow.llm.mixing import mix_sources, schedule
+from roadflow.llm.mixing import DAMPING, mix_sources, schedule
 from roadflow.llm.ring_sharding import assign_shards
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string, cell int, stream int, arc string"
@@ -61,6 +61,16 @@ def test_exact_weights_hold_over_a_long_mixture():
         assert all(abs(i - weights[source] * slot) < 1 and abs(i + 1 - weights[source] * (slot + 1)) < 1 for i, slot in enumerate(taken[:-2])), source
 
 
+def test_many_small_sources_keep_their_own_weights(spark):
+    frame = documents(spark, {"big": 1500} | {f"s{i}": 3 for i in range(500)}).where("source is not null").dropDuplicates(["doc_id"])
+    rows = mix_sources(frame, block_rows=1).collect()
+    assert sorted(r.mix_slot for r in rows) == list(range(3000))
+    big, small = 0.5**DAMPING, 0.001**DAMPING
+    start = Counter(r.source for r in rows if r.mix_slot < 1000)
+    assert abs(start["big"] - 1000 * big / (big + 500 * small)) < 1
+    assert all(abs(start[f"s{i}"] - 1000 * small / (big + 500 * small)) < 1 for i in range(500))
+
+
 def test_empty_tables(spark):
     none = documents(spark, {})
     assert assign_shards(none).count() == 0
