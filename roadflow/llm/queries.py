@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm import decontamination, line_runs, mixing, ngram_join, passage_quality, personal_data, ring_sharding, secret_tagging, spot_signatures, suffix_dedup
+from roadflow.llm import decontamination, line_runs, mixing, ngram_join, passage_quality, personal_data, piece_tokenizer, ring_sharding, secret_tagging, spot_signatures, suffix_dedup, token_alignment
 
 #: Documents that score less are taken for junk.
 GOOD = 0.3
@@ -157,3 +157,21 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without runs of lines that an earlier one already holds."""
     return line_runs.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as ids of the 32,000-piece vocabulary, and the text that they decode to, as digests."""
+    tokens = piece_tokenizer.tokenize(_table(spark, tables_dir, "documents"))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual the linked pairs are in all documents."""
+    scored = token_alignment.score_links(_table(spark, tables_dir, "documents"))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
