@@ -7,15 +7,18 @@ follow a trusted pattern are found too.  Built from DataFrame functions only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.session import scratch_dir
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
-ADDRESS = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+# Possessive repeats need no stack, and matches begin only where a run of characters does, so that long runs take linear time.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+ADDRESS = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 #: A run of 14 digits or more; shorter ones are no card numbers.
-CARD = r"[0-9]([\x20-]?[0-9]){13,}"
+CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "context")
 #: What may be an identifier of unknown form: a word of six characters or more with four digits.
@@ -23,19 +26,20 @@ UNKNOWN = r"(?<!\S)(?=\S{6,64}(?!\S))(?:[^\s0-9]*[0-9]){4}\S*"
 #: Characters before an identifier in which its pattern is looked for.
 REACH = 40
 ROUNDS = 3
+SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
+BLOCK = 256
 #: Different identifiers, known or found in the round before, that a pattern must precede, and the score that makes one trusted.
 SUPPORT, TRUST = 5, 0.9
 
 
 def _none() -> Column:
-    return F.array().cast("array<struct<start: int, kind: int, end: int, value: string>>")
+    return F.array().cast(SPANS)
 
 
 def spans(text: Column, pattern: str, kind: int) -> Column:
     """Matches of a pattern, leftmost first: structs of start, kind, end (code points) and value."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, b: F.struct(m.alias("m"), F.char_length(b).alias("b")))
-    start = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["b"]
@@ -43,7 +47,24 @@ def spans(text: Column, pattern: str, kind: int) -> Column:
         one = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["m"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
 
-    return F.aggregate(pairs, start, add, lambda s: s["spans"])
+    def located(pairs: Column, lengths: Column) -> Column:
+        total = lambda i: F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), lambda n, x: n + x)
+        start = lambda i: F.struct(total(i).alias("at"), _none().alias("spans"))
+        block = lambda i: F.aggregate(F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)), start(i), add, lambda s: s["spans"])
+        return F.flatten(F.transform(_blocks(pairs), block))
+
+    length = lambda pairs, i: F.aggregate(F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)), F.lit(0), lambda n, p: n + p["b"] + F.char_length(p["m"]))
+    return _with(pairs, lambda p: _with(F.transform(_blocks(p), lambda i: length(p, i)), lambda lengths: located(p, lengths)))
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """Numbers of an array's blocks: adding up within blocks keeps texts with very many matches from taking quadratic time."""
+    return F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
 
 
 def _digits(value: Column) -> Column:

@@ -45,6 +45,14 @@ def test_known_forms_match_plain_search(spark, workdir):
     assert all(set(joined.split(",")) - {""} <= spans[i] for i, _, _, joined in plain if i != 902)
 
 
+def test_very_long_runs(spark, workdir):
+    n = 1_000_000
+    texts = ["7" * n, "1." * 80_000 + "x", "4 " * n, "4-" * n + "@", "a" * n + "@b" + ".c" * n, "+1" + "(" * n, "a@b.c_d@e.f%g@h.i", "7" * n + "@", " 4111111111111111 " * 300]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    found = {r.doc_id: [r.n_email, r.n_ip, r.n_card, r.n_phone] for r in find_personal_data(spark, workdir).collect()}
+    assert found == {0: [0] * 4, 1: [0, 20_000, 0, 0], 2: [0] * 4, 3: [0] * 4, 4: [1, 0, 0, 0], 5: [0] * 4, 6: [3, 0, 0, 0], 7: [0] * 4, 8: [0, 0, 300, 0]}
+
+
 def test_trusted_patterns_reveal_unknown_forms(spark, workdir):
     rows = [(i, f"and reach: user{i}@mail.example for it") for i in range(60)] + [(i, f"bolt size {i}00123 fits") for i in range(100, 120)]
     rows += [(200, "and reach: XK-4711-0815 for it"), (201, "part XK-4711-0816 is sold")]
