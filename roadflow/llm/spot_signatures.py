@@ -11,28 +11,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Frequent function words of English, German, French and Spanish.
-ANCHORS = "a an and is of that the to das der die ist und de du est et la le les el en los que y".split()
+ANCHORS = """
+a an and are as at be by for from have in is it not of on or that the this to was were with
+das dem den der des die ein eine für im in ist mit nicht sich und von zu
+à au aux avec ce dans de des du en est et la le les ne par pas pour qui sur un une
+al con de del el en es la las lo los no para por que se su un una y
+""".split()
 CHAIN = 3
+#: Spaces and punctuation of Latin scripts, and Unicode's general and ideographic punctuation, in lower-cased text.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F]++"
 
 
 def _anchor_pattern(anchors: list[str]) -> str:
-    """Any anchor as a whole word, with the character before it; alternatives branch by first letter."""
-    by_letter = {word[0]: [w[1:] for w in anchors if w[0] == word[0]] for word in sorted(anchors)}
+    """Any anchor between spaces; alternatives branch by first letter."""
+    by_letter = {word[0]: [w[1:] for w in dict.fromkeys(anchors) if w[0] == word[0]] for word in sorted(anchors)}
     words = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in by_letter.items())
-    return rf"[^\p{{L}}](?:{words})(?=[^\p{{L}}])"
+    return f" (?:{words})(?= )"
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
     """Sorted distinct signatures (32-bit hashes) of a text: one for each anchor followed by content words.
 
-    A signature is the next content words, ``chain`` at most, up to the next anchor.  In a
-    text without anchors each word is one; a null or empty text has none.
+    A signature is the next content words, ``chain`` at most, up to the next anchor; case,
+    punctuation and spacing don't matter.  In a text without anchors each word is one; a
+    null or empty text has none.
     """
-    lower = F.lower(text)
-    spots = F.split(F.concat(F.lit(" "), lower, F.lit(" ")), _anchor_pattern(anchors))
+    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), SEPARATORS, " "), F.lit(" "))
+    spots = F.split(plain, _anchor_pattern(anchors))
     chains = F.transform(F.slice(spots, F.lit(2), F.size(spots)), lambda s: F.rtrim(F.substring_index(s, " ", chain + 1)))
     codes = F.transform(F.filter(chains, lambda s: s != ""), lambda s: F.hash(s))
-    words = F.transform(F.split(lower, " "), lambda s: F.hash(s))
+    words = F.transform(F.split(F.trim(plain), " "), lambda s: F.hash(s))
     found = F.when(F.size(spots) > 1, codes).otherwise(words)
     return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(F.array_sort(F.array_distinct(found)))
 
