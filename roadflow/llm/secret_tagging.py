@@ -8,10 +8,12 @@ known form and finds others in like surroundings.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,7 @@ Span = tuple[int, int, int]
 def known_spans(text: str) -> list[Span]:
     """(start, kind, end) of assignments, access keys and long hexadecimal strings, in order."""
     found = []
-    lower = text.lower()
-    if any(name in lower for name in NAMES):
+    if is_named(text):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -66,10 +67,7 @@ def windows(text: str) -> Iterator[list[re.Match]]:
 
 
 def _code(*feature: object) -> int:
-    value = 0
-    for c in repr(feature).encode():
-        value = (value * 131 + c) % 2147483647
-    return value % FEATURES
+    return zlib.crc32(repr(feature).encode("utf-8", "replace")) % FEATURES
 
 
 def _shape(word: str) -> str:
@@ -81,10 +79,14 @@ def _shape(word: str) -> str:
     return "".join(sorted(seen))[:6]
 
 
-def features(words: list[re.Match], text: str) -> list[list[int]]:
-    """Feature numbers of each word: its shape and size, its neighbours, and of the whole text."""
-    named = any(name in text for name in NAMES)
-    plain = [w[0] for w in words]
+def is_named(text: str) -> bool:
+    """Whether the text speaks of passwords, tokens or keys anywhere."""
+    lower = text.lower()
+    return any(name in lower for name in NAMES)
+
+
+def features(plain: list[str], named: bool) -> list[list[int]]:
+    """Feature numbers of each word: its shape and size, its neighbours, and whether the whole text is ``named``."""
     rows = []
     for i, word in enumerate(plain):
         size, digits = min(len(word) // 4, 10), sum(c.isdigit() for c in word)
@@ -142,9 +144,9 @@ def decode(rows: list[list[int]], model: tuple[np.ndarray, np.ndarray]) -> list[
 
 def tagged_spans(text: str, model: tuple[np.ndarray, np.ndarray], known: list[Span]) -> list[Span]:
     """Secrets that the model finds outside of the known ones."""
-    found, lower = [], text.lower()
+    found, named = [], is_named(text)
     for run in windows(text):
-        tags, open_ = decode(features(run, lower), model), None
+        tags, open_ = decode(features([w[0] for w in run], named), model), None
         for word, tag in [*zip(run, tags, strict=True), (None, OUTSIDE)]:
             if tag != INSIDE and open_:
                 found.append(open_)
@@ -156,23 +158,49 @@ def tagged_spans(text: str, model: tuple[np.ndarray, np.ndarray], known: list[Sp
     return [s for s in found if not any(k[0] < s[2] and s[0] < k[2] for k in known)]
 
 
-def train(documents: DataFrame, most: int = TRAINING_LINES) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on ``most`` runs of words at most, those of least hash; known secrets give the tags."""
+def _least(lines: pd.DataFrame, most: int) -> pd.DataFrame:
+    """The different lines of least code, so many with a known secret and so many without."""
+    return lines.sort_values("code", kind="stable").drop_duplicates("code").groupby("secret").head(most)
+
+
+def training_lines(documents: DataFrame, most: int = TRAINING_LINES) -> pd.DataFrame:
+    """Different runs of words from the whole corpus, half of the places for those with a known secret: (code, secret, line, named, tags).
 
-    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Those whose text has the least hash are taken, whatever the number of copies.  Tasks
+    pass on the best of their own, and a fixed number of tasks the best of all.
+    """
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                known, lower = known_spans(text), text.lower()
+                known, named = known_spans(text), is_named(text)
                 for run in windows(text):
-                    inside = [any(a <= w.start() and w.end() <= b and len(w[0]) >= 8 for a, _, b in known) for w in run]
+                    start, end = run[0].start(), run[-1].end()
+                    near = [k for k in known if k[0] < end and start < k[2]]
+                    inside = [any(a <= w.start() and w.end() <= b and len(w[0]) >= 8 for a, _, b in near) for w in run] if near else [False] * len(run)
                     tags = [(INSIDE if i and inside[i - 1] else BEGIN) if flag else OUTSIDE for i, flag in enumerate(inside)]
-                    rows.append((np.array(features(run, lower), np.int16).tobytes(), bytes(tags)))
-            yield pd.DataFrame(rows, columns=["features", "tags"])
+                    line = text[start:end]
+                    rows.append((xxhash.xxh64_intdigest(line.encode()) >> 1, any(inside), line, named, bytes(tags)))
+            yield pd.DataFrame(rows, columns=["code", "secret", "line", "named", "tags"])
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for frame in frames:
+            kept = _least(frame if kept is None else pd.concat([kept, frame]), most // 2)
+        if kept is not None:
+            yield kept
 
-    runs = documents.select("text").where("text is not null").mapInPandas(sequences, "features binary, tags binary")
-    rows = runs.orderBy(F.xxhash64("features"), "features").limit(most).collect()
-    return fit([(np.frombuffer(r.features, np.int16).reshape(len(r.tags), -1).tolist(), list(r.tags)) for r in rows])
+    lines = documents.select("text").where("text is not null").mapInPandas(lambda batches: best(found(batches)), "code long, secret boolean, line string, named boolean, tags binary")
+    for few in ([], [8]):
+        lines = lines.repartition(*few, "code").mapInPandas(best, lines.schema)
+    return _least(lines.toPandas(), most // 2)
+
+
+def train(documents: DataFrame, most: int = TRAINING_LINES) -> tuple[np.ndarray, np.ndarray]:
+    """Fit on ``most`` runs of words at most; known secrets give the tags."""
+    lines = training_lines(documents, most)
+    return fit([(features(WORD.findall(line), named), list(tags)) for line, named, tags in zip(lines["line"], lines["named"], lines["tags"], strict=True)])
 
 
 def find_secrets(documents: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:

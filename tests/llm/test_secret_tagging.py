@@ -6,7 +6,7 @@ import re
 
 from roadflow.llm.queries import find_secrets
 from roadflow.llm.secret_tagging import find_secrets as find
-from roadflow.llm.secret_tagging import train
+from roadflow.llm.secret_tagging import train, training_lines
 
 
 def expected(text):
@@ -53,3 +53,24 @@ def test_secrets_without_digits_are_found_by_their_surroundings(spark):
     found = {r.doc_id: r for r in find(other, train(documents)).collect()}
     assert [(s.start, s.end) for s in found[1].added] == [(14, 25)] and not found[1].known
     assert not found[2].added
+
+
+def test_few_secrets_among_many_lines_are_enough(spark):
+    rng = random.Random(4)
+    value = lambda: "".join(rng.choice("abcdefghij0123456789") for _ in range(24))
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    common = "\n".join([f"order {value()} shipped"] * 3000)
+    rows = [(i, f'{word()} {word()} token = "{value()}" {word()}') for i in range(60)]
+    rows += [(i, "\n".join(f"{word()} size {rng.randrange(10**9)}mm {word()}" for _ in range(100)) + f"\n{common}") for i in range(100, 220)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    lines = training_lines(documents, 1000)
+    assert lines["secret"].sum() == 60 and len(lines) == 560 and lines["code"].is_unique
+    other = spark.createDataFrame([(1, f'see token == "{value()}" here'), (2, "see size 123456789mm here")], "doc_id long, text string")
+    found = {r.doc_id: r for r in find(other, train(documents)).collect()}
+    assert [(s.start, s.end) for s in found[1].added] == [(14, 38)]
+    assert not found[2].added
+
+
+def test_an_empty_table_and_clashing_names(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string, known string, added int, code int")
+    assert find(documents, train(documents)).collect() == []
