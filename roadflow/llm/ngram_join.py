@@ -17,17 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.blocks import Block, mix, ranges
-from roadflow.llm.chunks import CHUNK_BYTES, chunk_count, dealt, in_order, packed
+from roadflow.llm.chunks import CHUNK_BYTES, chunk_count, dealt, in_order, packed, pieces
 from roadflow.llm.components import connected
 from roadflow.session import scratch_dir
 
 SPACE = (0x20, *range(0x09, 0x0E))
 #: 64-bit words of a set's parity sketch, by which the suffix filter bounds differences.
 SKETCH = 4
+#: Text hashed at once; hashing takes some fifty times as much memory.
+HASHED_BYTES = 256 << 10
+#: Shingles before a common one that tell whether the pair has met already.
+EARLIER = 3
 
 
 def shingle_sets(texts: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one text after the other, and their number."""
+    found = [_shingles(part["text"], width) for part in pieces(texts.to_frame("text"), HASHED_BYTES)]
+    return np.concatenate([np.empty(0, np.uint64), *[codes for codes, _ in found]]), np.concatenate([np.empty(0, np.int64), *[counts for _, counts in found]])
+
+
+def _shingles(texts: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
     block = Block(texts, lower=True)
     starts, ends, first = block.words(SPACE)
     words = block.hasher().spans(starts, ends)
@@ -111,17 +120,20 @@ def _needed(size: Column, other: Column, percent: int) -> Column:
     return F.ceil((size + other) * percent / F.lit(100 + percent) - F.lit(1e-9))
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
+def _may_link(a: str, b: str, percent: int, first: bool) -> Column:
     """Length, positional and suffix filters for two documents that meet at a shingle of their prefixes.
 
-    The sets' parity sketches differ in no more bits than the sets do in shingles.
+    The sets' parity sketches differ in no more bits than the sets do in shingles.  With
+    ``first``, pairs that have met at an earlier shingle are left out: where they first meet,
+    all that they have in common lies ahead.
     """
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     needed = _needed(n, m, percent)
     left = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
     apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)), F.lit(0))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (left + before >= needed) & (apart <= n + m - 2 * needed)
+    overlap = (left >= needed) & ~F.arrays_overlap(f"{a}.earlier", f"{b}.earlier") if first else left + before >= needed
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (apart <= n + m - 2 * needed) & overlap
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,18 +160,19 @@ def near_copies(documents: DataFrame, width: int = 4, percent: int = 85, chunk_b
     classes = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = profiles.where("n_shingles > 0").select("doc_id", "digest").join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     sets = profiles.where("prefix is not null").join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    met = sets.select("doc_id", F.col("n_shingles").alias("n"), "alone", "sketch", F.posexplode("prefix").alias("at", "token"))
-    met = met.select("token", "doc_id", "n", (F.col("alone") + F.col("at")).alias("place"), "sketch")
+    met = sets.select("doc_id", F.col("n_shingles").alias("n"), "alone", "sketch", "prefix", F.posexplode("prefix").alias("at", "token"))
+    earlier = F.slice("prefix", F.greatest(F.col("at") - EARLIER + 1, F.lit(1)), F.least("at", F.lit(EARLIER)))
+    met = met.select("token", "doc_id", "n", (F.col("alone") + F.col("at")).alias("place"), "sketch", earlier.alias("earlier"))
     several = met.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("token")
     met.join(several, "token", "left_semi").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
     def compare(now: DataFrame, central: bool) -> DataFrame:
         """Links between groups that meet at a shingle: with its most central document, or all."""
-        seen = now.select("token", F.struct("place", "n", "doc_id", "group", "sketch").alias("u"))
+        seen = now.select("token", F.struct("place", "n", "doc_id", "group", "sketch", "earlier").alias("u"))
         several = seen.groupBy("token").agg(F.min("u").alias("v"), F.min("u.group").alias("low"), F.max("u.group").alias("high")).where("low < high")
         others = several.select("token", "v") if central else seen.join(several.select("token"), "token", "left_semi").withColumnRenamed("u", "v")
-        pairs = seen.join(others, "token").where((F.col("u.group") != F.col("v.group")) & _may_link("u", "v", percent))
+        pairs = seen.join(others, "token").where((F.col("u.group") != F.col("v.group")) & _may_link("u", "v", percent, first=not central))
         pairs = pairs.select(F.least("u.doc_id", "v.doc_id").alias("a"), F.greatest("u.doc_id", "v.doc_id").alias("b")).distinct()
         _links(pairs, sets, percent).write.parquet(f"{folder}/links-{'central' if central else 'other'}")
         return spark.read.parquet(f"{folder}/links-{'central' if central else 'other'}")
