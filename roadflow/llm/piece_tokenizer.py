@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: Words up to so many characters are merged side by side.
 SHORT = 32
 NONE = np.iinfo(np.int32).max
-#: Text encoded together; words that repeat in it are merged once.
-BATCH_BYTES = 8 << 20
+#: Merged words kept for later batches.
+KNOWN_WORDS = 400_000
+BATCH_BYTES = 4 << 20
 
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -37,7 +39,9 @@ codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.sta
 class PieceTokenizer:
     """Encodes and decodes with a model file's vocabulary; no special tokens but an end id on request."""
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, library: SentencePieceProcessor | None = None):
+        self.library = library
+        self._forget()
         model = sentencepiece_model_pb2.ModelProto()
         with open(model_file, "rb") as file:
             model.ParseFromString(file.read())
@@ -177,20 +181,41 @@ class PieceTokenizer:
             ids[ranges(places, sizes[odd])] = np.concatenate(spelled)[ranges((np.cumsum(widths) - widths)[which], widths[which])]
         return ids, sizes
 
-    def encode(self, texts: Sequence[str | None], end: bool = False) -> list[np.ndarray]:
-        """Ids of each text; a null one is empty."""
-        index: dict[str, int] = {}
+    def learn(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """Numbers of each text's words; words not met before are merged, and compared with the library's ids if it is given."""
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        known, old = self.known, len(self.known)
         numbers = []
         for text in texts:
             words = self.words.findall(f" {text}".replace(" ", SPACE)) if text else ()
-            numbers.append(np.fromiter((index.setdefault(word, len(index)) for word in words), np.int64))
-        ids, starts = self._encode_words(list(index))
-        used = np.concatenate([*numbers, np.empty(0, np.int64)])
-        sizes = starts[used + 1] - starts[used]
-        tokens = ids[ranges(starts[used], sizes)].astype(np.int32)
-        cuts = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, numbers)])]
+            numbers.append(np.array([known.setdefault(word, len(known)) for word in words], np.int64))
+        fresh = list(islice(known, old, None))
+        ids, starts = self._encode_words(fresh)
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + starts[1:]))
+        if self.library:
+            theirs = self.library.encode([word[1:] for word in fresh], num_threads=1)
+            flat = ids.tolist()
+            self.disputed.update(old + i for i, (a, b) in enumerate(pairwise(starts.tolist())) if flat[a:b] != theirs[i])
+        return numbers
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.disputed = np.empty(0, np.int32), np.zeros(1, np.int64), set()
+
+    def spell(self, words: Sequence[np.ndarray], end: bool = False) -> list[np.ndarray]:
+        """Ids of texts given by the numbers of their words."""
+        used = np.concatenate([*words, np.empty(0, np.int64)])
+        sizes = self.starts[used + 1] - self.starts[used]
+        tokens = self.ids[ranges(self.starts[used], sizes)]
+        cuts = np.append(0, np.cumsum(sizes))[np.cumsum([0, *map(len, words)])]
         tail = np.array([self.end_id] if end else [], np.int32)
-        return [np.concatenate((tokens[a:b], tail)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return [np.concatenate((tokens[a:b], tail)) for a, b in pairwise(cuts)]
+
+    def encode(self, texts: Sequence[str | None], end: bool = False) -> list[np.ndarray]:
+        """Ids of each text; a null one is empty."""
+        return self.spell(self.learn(texts), end)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ids; the space that encoding puts in front is taken off."""
@@ -202,24 +227,21 @@ class PieceTokenizer:
 def tokenize(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, ids, decoded, agrees) for each document: its ids with an end id, and the text they stand for.
 
-    ``agrees`` tells whether the sentencepiece library gives the same ids and text.  A null
-    text is empty and has the end id only; repeated rows and null ids stay as they are.
-    ``model_file`` defaults to the 32,000-piece vocabulary in the folder TOKENIZER_DIR,
-    which every executor must hold.
+    ``agrees`` tells whether the sentencepiece library gives the same ids for each word of
+    the text.  A null text is empty and has the end id only; repeated rows and null ids stay
+    as they are.  ``model_file`` defaults to the 32,000-piece vocabulary in the folder
+    TOKENIZER_DIR, which every executor must hold.
     """
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-        own, library = PieceTokenizer(path), SentencePieceProcessor(model_file=path)
+        model = PieceTokenizer(path, SentencePieceProcessor(model_file=path))
         for frame in frames:
             for rows in pieces(frame, BATCH_BYTES):
-                texts = rows["text"].fillna("").tolist()
-                ids = own.encode(texts, end=True)
-                lists = [i.tolist() for i in ids]
-                decoded = [own.decode(i) for i in lists]
-                same = [a == b for a, b in zip(lists, library.encode(texts, add_eos=True, num_threads=1), strict=True)]
-                same = [a and b == c for a, b, c in zip(same, decoded, library.decode(lists, num_threads=1), strict=True)]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": decoded, "agrees": same})
+                words = model.learn(rows["text"].fillna("").tolist())
+                ids = model.spell(words, end=True)
+                agrees = [not model.disputed or model.disputed.isdisjoint(some.tolist()) for some in words]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": ids, "decoded": [model.decode(i.tolist()) for i in ids], "agrees": agrees})
 
     rows = documents.select("doc_id", "text")
     return rows.mapInPandas(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string, agrees boolean")
