@@ -12,6 +12,8 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache, cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +34,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = re.compile(r"\s{1000}")
 #: Long documents advance as several stretches of so many bytes.
 STRETCH = 512
-BATCH_BYTES = 4 << 20
 
 
 class Tokenizers:
@@ -43,6 +44,7 @@ class Tokenizers:
     """
 
     def __init__(self, byte_file: str, piece_file: str):
+        self.byte_file = byte_file
         with open(byte_file, encoding="utf-8") as file:
             entries = json.load(file)
         special = {token["content"] for token in entries["added_tokens"]}
@@ -52,8 +54,6 @@ class Tokenizers:
         letters |= {chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(own)))}
         vocabulary = {bytes(map(letters.__getitem__, text)): i for text, i in entries["model"]["vocab"].items() if text not in special}
         self.byte_level = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        self.patient = tokenizers.Tokenizer.from_file(byte_file)
-        self.patient.encode_special_tokens = True
         self.piece_level = SentencePieceProcessor(model_file=piece_file)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for text, i in vocabulary.items():
@@ -76,10 +76,16 @@ class Tokenizers:
         codes += [a * len(self.b_bytes) + b for text, found in b_ids.items() for b in found for end in suffixes(text) for a in a_ids.get(end, ())]
         return np.unique(codes)
 
-    def encode_a(self, text: str) -> list[int]:
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        model = tokenizers.Tokenizer.from_file(self.byte_file)
+        model.encode_special_tokens = True
+        return model
+
+    def encode_a(self, text: str) -> np.ndarray:
         if LONG_SPACE.search(text):
-            return self.patient.encode(text, add_special_tokens=False).ids
-        return self.byte_level.encode_ordinary(text)
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.byte_level.encode_to_numpy(text)
 
 
 class Batch(NamedTuple):
@@ -90,9 +96,8 @@ class Batch(NamedTuple):
     starts: np.ndarray
 
 
-def _batch(ids: Sequence[Sequence[int]], lengths: np.ndarray) -> Batch:
-    flat = np.fromiter((i for some in ids for i in some), np.int64, sum(map(len, ids)))
-    return Batch(flat, np.cumsum(lengths[flat]), np.cumsum([0, *map(len, ids)]))
+def _batch(flat: np.ndarray, sizes: Sequence[int], lengths: np.ndarray) -> Batch:
+    return Batch(flat, np.cumsum(lengths[flat]), np.cumsum([0, *sizes]))
 
 
 def lockstep(a_ends: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,26 +156,27 @@ def align(documents: DataFrame, byte_file: str | None = None, piece_file: str |
         b_names = [f"{i}{sign}" for i in range(len(both.b_bytes)) for sign in ",?;"]
         names = a_names + b_names[::-1]  # codes of B count down from -1
         for frame in frames:
-            for rows in pieces(frame, BATCH_BYTES):
+            for rows in pieces(frame):
                 texts = [f" {text}" if text else "" for text in rows["text"].fillna("")]
-                a_ids = [both.encode_a(text) if text else [] for text in texts]
                 b_ids = both.piece_level.encode([text[1:] for text in texts], num_threads=1)
-                for i, text in enumerate(texts):
-                    raw = text.encode()
-                    if b"".join([both.a_bytes[t] for t in a_ids[i]]) != raw or b"".join([both.b_bytes[t] for t in b_ids[i]]) != raw:
-                        a_ids[i], b_ids[i] = [], []
-                a, b = _batch(a_ids, a_lengths), _batch(b_ids, b_lengths)
+                # A's tokens spell any text, as every byte is one.
+                spelled = [b"".join([both.b_bytes[t] for t in ids]) == text.encode() for text, ids in zip(texts, b_ids, strict=True)]
+                b_ids = [ids if same else [] for ids, same in zip(b_ids, spelled, strict=True)]
+                a_ids = [both.encode_a(text) if text and same else np.empty(0, np.uint32) for text, same in zip(texts, spelled, strict=True)]
+                b_sizes = [*map(len, b_ids)]
+                a = _batch(np.concatenate(a_ids).astype(np.int64), [*map(len, a_ids)], a_lengths)
+                b = _batch(np.fromiter(chain.from_iterable(b_ids), np.int64, sum(b_sizes)), b_sizes, b_lengths)
                 size = int(a.ends[-1]) if len(a.ends) else 0
                 a_cuts, b_cuts = lockstep(a.ends, b.ends, np.append(np.arange(0, size, STRETCH), size))
                 links = np.searchsorted(both.pairs, a.ids[a_cuts] * len(b_lengths) + b.ids[b_cuts]).astype(np.int32)
                 tokens = _in_groups(a, b, a_cuts, b_cuts).tolist()
                 bounds, cuts = (a.starts + b.starts).tolist(), np.searchsorted(a_cuts, a.starts)
-                spelled = ["".join([names[t] for t in tokens[i:j]])[:-1] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+                groups = ["".join([names[t] for t in tokens[i:j]])[:-1] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pd.DataFrame({
                     "doc_id": rows["doc_id"],
                     "n_a": np.diff(a.starts),
                     "n_b": np.diff(b.starts),
-                    "groups": spelled,
+                    "groups": groups,
                     "links": [links[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
                 })
 
@@ -179,8 +185,9 @@ def align(documents: DataFrame, byte_file: str | None = None, piece_file: str |
     return rows.mapInPandas(aligned, f"doc_id {kind}, n_a long, n_b long, groups string, links array<int>")
 
 
+@cache
 def load(byte_file: str | None = None, piece_file: str | None = None) -> Tokenizers:
-    """The two tokenizers; files default to those in the folder TOKENIZER_DIR, which every executor must hold."""
+    """The two tokenizers; files default to those in the folder TOKENIZER_DIR, which every executor must hold.  A Python worker loads them once."""
     folder = os.environ.get("TOKENIZER_DIR", "")
     return Tokenizers(byte_file or os.path.join(folder, "byte_bpe_50k.json"), piece_file or os.path.join(folder, "piece_bpe_32k.model"))
 
