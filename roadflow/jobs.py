@@ -12,7 +12,7 @@ Defaults of the time parameters reproduce the example period the tables cover
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from roadflow.session import scratch_dir
 from roadflow.sources import tables as T
 from roadflow.streaming import ingest as I, jobs as live_jobs, pipeline, refresh as R
 from roadflow.streaming.collect import collect_snapshots
+from roadflow.streaming.replay import drain_in_time_order
 from roadflow.streaming.runner import run_to_end
 
 LOOKBACK_AS_OF = "2026-03-12T12:00:00+00:00"
@@ -243,10 +244,10 @@ def poll_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Live queries over the archive, each draining the archive stream -------------------------
 
 def live_sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Health flags with lane and position: drains the archive stream into an output."""
-    stream = T.stream_table(spark, tables_dir, "archive_files")
+    """Health flags with lane and position: drains the archive into an output."""
     outputs = live_jobs.LiveOutputs(_lake(spark, "live_sensor_status"))
-    return live_jobs.drain_sensor_status(spark, stream, stream, outputs)
+    drain = lambda stream: live_jobs.drain_sensor_status(spark, stream, stream, outputs)
+    return drain_in_time_order(T.archive(spark, tables_dir), outputs.released, drain)
 
 
 def live_traffic_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,18 +261,31 @@ def live_deviation_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drain_deviation(spark: SparkSession, tables_dir: str, name: str, by_slot: bool) -> DataFrame:
-    stream = T.stream_table(spark, tables_dir, "archive_files")
     outputs = live_jobs.LiveOutputs(_lake(spark, name))
     profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
-    return live_jobs.drain_deviation(spark, stream, stream, profile, outputs, name, by_slot)
+    drain = lambda stream: live_jobs.drain_deviation(spark, stream, stream, profile, outputs, name, by_slot)
+    return drain_in_time_order(T.archive(spark, tables_dir), outputs.released, drain)
 
 
 def minute_vehicle_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute vehicle totals per sensor and class: drains the readings stream in
     update mode."""
-    stream = T.stream_table(spark, tables_dir, "archive_files")
     outputs = live_jobs.LiveOutputs(_lake(spark, "minute_vehicle_totals"))
-    return live_jobs.drain_minute_totals(spark, stream, outputs)
+    drain = lambda stream: live_jobs.drain_minute_totals(spark, stream, outputs)
+    return drain_in_time_order(T.archive(spark, tables_dir), outputs.released, drain)
+
+
+def backfill_live_outage(
+    spark: SparkSession, tables_dir: str,
+    gap_start: datetime | str = "2026-03-05", gap_end: datetime | str = "2026-03-12",
+) -> DataFrame:
+    """Repair the live outputs after an outage in which files that arrived from
+    ``gap_start`` to ``gap_end`` (UTC) were missed; rows per output and hour before and after."""
+    outputs = live_jobs.LiveOutputs(_lake(spark, "backfill_live_outage"))
+    profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
+    arrived = F.col("arrived_at")
+    missed = (arrived >= utc_literal(gap_start)) & (arrived < utc_literal(gap_end))
+    return live_jobs.backfill_outage(spark, T.archive(spark, tables_dir), missed, profile, outputs)
 
 
 # Incremental jobs, each run in a new folder under the shared checkpoint area -------------
@@ -377,17 +391,18 @@ def run_live_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_live(spark, tables_dir, "run_live_queries").select("output", "rows")
 
 
-def drop_bad_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store both live outputs without the rows that do not fit their columns; those are
-    stored apart and counted."""
-    return _run_live(spark, tables_dir, "drop_bad_output")
+def drop_bad_output(
+    spark: SparkSession, tables_dir: str, targets: dict[str, serving.SinkSchema] | None = None
+) -> DataFrame:
+    """Store both live outputs without the rows that do not fit their target's columns
+    (by default :data:`roadflow.plans.serving.LIVE_TARGETS`); those are stored apart and counted."""
+    return _run_live(spark, tables_dir, "drop_bad_output", targets)
 
 
-def _run_live(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    archive = T.stream_table(spark, tables_dir, "archive_files")
+def _run_live(spark: SparkSession, tables_dir: str, name: str, targets: dict | None = None) -> DataFrame:
     outputs = live_jobs.LiveOutputs(_lake(spark, name))
     profile = live_jobs.side_input(spark, traffic_profile(spark, tables_dir), outputs)
-    return live_jobs.run_live_queries(spark, archive, archive, profile, outputs)
+    return live_jobs.run_live_queries(spark, T.archive(spark, tables_dir), profile, outputs, targets=targets)
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:

@@ -82,33 +82,34 @@ def fit_counts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     )
 
 
-# Columns and types of the two live outputs; a target with narrower columns passes its own.
-SENSOR_STATUS_SINK = SinkSchema((
-    SinkColumn("lane_ref", T.StringType()),
-    SinkColumn("longitude", T.StringType()),
-    SinkColumn("latitude", T.StringType()),
-    SinkColumn("descriptive_id", T.StringType()),
-    SinkColumn("sensor_id", T.StringType()),
-    SinkColumn("update_time", T.TimestampType()),
-    SinkColumn("update_rate", T.StringType()),
-    SinkColumn("availability", T.StringType()),
-    SinkColumn("failure_status", T.StringType()),
-    SinkColumn("data_regularity", T.StringType()),
-    SinkColumn("last_update", T.TimestampType()),
-))
-TRAFFIC_DEVIATION_SINK = SinkSchema((
-    SinkColumn("window_start", T.TimestampType()),
-    SinkColumn("window_end", T.TimestampType()),
-    SinkColumn("descriptive_id", T.StringType()),
-    SinkColumn("sensor_id", T.StringType()),
-    SinkColumn("lane_ref", T.StringType()),
-    SinkColumn("longitude", T.StringType()),
-    SinkColumn("latitude", T.StringType()),
-    SinkColumn("hour", T.IntegerType()),
-    SinkColumn("total_vehicles", T.DoubleType()),
-    SinkColumn("avg_weekly", T.DoubleType()),
-    SinkColumn("traffic_status", T.DoubleType()),
-))
+# What the serving store takes: whole numbers for ids and flags, short lane codes.  Rows
+# that don't convert are rejected; a store with other columns passes its own.
+_FLAGS = ("update_rate", "availability", "failure_status", "data_regularity")
+LIVE_TARGETS = {
+    "sensor_status": SinkSchema((
+        SinkColumn("sensor_id", T.IntegerType(), nullable=False),
+        SinkColumn("descriptive_id", T.StringType(), nullable=False, max_length=32),
+        SinkColumn("lane_ref", T.StringType(), max_length=8),
+        SinkColumn("longitude", T.StringType(), max_length=16),
+        SinkColumn("latitude", T.StringType(), max_length=16),
+        SinkColumn("update_time", T.TimestampType()),
+        *(SinkColumn(flag, T.ByteType()) for flag in _FLAGS),
+        SinkColumn("last_update", T.TimestampType()),
+    )),
+    "traffic_status": SinkSchema((
+        SinkColumn("window_start", T.TimestampType(), nullable=False),
+        SinkColumn("window_end", T.TimestampType(), nullable=False),
+        SinkColumn("sensor_id", T.IntegerType(), nullable=False),
+        SinkColumn("descriptive_id", T.StringType(), nullable=False, max_length=32),
+        SinkColumn("lane_ref", T.StringType(), max_length=8),
+        SinkColumn("longitude", T.StringType(), max_length=16),
+        SinkColumn("latitude", T.StringType(), max_length=16),
+        SinkColumn("hour", T.ByteType()),
+        SinkColumn("total_vehicles", T.DoubleType(), nullable=False),
+        SinkColumn("avg_weekly", T.DoubleType()),
+        SinkColumn("traffic_status", T.DoubleType()),
+    )),
+}
 
 
 def published_sizes(spark, folder: str, names: list[str]) -> DataFrame:

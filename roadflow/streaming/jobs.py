@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadflow.operators.merges import read_or_empty, replace_partitions
+from roadflow.functions.time import parse_utc, utc_hour_key
+from roadflow.operators.merges import read_if_exists, read_or_empty, replace_partitions
 from roadflow.plans import serving
+from roadflow.sources.tables import BYTES_PER_BATCH
 from roadflow.streaming import live
+from roadflow.streaming.replay import drain_in_time_order, repair
 from roadflow.streaming.runner import run_to_end, start
 
 
@@ -26,6 +30,11 @@ class LiveOutputs:
     def served(self, name: str) -> str:
         return f"{self.root}/served/{name}"
 
+    @property
+    def released(self) -> str:
+        """Archive files that were dealt out to the queries."""
+        return f"{self.root}/released"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/live_{name}"
 
@@ -71,34 +80,79 @@ def start_live_queries(
 
 def run_live_queries(
     spark: SparkSession,
-    readings_archive: DataFrame,
-    descriptions_archive: DataFrame,
+    archive: DataFrame,
     profile: DataFrame,
     outputs: LiveOutputs,
     lateness: str = live.DEFAULT_LATENESS,
+    targets: dict[str, serving.SinkSchema] | None = None,
+    most_bytes: int = int(BYTES_PER_BATCH),
 ) -> DataFrame:
-    """Drain pending archive files through both live queries, the newest minutes included.
+    """Drain the files of ``archive`` through both live queries, the newest minutes included.
 
-    Each output is stored under its own folder, rows that do not fit its columns apart;
-    returns the rows kept and dropped per output.
+    Each output is stored under its own folder in the columns and types of its target in
+    ``targets`` (``sensor_status``, ``traffic_status``); rows that do not fit are stored
+    apart.  Returns the rows kept and dropped per output.
     """
-    status = drain_sensor_status(spark, readings_archive, descriptions_archive, outputs, lateness)
-    deviation = drain_deviation(
-        spark, readings_archive, descriptions_archive, profile, outputs, lateness=lateness
-    )
+    def drain(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            drain_sensor_status(spark, stream, stream, outputs, lateness),
+            drain_deviation(spark, stream, stream, profile, outputs, lateness=lateness),
+        )
+
+    status, deviation = drain_in_time_order(archive, outputs.released, drain, most_bytes)
     current = outputs.output("traffic_status_rows")
     deviation.write.mode("overwrite").parquet(current)
     deviation = spark.read.schema(deviation.schema).parquet(current)
     counts = []
-    for name, df, sink in (
-        ("sensor_status", status, serving.SENSOR_STATUS_SINK),
-        ("traffic_status", deviation, serving.TRAFFIC_DEVIATION_SINK),
-    ):
-        serving.store_fitting(df, sink, outputs.served(name))
+    for name, df in (("sensor_status", status), ("traffic_status", deviation)):
+        serving.store_fitting(df, (targets or serving.LIVE_TARGETS)[name], outputs.served(name))
         counts.append(serving.fit_counts(spark, outputs.served(name), name))
     return counts[0].unionByName(counts[1])
 
 
+LIVE_OUTPUTS = ("live_sensor_status", "live_traffic_deviation", "minute_vehicle_totals_stream")
+
+
+def hourly_outputs(spark: SparkSession, profile: DataFrame, outputs: LiveOutputs) -> dict:
+    """For each live output a table partitioned by hour and the query that fills it from archive rows."""
+    def status(archive: DataFrame) -> DataFrame:
+        rows = live.live_sensor_status(archive, archive, keep=("reading_time",))
+        return rows.withColumn("hour_key", utc_hour_key("reading_time")).drop("reading_time")
+
+    by_window = lambda rows: rows.withColumn("hour_key", utc_hour_key("window_start"))
+    queries = (status, lambda a: by_window(live.live_traffic_deviation(a, a, profile)), lambda a: by_window(live.minute_vehicle_totals(a)))
+    return {name: (outputs.output(name), query) for name, query in zip(LIVE_OUTPUTS, queries, strict=True)}
+
+
+def hourly_sizes(spark: SparkSession, tables: dict, column: str) -> DataFrame:
+    """(output, hour_key, ``column``): rows of each output per hour."""
+    counts = []
+    for name, (path, _) in tables.items():
+        rows = read_or_empty(spark, path, T.StructType([T.StructField("hour_key", T.StringType())]))
+        counts.append(rows.groupBy("hour_key").agg(F.count("*").alias(column)).select(F.lit(name).alias("output"), "hour_key", column))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def backfill_outage(
+    spark: SparkSession, archive: DataFrame, missed: Column, profile: DataFrame, outputs: LiveOutputs,
+) -> DataFrame:
+    """Repair the live outputs after files for which ``missed`` holds never reached them.
+
+    Returns rows per output and hour before and after.  Outputs that don't exist yet are
+    first computed without the missed files.
+    """
+    tables = hourly_outputs(spark, profile, outputs)
+    seen = archive.where(~missed)
+    for path, query in tables.values():
+        if read_if_exists(spark, path, T.StructType([])) is None:
+            replace_partitions(query(seen), path, "hour_key")
+    before = hourly_sizes(spark, tables, "rows_before").checkpoint()
+    repair(archive, archive.where(missed), tables)
+    after = hourly_sizes(spark, tables, "rows_after")
+    both = before.join(after, ["output", "hour_key"], "full").fillna(0, ["rows_before", "rows_after"])
+    return both.select("output", parse_utc("hour_key", "yyyyMMddHH").alias("hour_start"), "rows_before", "rows_after")
+
+
 def drain_sensor_status(
     spark: SparkSession,
     readings_archive: DataFrame,

@@ -130,10 +130,12 @@ def match_descriptions(readings: DataFrame, descriptions: DataFrame) -> DataFram
 
 def live_sensor_status(
     readings_archive: DataFrame, descriptions_archive: DataFrame,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str = DEFAULT_LATENESS, keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Each reporting sensor's health flags with lane and position from a description
-    stamped 0 to 2 minutes later; every match counts, incomplete rows are dropped."""
+    stamped 0 to 2 minutes later; every match counts, incomplete rows are dropped.
+
+    ``keep`` adds columns of the match, such as ``reading_time``."""
     matched = match_descriptions(
         reading_sensors(readings_archive, lateness).drop("sensor"),
         description_sensors(descriptions_archive, lateness),
@@ -141,7 +143,7 @@ def live_sensor_status(
     complete = F.lit(True)
     for c in STATUS_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    return matched.where(complete).select(*STATUS_COLUMNS)
+    return matched.where(complete).select(*STATUS_COLUMNS, *keep)
 
 
 def profile_per_sensor(profile: DataFrame) -> DataFrame:
