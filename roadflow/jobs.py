@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.time import utc_literal
 from roadflow.operators.aggregates import keys_present
-from roadflow.operators.merges import merge_insert_new, merge_upsert, read_or_empty
+from roadflow.operators.merges import merge_insert_new, read_or_empty
+from roadflow.operators.versions import merge_upsert, read_newest
 from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, planning, serving
 from roadflow.plans.compaction import compact
 from roadflow.schemas import (
@@ -343,7 +344,7 @@ def upsert_current_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{_lake(spark, 'upsert_current_sensors')}/current_sensors"
     copies = T.descriptions(spark, tables_dir).where(keys_present(DESCRIPTIONS_KEY))
     merge_upsert(spark, copies, target, SENSOR_KEY, order=["load_date", "process_date"])
-    return read_or_empty(spark, target, STAGED_DESCRIPTIONS).select(*STAGED_DESCRIPTIONS.fieldNames())
+    return read_newest(spark, target, STAGED_DESCRIPTIONS)
 
 
 def refresh_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:

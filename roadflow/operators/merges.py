@@ -2,17 +2,14 @@
 
 * :func:`merge_insert_new` - insert rows whose key is absent, never touch existing
   rows, so replaying a batch changes nothing.
-* :func:`merge_upsert` - replace matched rows and insert the rest, never delete.
+* :func:`roadflow.operators.versions.merge_upsert` - replace matched rows and insert the
+  rest, never delete.
 
-Partitioned targets are rewritten one partition at a time (dynamic partition
-overwrite), and only the partitions a batch touches are read.  Rows that will
-overwrite the files they were read from are first checkpointed to the shared
-checkpoint folder, which cuts the lineage back to those files.
+Only the partitions a batch touches are read.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -186,38 +183,6 @@ def merge_insert_new(
         fresh.unpersist()
 
 
-def merge_upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    target_path: str,
-    keys: Sequence[str],
-    partition_by: str | Sequence[str] | None = None,
-    order: Sequence[str] = (),
-) -> None:
-    """Upsert: rows of the batch replace target rows with the same key; others are
-    inserted; nothing is deleted.  Within the batch the greatest ``order`` wins.
-
-    The key must determine the partition, so a key's old and new rows share one
-    partition.  Only touched partitions are read and rewritten.
-    """
-    fresh = last_per_key(batch.where(keys_present(keys)), keys, order)
-    target = read_if_exists(spark, target_path, fresh.schema)
-    if target is None:
-        partitioned_writer(fresh, partition_by, "overwrite").parquet(target_path)
-        return
-    fresh.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        existing = _existing(spark, target_path, fresh.schema, partition_by, fresh, target)
-        kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
-        merged = cut_lineage(kept.unionByName(fresh))
-    finally:
-        fresh.unpersist()
-    writer = partitioned_writer(merged, partition_by, "overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target_path)
-
-
 def replace_partitions(
     df: DataFrame, target_path: str, partition_by, compact: bool = True
 ) -> None:
@@ -237,10 +202,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The table at ``path``, or an empty DataFrame of ``schema`` when none was written."""
     table = read_if_exists(spark, path, schema)
     return table if table is not None else spark.createDataFrame([], schema)
-
-
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths; None for remote stores."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    return os.path.abspath(path.removeprefix("file:"))

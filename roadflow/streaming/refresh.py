@@ -10,8 +10,9 @@ keep the progress) and stops.  Tables kept under the curated root:
 * ``hourly_audience`` - the published audience, partitioned by ``hour_key``.
 * ``profile_hourly_sums`` - vehicle sums and counts per sensor, hour and
   weekday-hour slot, partitioned by ``hour_key``.
+* ``profile_changes`` - how each batch changed the hourly sums, partitioned by ``batch``.
 * ``profile_slots`` - the sums rolled up per sensor and slot, partitioned by
-  ``week_day``.
+  ``week_day``; kept up to date by adding the changes.
 * ``traffic_profile`` - the published profile, partitioned by ``week_day``
   (a partition holds one row per sensor and hour of that weekday).
 
@@ -36,6 +37,7 @@ from roadflow.operators.aggregates import keys_present, newest_per_key
 from roadflow.operators.merges import (
     cut_lineage, in_partitions, partitioned_writer, read_or_empty, replace_partitions, table_exists, touched_partitions,
 )
+from roadflow.operators.versions import read_newest, write_version
 from roadflow.plans.curated import (
     AUDIENCE_COLUMNS, PROFILE_COLUMNS, hourly_people, profile_hourly_sums,
 )
@@ -77,6 +79,12 @@ SLOT_TOTALS = T.StructType([
     T.StructField("counted", T.LongType()),
     T.StructField("week_day", T.IntegerType()),
 ])
+CHANGES = T.StructType([
+    *HOURLY_SUMS.fields,
+    T.StructField("more_vehicles", T.LongType()),
+    T.StructField("more_counted", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
 AUDIENCE = T.StructType([
     T.StructField("sensor_id", T.StringType()),
     T.StructField("descriptive_id", T.StringType()),
@@ -200,14 +208,16 @@ def _rebuild_profile(
     spark: SparkSession, tables: CuratedTables, days: list[tuple] | None, positions: DataFrame
 ) -> None:
     """Profile rows of the weekdays ``days`` (all when None) from slot totals and positions."""
-    totals = read(spark, tables, "profile_slots", SLOT_TOTALS)
+    totals = read_newest(spark, tables.path("profile_slots"), SLOT_TOTALS, WEEKDAY)
+    if totals is None:
+        totals = spark.createDataFrame([], SLOT_TOTALS)
     if days is not None:
         if not days:
             return
         totals = totals.where(in_partitions(WEEKDAY, days))
     rows = totals.join(positions.withColumnRenamed("load_date", "date"), KEY).select(
         *KEY, "date", "latitude", "longitude", "hour",
-        (F.col("vehicles") / F.col("counted")).alias("avg_vehicles"), "week_day",
+        F.try_divide("vehicles", "counted").alias("avg_vehicles"), "week_day",
     )
     if days is None and table_exists(spark, tables.path("traffic_profile")):
         partitioned_writer(rows, WEEKDAY, "overwrite").parquet(
@@ -217,26 +227,46 @@ def _rebuild_profile(
         replace_partitions(rows, tables.path("traffic_profile"), WEEKDAY, compact=False)
 
 
+def _profile_changes(
+    spark: SparkSession, staged_readings: DataFrame, tables: CuratedTables, hours: list[tuple], batch_id: int
+) -> DataFrame:
+    """What a batch changes in the hourly sums: their new values, and new minus old.
+
+    The changes are stored before anything else is written.  A batch that is repeated
+    after a failure finds them, and so neither misses nor counts a difference twice.
+    """
+    path = tables.path("profile_changes")
+    stored = read_or_empty(spark, path, CHANGES).where(F.col("batch") == batch_id)
+    if not stored.isEmpty():
+        return stored
+    new = profile_hourly_sums(staged_readings.where(in_partitions("hour_key", hours)))
+    old = read(spark, tables, "profile_hourly_sums", HOURLY_SUMS).where(in_partitions("hour_key", hours))
+    columns = HOURLY_SUMS.fieldNames()
+    both = new.select(*columns, F.lit(1).alias("sign")).unionByName(old.select(*columns, F.lit(-1).alias("sign")))
+    change = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0)) * F.col("sign")).alias(f"more_{c}")
+    now = lambda c: F.sum(F.when(F.col("sign") == 1, F.col(c))).alias(c)
+    changes = both.groupBy(*KEY, *SLOT, "hour_key").agg(now("vehicles"), now("counted"), change("vehicles"), change("counted"))
+    replace_partitions(changes.withColumn("batch", F.lit(batch_id).cast("long")), path, "batch", compact=False)
+    return read_or_empty(spark, path, CHANGES).where(F.col("batch") == batch_id)
+
+
 def profile_readings_batch(
-    spark: SparkSession, batch: DataFrame, staged_readings: DataFrame, tables: CuratedTables
+    spark: SparkSession, batch: DataFrame, staged_readings: DataFrame, tables: CuratedTables, batch_id: int
 ) -> None:
-    """Recompute hourly sums of the touched hours, re-roll the weekdays whose slots
-    they touch and rewrite those weekdays of the profile."""
+    """Recompute hourly sums of the touched hours, add what they changed to the totals of
+    their slots and rewrite those weekdays of the profile; no other hour is read."""
     hours = touched_partitions(batch.where(keys_present(KEY) & F.col("load_date").isNotNull()), "hour_key")
     if not hours:
         return
-    sums = profile_hourly_sums(staged_readings.where(in_partitions("hour_key", hours)))
-    sums = cut_lineage(sums.select(*HOURLY_SUMS.fieldNames()))
-    replace_partitions(sums, tables.path("profile_hourly_sums"), "hour_key")
-    days = touched_partitions(sums, WEEKDAY)
-    totals = (
-        read(spark, tables, "profile_hourly_sums", HOURLY_SUMS)
-        .where(in_partitions(WEEKDAY, days))
-        .groupBy(*KEY, *SLOT)
-        .agg(F.sum("vehicles").alias("vehicles"), F.sum("counted").alias("counted"))
-        .select(*SLOT_TOTALS.fieldNames())
-    )
-    replace_partitions(totals, tables.path("profile_slots"), WEEKDAY, compact=False)
+    changes = _profile_changes(spark, staged_readings, tables, hours, batch_id)
+    replace_partitions(changes.select(*HOURLY_SUMS.fieldNames()), tables.path("profile_hourly_sums"), "hour_key")
+    days = touched_partitions(changes, WEEKDAY)
+    totals = changes.select(*KEY, *SLOT, F.col("more_vehicles").alias("vehicles"), F.col("more_counted").alias("counted"))
+    before = read_newest(spark, tables.path("profile_slots"), SLOT_TOTALS, WEEKDAY, before=batch_id)
+    if before is not None:
+        totals = totals.unionByName(before.where(in_partitions(WEEKDAY, days)))
+    totals = totals.groupBy(*KEY, *SLOT).agg(F.sum("vehicles").alias("vehicles"), F.sum("counted").alias("counted"))
+    write_version(totals.select(*SLOT_TOTALS.fieldNames()), tables.path("profile_slots"), batch_id, WEEKDAY)
     _rebuild_profile(spark, tables, days, stored_positions(spark, tables, "profile"))
 
 
@@ -291,6 +321,6 @@ def refresh_traffic_profile(
     ))
     run_to_end(start(
         readings_stream, "profile_readings", tables.checkpoint("profile_readings"),
-        foreach_batch=lambda df, _: profile_readings_batch(spark, df, _as_of_now(staged_readings), tables),
+        foreach_batch=lambda df, i: profile_readings_batch(spark, df, _as_of_now(staged_readings), tables, i),
     ))
     return read(spark, tables, "traffic_profile", PROFILE).select(*PROFILE_COLUMNS)

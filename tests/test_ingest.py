@@ -306,7 +306,7 @@ def test_stage_descriptions_matches_python_flattening(spark, table_set, workdir)
 
 
 def test_upsert_copies_in_batches_equals_one_shot(spark, workdir):
-    from roadflow.operators.merges import merge_upsert
+    from roadflow.operators.versions import merge_upsert, read_newest
     from roadflow.schemas import SENSOR_KEY, STAGED_DESCRIPTIONS
 
     descriptions = T.descriptions(spark, tables("odd")).dropna(
@@ -316,7 +316,7 @@ def test_upsert_copies_in_batches_equals_one_shot(spark, workdir):
     for lo, hi in zip(bounds, bounds[1:]):
         batch = descriptions.where((F.col("load_date") >= F.lit(lo)) & (F.col("load_date") < F.lit(hi)))
         merge_upsert(spark, batch, target, SENSOR_KEY, order=["load_date", "process_date"])
-    got = spark.read.schema(STAGED_DESCRIPTIONS).parquet(target)
+    got = read_newest(spark, target, STAGED_DESCRIPTIONS)
     one_shot = jobs.upsert_current_sensors(spark, tables("odd"))
     assert got.count() == one_shot.count() == got.select(*SENSOR_KEY).distinct().count()
     key_time = ["sensor_id", "descriptive_id", "load_date", "process_date"]

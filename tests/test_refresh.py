@@ -140,3 +140,23 @@ def test_stopped_run_and_rows_staged_meanwhile(spark, workdir, monkeypatch, job)
     make = {"audience": curated.hourly_audience, "profile": curated.traffic_profile}[job]
     expected = make(spark.read.schema(STAGED_READINGS).parquet(r_path), spark.read.schema(STAGED_DESCRIPTIONS).parquet(d_path))
     assert_same_rows(result.collect(), expected.collect(), job)
+
+
+def test_a_repeated_batch_counts_its_differences_once(spark, workdir, monkeypatch):
+    source = tables("sf0.001")
+    readings, descriptions = T.readings(spark, source), T.descriptions(spark, source)
+    r_path, d_path, add, streams = staged_tables(spark, workdir)
+    lake = R.CuratedTables(f"{workdir}/lake")
+    add(descriptions, d_path)
+    add(readings.where("hour_key < '2026030812'"), r_path)
+    R.refresh_traffic_profile(spark, *streams(), lake)
+    # Two runs stop after the totals, and before them; rows of an earlier hour come again.
+    add(readings.where("hour_key >= '2026030812' or hour_key is null or hour_key = '2026030510'"), r_path)
+    for step in ("_rebuild_profile", "write_version"):
+        with monkeypatch.context() as broken:
+            broken.setattr(R, step, lambda *_: 1 / 0)
+            with pytest.raises(Exception):
+                R.refresh_traffic_profile(spark, *streams(), lake)
+    result = R.refresh_traffic_profile(spark, *streams(), lake)
+    expected = curated.traffic_profile(streams()[2], descriptions)
+    assert_same_rows(result.collect(), expected.collect(), "repeated batch")
