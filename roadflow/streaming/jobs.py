@@ -16,6 +16,7 @@ from roadflow.sources.tables import BYTES_PER_BATCH
 from roadflow.streaming import live
 from roadflow.streaming.replay import drain_in_time_order, repair
 from roadflow.streaming.runner import run_to_end, start
+from roadflow.streaming.sealed import WindowLog
 
 
 @dataclass(frozen=True)
@@ -187,22 +188,19 @@ def drain_minute_totals(
     outputs: LiveOutputs,
     lateness: str = live.DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Run the per-minute totals in update mode: every micro-batch appends the windows
-    it changed, tagged with its batch id (a replayed batch rewrites its own rows), and
-    reading keeps each window's latest values.  Unlike append mode, windows still open
-    at the end of a drained run are already in the output."""
+    """Run the per-minute totals in update mode: every micro-batch logs the windows
+    it changed, and each window's latest values count.  Unlike append mode, windows still
+    open at the end of a drained run are already in the output."""
     totals = live.minute_vehicle_totals(readings_archive, lateness)
-    updates = outputs.output("minute_vehicle_totals_updates")
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates, "batch_id", compact=False)
-
-    run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
-                     foreach_batch=append_updates, output_mode="update"))
-    log_schema = T.StructType(totals.schema.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(log_schema).parquet(updates)
     values = [c for c in totals.columns if c not in WINDOW_KEY]
-    return latest_window_values(log, WINDOW_KEY, values).select(*totals.columns)
+    windows = WindowLog(
+        outputs.output("minute_vehicle_totals_windows"), totals.schema,
+        lambda log: latest_window_values(log, WINDOW_KEY, values).select(*totals.columns),
+    )
+    query = run_to_end(start(totals, "minute_vehicle_totals", outputs.checkpoint("minute_vehicle_totals"),
+                             foreach_batch=windows.append, output_mode="update"))
+    windows.seal(spark, query)
+    return windows.read(spark)
 
 
 def drain_deviation(
@@ -218,24 +216,19 @@ def drain_deviation(
     """Drain pending files through the live deviation and return its rows.
 
     The stream-stream join emits each matched pair once (append mode, join state
-    bounded by the watermark).  Each micro-batch appends the sums and counts of its
-    pairs per window group, tagged with its batch id, so a replayed batch rewrites
-    its own partials; reading adds the partials up.  Windows still open at the end
-    of a drained run are therefore already in the result.
+    bounded by the watermark).  Each micro-batch logs the sums and counts of its
+    pairs per window group; reading adds up those of the days that aren't sealed yet.
+    Windows still open at the end of a drained run are therefore already in the result.
     """
     matched = live.matched_classes(
         readings_archive, descriptions_archive, profile, lateness, by_slot=by_slot
     )
     pairs = live.deviation_pairs(matched)
-    partials_path = outputs.output(f"{name}_partials")
+    windows = WindowLog(outputs.output(f"{name}_windows"), live.deviation_partials(pairs).schema, live.deviation_from_partials)
 
     def append_partials(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(
-            live.deviation_partials(batch).withColumn("batch_id", F.lit(batch_id)),
-            partials_path, "batch_id", compact=False,
-        )
+        windows.append(live.deviation_partials(batch), batch_id)
 
-    run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials))
-    schema = live.deviation_partials(pairs).schema
-    partials = read_or_empty(spark, partials_path, schema)
-    return live.deviation_from_partials(partials)
+    query = run_to_end(start(pairs, name, outputs.checkpoint(name), foreach_batch=append_partials))
+    windows.seal(spark, query)
+    return windows.read(spark)
