@@ -28,7 +28,7 @@ from roadflow.schemas import (
 )
 from roadflow.session import scratch_dir
 from roadflow.sources import tables as T
-from roadflow.streaming import ingest as I, jobs as live_jobs, pipeline, refresh as R
+from roadflow.streaming import histories, ingest as I, jobs as live_jobs, pipeline, refresh as R
 from roadflow.streaming.collect import collect_snapshots
 from roadflow.streaming.replay import drain_in_time_order
 from roadflow.streaming.runner import run_to_end
@@ -470,3 +470,17 @@ def forecast_hourly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
 def choose_advertising_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sensors with the largest audience that lie at least 10 km apart."""
     return planning.choose_apart(planning.site_candidates(*_rd(spark, tables_dir)))
+
+
+def track_sensor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each sensor's description with its period of validity."""
+    lake = _lake(spark, "track_sensor_history")
+    run_to_end(histories.track_sensors(T.stream_table(spark, tables_dir, "sensor_descriptions"), lake))
+    return histories.sensor_versions(spark, lake)
+
+
+def live_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sensor's health flags were raised and cleared: drains the archive stream."""
+    lake = _lake(spark, "live_health_alerts")
+    run_to_end(histories.watch_health(T.stream_table(spark, tables_dir, "archive_files"), lake))
+    return histories.health_alerts(spark, lake)
