@@ -21,7 +21,7 @@ from roadflow.functions.time import utc_literal
 from roadflow.operators.aggregates import keys_present
 from roadflow.operators.merges import merge_insert_new, read_or_empty
 from roadflow.operators.versions import merge_upsert, read_newest
-from roadflow.plans import collector, curated, descriptions as desc_plans, health, ingest, planning, serving
+from roadflow.plans import collector, curated, descriptions as desc_plans, feed_format, health, incidents, ingest, planning, serving
 from roadflow.plans.compaction import compact
 from roadflow.schemas import (
     DESCRIPTIONS_KEY, READINGS_KEY, SENSOR_KEY, STAGED_DESCRIPTIONS, STAGED_READINGS,
@@ -484,3 +484,13 @@ def live_health_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _lake(spark, "live_health_alerts")
     run_to_end(histories.watch_health(T.stream_table(spark, tables_dir, "archive_files"), lake))
     return histories.health_alerts(spark, lake)
+
+
+def congestion_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic jams: slow spells at nearby sensors joined into incidents."""
+    return incidents.congestion_incidents(slow_traffic_episodes(spark, tables_dir), sensor_positions_numeric(spark, tables_dir))
+
+
+def watch_feed_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that archived documents carry and whether staging keeps it."""
+    return feed_format.feed_format(T.archive(spark, tables_dir))
