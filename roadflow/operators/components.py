@@ -11,17 +11,19 @@ from roadflow.operators.merges import cut_lineage
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` (node) with ``label``, the smallest node each is connected to by ``links`` (a, b).
 
-    In every round a node takes the smallest label among its neighbours, and then the label
-    which that node has itself taken, so labels travel ever further in one round.
+    Every round hangs a node's larger neighbours, and then the node itself, from its smallest
+    neighbour, until each group is a star around its smallest node.  Long chains fold up, so
+    rounds grow with the logarithm of their length.  The joins are always shuffled: a table
+    broadcast in every round would pass through the driver each time.
     """
-    links = cut_lineage(links.union(links.select("b", "a")).distinct())
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    links = cut_lineage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        heard = links.join(labels, links.b == labels.node).groupBy("a").agg(F.min("label").alias("heard"))
-        nearest = labels.join(heard, labels.node == heard.a, "left").select(
-            "node", F.col("label").alias("before"), F.least("label", "heard").alias("nearest"))
-        further = nearest.select(F.col("node").alias("nearest"), F.col("nearest").alias("further"))
-        moved = cut_lineage(nearest.join(further, "nearest").select("node", "before", F.least("nearest", "further").alias("label")))
-        labels = moved.select("node", "label")
-        if moved.where("label != before").isEmpty():
-            return labels
+        centres = links.union(links.select("b", "b")).groupBy("a").agg(F.min("b").alias("centre"), F.max("b").alias("other"))
+        if centres.where("centre != other").isEmpty():
+            return nodes.hint("merge").join(centres, F.col("node") == F.col("a"), "left").select("node", F.coalesce("centre", "node").alias("label"))
+        both = links.union(links.select("b", "a"))
+        centre = both.groupBy("a").agg(F.least("a", F.min("b")).alias("centre"))
+        hung = both.where("b > a").hint("merge").join(centre, "a").select(F.col("b").alias("a"), F.col("centre").alias("b")).distinct()
+        hung = hung.hint("merge").join(hung.groupBy("a").agg(F.min("b").alias("centre")), "a")
+        moved = hung.where("b != centre").select(F.col("b").alias("a"), F.col("centre").alias("b"))
+        links = cut_lineage(moved.union(hung.select("a", "centre")).distinct())

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.time import shift_seconds
+from roadflow.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, shift_seconds
 from roadflow.operators.components import label_components
 from roadflow.operators.merges import cut_lineage
 from roadflow.plans.curated import KEY
 from roadflow.plans.planning import EARTH_RADIUS_KM, cells_around
 
+#: Width of the smallest cells; closer places count as one.
+LEAST_KM = 1e-6
+
 
 def number_runs(rows: DataFrame, group: list[str], gap: timedelta) -> DataFrame:
     """Add ``run``: rows of a group whose spans overlap or follow each other within ``gap``, directly or through others."""
@@ -30,21 +34,32 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def near_sites(sites: DataFrame, most_km: float) -> DataFrame:
-    """Pairs (site, other) of different sites at most ``most_km`` apart, each once.
-
-    Sites fall into cubic cells as wide as the distance, so only neighbouring cells are
-    compared.  The pairs grow with the density of the road network, not with its history.
-    """
+def cell_of(width_km: float) -> Column:
+    """The cubic cell, ``width_km`` wide, in which a place on the globe lies."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    width = max(most_km, 0.001) / EARTH_RADIUS_KM
-    cell = F.struct(*[F.floor(value / width).alias(axis) for axis, value in place.items()])
-    placed = sites.dropna(subset=["latitude", "longitude"]).withColumn("cell", cell)
-    others = placed.select(F.explode(cells_around(F.col("cell"))).alias("cell"), F.col("site").alias("other"),
-                           F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    apart = distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    return placed.join(others, "cell").where((F.col("site") < F.col("other")) & (apart <= most_km)).select("site", "other")
+    return F.struct(*[F.floor(value * EARTH_RADIUS_KM / width_km).alias(axis) for axis, value in place.items()])
+
+
+def near_spells(spells: DataFrame, gap: timedelta, most_km: float) -> DataFrame:
+    """Links (a, b) between the nodes of spells at most ``most_km`` and ``gap`` apart.
+
+    The later of two such spells starts while the earlier one lasts or within ``gap`` after
+    it.  So each spell looks, in the hour of its start, for those under way in its own and the
+    neighbouring cells; only spells of one hour and neighbourhood are compared.  A longer
+    ``gap`` makes these hours as long as itself.
+    """
+    seconds = int(gap.total_seconds())
+    until = shift_seconds("end", seconds)
+    first, last = (F.floor(epoch_micros(t) / max(MICROS_PER_HOUR, seconds * MICROS_PER_SECOND)) for t in ("start", until))
+    placed = spells.withColumn("cell", cell_of(max(most_km, LEAST_KM)))
+    under_way = placed.select("cell", F.explode(F.sequence(first, last)).alias("hour"), F.col("node").alias("b"), F.col("start").alias("_start"),
+                              until.alias("_until"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    starting = placed.select(F.explode(cells_around(F.col("cell"))).alias("cell"), first.alias("hour"), F.col("node").alias("a"),
+                             "start", "latitude", "longitude")
+    near = distance_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")) <= most_km
+    at_once = (F.col("a") != F.col("b")) & F.col("start").between(F.col("_start"), F.col("_until"))
+    return starting.join(under_way, ["cell", "hour"]).where(at_once & near).select("a", "b").distinct()
 
 
 def congestion_incidents(
@@ -53,22 +68,24 @@ def congestion_incidents(
     """Where each traffic jam began, how long it lasted and how many sensors it reached.
 
     Slow spells belong together if they overlap or follow within ``max_gap``, at one sensor or
-    at two at most ``max_distance_km`` apart.  Spells at one place are joined first.  Those of
-    two near places are then swept in order of time, and each is linked to the first of its
-    run, so links grow with the spells and not with their pairs.  Sensors without a position
-    only join their own spells.
+    at two at most ``max_distance_km`` apart.  Spells at one place are joined first, then those
+    of an area so small that all its places are near each other.  Only what is left is linked
+    across areas, so links grow with the spells and not with their pairs.  Sensors without a
+    position only join their own spells.
     """
     known = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    site = F.when(known, F.concat_ws(" ", "latitude", "longitude")).otherwise(F.to_json(F.struct(*KEY)))
-    placed = episodes.join(positions.select(*KEY, "latitude", "longitude"), KEY, "left").withColumn("site", site)
-    placed = cut_lineage(number_runs(placed, ["site"], max_gap).withColumn("node", F.struct("site", "run")).drop("run"))
-    spells = placed.groupBy("node", "site").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    pairs = near_sites(placed.select("site", "latitude", "longitude").distinct(), max_distance_km)
-    both = pairs.select(F.explode(F.array("site", "other")).alias("_at"), F.struct("site", "other").alias("pair"))
-    swept = number_runs(both.join(spells, F.col("_at") == F.col("site")), ["pair"], max_gap)
-    first = F.min("node").over(Window.partitionBy("pair", "run"))
-    links = swept.select(F.col("node").alias("a"), first.alias("b")).where("a != b")
-    incident = placed.join(label_components(spells.select("node"), links), "node").groupBy("label").agg(
+    alone = F.to_json(F.struct(*KEY))
+    straight_km = 2 * EARTH_RADIUS_KM * math.sin(min(max_distance_km / EARTH_RADIUS_KM, math.pi) / 2)
+    area = cell_of(max(0.999 * straight_km / math.sqrt(3), LEAST_KM))
+    placed = episodes.join(positions.select(*KEY, "latitude", "longitude"), KEY, "left").withColumns({
+        "site": F.when(known, F.concat_ws(" ", "latitude", "longitude")).otherwise(alone),
+        "area": F.when(known, F.concat_ws(" ", area["x"], area["y"], area["z"])).otherwise(alone),
+    })
+    placed = number_runs(placed, ["site"], max_gap).withColumnRenamed("run", "spell")
+    placed = cut_lineage(number_runs(placed, ["area"], max_gap).withColumn("node", F.struct("area", "run")).drop("area", "run"))
+    spells = placed.where(known).groupBy("node", "site", "spell", "latitude", "longitude").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    labels = label_components(placed.select("node").distinct(), near_spells(spells, max_gap, max_distance_km))
+    incident = placed.join(labels, "node").groupBy("label").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("start", *KEY)).alias("_first"),
         F.count_distinct(F.struct(*KEY)).alias("sensors"), F.count("*").alias("episodes"),
         F.sum("slow_minutes").alias("slow_minutes"), F.min("lowest_speed").alias("lowest_speed"),

@@ -1,10 +1,12 @@
 """Incidents against a plain search over all pairs of slow spells."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from roadflow import jobs
+from roadflow.operators.components import label_components
 from roadflow.plans.incidents import congestion_incidents
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -55,3 +57,28 @@ def test_made_up_spells_in_gaps_chains_and_without_position(spark):
     assert len(expected) == 7
     assert_same_rows(congestion_incidents(episodes, positions).collect(), expected)
     assert congestion_incidents(episodes.limit(0), positions).collect() == []
+
+
+def test_made_up_spells_all_over_a_dense_network(spark):
+    pick, start = random.Random(3), dt.datetime(2026, 3, 2)
+    places = [(str(i), "H", 51 + pick.random() / 2, 4 + pick.random()) for i in range(120)]
+    begun = [(s, pick.randrange(1500), pick.choice([0, 3, 20, 90])) for s, *_ in places for _ in range(3)]
+    rows = [(s, "H", start + dt.timedelta(minutes=a), start + dt.timedelta(minutes=a + n), n + 1, 9.0) for s, a, n in begun]
+    episodes = spark.createDataFrame(rows, "sensor_id string, descriptive_id string, start timestamp, end timestamp, slow_minutes long, lowest_speed double")
+    positions = spark.createDataFrame(places, "sensor_id string, descriptive_id string, latitude double, longitude double")
+    expected = list(incidents_one_by_one(episodes.collect(), positions.collect()))
+    assert 20 < len(expected) < 200
+    assert_same_rows(congestion_incidents(episodes, positions).collect(), expected)
+
+
+def test_labels_pass_no_table_through_the_driver(spark):
+    chain = random.Random(5).sample(range(300), 300)
+    nodes = spark.createDataFrame([(n,) for n in [*chain, 900]], "node long")
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (7, 7)], "a long, b long")
+    most = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        labels = {r.node: r.label for r in label_components(nodes, links).collect()}
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", most)
+    assert labels == {**dict.fromkeys(chain, 0), 900: 900}
